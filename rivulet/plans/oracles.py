@@ -10,4 +10,13 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Job name to SQL. Files starting with ``_`` are shared fragments, pulled
+    in where a statement names them as ``{{fragment}}``."""
+    fragments = {p.stem[1:]: p.read_text().strip() for p in SQL_DIR.glob("_*.sql")}
+    out = {}
+    for path in sorted(SQL_DIR.glob("[!_]*.sql")):
+        text = path.read_text()
+        for name, body in fragments.items():
+            text = text.replace("{{" + name + "}}", body)
+        out[path.stem] = text
+    return out

@@ -86,7 +86,7 @@ class CountAndTimes(StatefulProcessor):
         start = self.state.get()[0] if self.state.exists() else 0
         total = int(start + len(millis))
         self.state.update((total,))
-        self.times.appendList(pd.DataFrame({"time": millis}))
+        self.times.appendList([(int(m),) for m in millis])
         yield pd.DataFrame({"key": [key[0]], "value": [total]})
 
     def close(self) -> None:
