@@ -13,7 +13,7 @@ from rivulet.functions.udfs import FourNameLookup, TimesTen, column_counter
 from rivulet.functions.json_values import fits_int32
 from rivulet.operators import parsing
 from rivulet.operators.schema_check import check_insert
-from rivulet.plans.stream_support import run_to_table, socket_stream
+from rivulet.plans.stream_support import CSV_READ, CSV_WRITE, run_to_table, socket_stream
 from rivulet.session import scratch_path
 from rivulet.sources.schemas import SOCKET_LINES
 from rivulet.sources.schemas import ITEM_VERSIONS
@@ -177,8 +177,7 @@ def product_lines_to_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     by_position = fitting.select("line_id", "result", "product_name").toDF("line_id", "c1", "c2")
     by_position = by_position.withColumn("c1", F.col("c1").cast("int"))
     return run_to_table(by_position, "products_csv", fmt="csv", schema="line_id bigint, c1 int, c2 string",
-                        options={"nullValue": "", "escape": '"', "ignoreLeadingWhiteSpace": "false",
-                                 "ignoreTrailingWhiteSpace": "false"})
+                        options=CSV_WRITE, read_options=CSV_READ)
 
 
 # (start, length) of year, month, day, hour, minute, second in yyyyMMddHHmmss.
@@ -257,8 +256,7 @@ def rolling_csv_sink(spark: SparkSession, data_dir: str, roll_interval: str | No
     kwargs = {"processing_time": roll_interval} if roll_interval else {}
     return run_to_table(parsed, "rolling_csv", fmt="csv",
                         schema="line_id bigint, id int, op_type string, tid string",
-                        options={"escape": '"', "ignoreLeadingWhiteSpace": "false",
-                                 "ignoreTrailingWhiteSpace": "false"}, **kwargs)
+                        options=CSV_WRITE, read_options=CSV_READ, **kwargs)
 
 
 def console_render(spark: SparkSession, data_dir: str, label: str = "$") -> DataFrame:

@@ -11,12 +11,25 @@ from rivulet.sources.tables import stream_table
 from rivulet.streaming.runner import run_stream
 
 
+# CSV options under which text round-trips exactly: quotes doubled inside quoted
+# cells, no trimming, empty text written as "" and null as \N.
+CSV_READ = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+}
+CSV_WRITE = dict(CSV_READ, emptyValue='""')
+
+
 def socket_stream(spark: SparkSession, data_dir: str, channel: str | None = None) -> DataFrame:
     lines = stream_table(spark, data_dir, "socket_lines")
     return lines if channel is None else lines_of(lines, channel)
 
 
-def run_to_table(df: DataFrame, purpose: str, fmt: str = "parquet", schema=None, **kwargs) -> DataFrame:
+def run_to_table(
+    df: DataFrame, purpose: str, fmt: str = "parquet", schema=None, read_options=None, **kwargs
+) -> DataFrame:
     """Run a streaming query into a new folder and return the folder's rows.
 
     Reading a file sink's folder consults its ``_spark_metadata`` log, so rows
@@ -25,4 +38,4 @@ def run_to_table(df: DataFrame, purpose: str, fmt: str = "parquet", schema=None,
     root = scratch_path(spark, purpose)
     run_stream(df, f"{root}/checkpoint", f"{root}/table", fmt=fmt, **kwargs)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.format(fmt).load(f"{root}/table")
+    return reader.options(**(read_options or {})).format(fmt).load(f"{root}/table")
