@@ -9,12 +9,16 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def oracle_queries() -> dict[str, str]:
+def oracle_queries(extra_dirs: tuple[Path, ...] = ()) -> dict[str, str]:
     """Job name to SQL. Files starting with ``_`` are shared fragments, pulled
-    in where a statement names them as ``{{fragment}}``."""
+    in where a statement names them as ``{{fragment}}``. Statements in
+    ``extra_dirs`` may use the same fragments."""
     fragments = {p.stem[1:]: p.read_text().strip() for p in SQL_DIR.glob("_*.sql")}
     out = {}
-    for path in sorted(SQL_DIR.glob("[!_]*.sql")):
+    paths = list(SQL_DIR.glob("[!_]*.sql"))
+    for folder in extra_dirs:
+        paths.extend(Path(folder).glob("[!_]*.sql"))
+    for path in sorted(paths):
         text = path.read_text()
         for name, body in fragments.items():
             text = text.replace("{{" + name + "}}", body)

@@ -133,10 +133,15 @@ def running_count_stream(decoded: DataFrame) -> DataFrame:
     )
 
 
-def run_count(spark: SparkSession, layout: CountLayout, max_files_per_trigger=None) -> None:
-    """Stage 2: running count per weight, appended to ``layout.counts``."""
+def run_count(spark: SparkSession, layout: CountLayout) -> None:
+    """Stage 2: running count per weight, appended to ``layout.counts``.
+
+    It takes whole stage-1 batches (the decoded table's sink log commits a
+    batch's files together), never part of one: the files of one stage-1 batch
+    are not ordered among themselves, so splitting them could number a later
+    offset before an earlier one. The batch size is bounded at stage 1."""
     run_stream(
-        running_count_stream(usable_decoded_stream(spark, layout, max_files_per_trigger)),
+        running_count_stream(usable_decoded_stream(spark, layout)),
         layout.count_checkpoint,
         layout.counts,
     )
@@ -154,7 +159,7 @@ def run_weight_running_count(
     Calling it again with the same folder resumes without recounting."""
     layout = CountLayout(checkpoint_folder.rstrip("/"))
     run_decode(spark, source, layout, topic, max_files_per_trigger)
-    run_count(spark, layout, max_files_per_trigger)
+    run_count(spark, layout)
     return layout
 
 
