@@ -53,7 +53,31 @@ def _raw(i: int) -> Column:
 
 
 def _text(i: int) -> Column:
-    return unquote(_raw(i))
+    """Unquoted text of cell ``i`` (from the ``_t`` column)."""
+    return F.get(F.col("_t"), i)
+
+
+def _cells_of(lines: DataFrame, sep: str = ",", skip_empty: bool = False) -> DataFrame:
+    """The line's columns (except ``line``) plus ``_cells`` (raw cells) and
+    ``_t`` (their unquoted texts). The split runs once per line: it is
+    referenced twice, so the optimizer keeps it in its own projection."""
+    keep = [c for c in lines.columns if c != "line"]
+    source = lines.filter(F.col("line") != "") if skip_empty else lines
+    cells = source.select(*keep, split_cells(F.col("line"), sep).alias("_cells"))
+    return cells.select(*keep, "_cells", F.transform("_cells", unquote).alias("_t"))
+
+
+def _settle(base: DataFrame, keep: list[str], values: dict[str, Column], reason: Column) -> DataFrame:
+    """Evaluate the decoded values and the quarantine reason once per line.
+
+    They are produced by one generator (``inline`` of a one-element array), so
+    a later filter on ``reason`` stays above it instead of being pushed down
+    and re-evaluating the parse. Values of quarantined lines are nulled."""
+    produced = base.select(
+        *keep, F.inline(F.array(F.struct(*[v.alias(n) for n, v in values.items()], reason.alias("reason"))))
+    )
+    ok = F.col("reason").isNull()
+    return produced.select(*keep, *[F.when(ok, F.col(n)).alias(n) for n in values], "reason")
 
 
 def _is_null(i: int) -> Column:
@@ -67,9 +91,8 @@ def decode_word_json(lines: DataFrame) -> DataFrame:
     """JSON-lines word rows. Empty lines are skipped; a line that is not one JSON
     object, or holds a value of the wrong JSON type, is quarantined. Missing
     fields and JSON nulls give null; extra fields are ignored."""
-    parsed = lines.filter(F.col("line") != "").select(
-        "path", "line_no", F.try_parse_json("line").alias("_v")
-    )
+    keep = [c for c in lines.columns if c != "line"]
+    parsed = lines.filter(F.col("line") != "").select(*keep, F.try_parse_json("line").alias("_v"))
     v = F.col("_v")
     reason = (
         F.when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_json_object"))
@@ -85,13 +108,7 @@ def decode_word_json(lines: DataFrame) -> DataFrame:
             text_field(v, "$.c1.upper_word").alias("upper_word"),
         ),
     ).cast(WORD_STRUCT)
-    return parsed.select(
-        "path",
-        "line_no",
-        F.when(reason.isNull(), c1).alias("c1"),
-        F.when(reason.isNull(), int_field(v, "$.word_len")).alias("word_len"),
-        reason.alias("reason"),
-    )
+    return _settle(parsed, keep, {"c1": c1, "word_len": int_field(v, "$.word_len")}, reason)
 
 
 # ------------------------------------------------------------ nested CSV cells
@@ -146,8 +163,8 @@ def decode_word_csv(lines: DataFrame, lead: int = 0) -> DataFrame:
     """Nested CSV word rows (after ``lead`` leading cells, kept as ``lead0``...).
     Empty lines are skipped; a wrong cell count, a struct cell without exactly
     two children, or a word_len that is not a 32-bit integer is quarantined."""
-    cells = split_cells(F.col("line"))
-    base = lines.filter(F.col("line") != "").select("*", cells.alias("_cells"))
+    keep = [c for c in lines.columns if c != "line"]
+    base = _cells_of(lines, skip_empty=True)
     c1, c1_ok = _struct_from_cell(_text(lead))
     length_text = _text(lead + 1)
     length = strict_int(length_text)
@@ -157,15 +174,9 @@ def decode_word_csv(lines: DataFrame, lead: int = 0) -> DataFrame:
         (c1_ok, "struct_children"),
         ((length_text == "") | length.isNotNull(), "word_len_not_int"),
     )
-    leads = [_text(i).alias(f"lead{i}") for i in range(lead)]
-    keep = [c for c in lines.columns if c != "line"]
-    return base.select(
-        *keep,
-        *leads,
-        F.when(reason.isNull(), c1).alias("c1"),
-        F.when(reason.isNull(), length).alias("word_len"),
-        reason.alias("reason"),
-    )
+    values = {f"lead{i}": _text(i) for i in range(lead)}
+    values.update({"c1": c1, "word_len": length})
+    return _settle(base, keep, values, reason)
 
 
 # ---------------------------------------------------------------- flat CSV
@@ -174,24 +185,16 @@ def decode_word_csv(lines: DataFrame, lead: int = 0) -> DataFrame:
 def decode_accounts(lines: DataFrame) -> DataFrame:
     """Headerless CSV ``id INT, name STRING``: exactly two cells, id a 32-bit
     integer; an empty unquoted cell is null; text kept exactly."""
-    base = lines.select("*", split_cells(F.col("line")).alias("_cells"))
-    id_text = unquote(_raw(0))
-    ident = strict_int(id_text)
-    name = F.when((_raw(1) == "") & ~is_quoted(_raw(1)), F.lit(None).cast("string")).otherwise(
-        unquote(_raw(1))
-    )
+    keep = [c for c in lines.columns if c != "line"]
+    base = _cells_of(lines)
+    ident = strict_int(_text(0))
+    name = F.when((_raw(1) == "") & ~is_quoted(_raw(1)), F.lit(None).cast("string")).otherwise(_text(1))
     reason = _first_failure(
         (all_well_formed(F.col("_cells")), "bad_quotes"),
         (F.size("_cells") == 2, "cell_count"),
         (ident.isNotNull(), "id_not_int"),
     )
-    keep = [c for c in lines.columns if c != "line"]
-    return base.select(
-        *keep,
-        F.when(reason.isNull(), ident).alias("id"),
-        F.when(reason.isNull(), name).alias("name"),
-        reason.alias("reason"),
-    )
+    return _settle(base, keep, {"id": ident, "name": name}, reason)
 
 
 DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -201,7 +204,8 @@ def decode_flat_pipe(lines: DataFrame) -> DataFrame:
     """Pipe-delimited ``a INT | b DOUBLE | c STRING | d BOOLEAN | e BIGINT`` with
     null literal ``null`` (quoted or not). Wrong cell count or a cell not of its
     type quarantines the line."""
-    base = lines.select("*", split_cells(F.col("line"), "|").alias("_cells"))
+    keep = [c for c in lines.columns if c != "line"]
+    base = _cells_of(lines, "|")
     a = strict_int(_text(0))
     b = F.when(_text(1).rlike(DOUBLE_TEXT), _text(1).try_cast("double"))
     d_text = F.lower(_text(3))
@@ -215,17 +219,14 @@ def decode_flat_pipe(lines: DataFrame) -> DataFrame:
         (_is_null(3) | d.isNotNull(), "d_not_boolean"),
         (_is_null(4) | e.isNotNull(), "e_not_bigint"),
     )
-    keep = [c for c in lines.columns if c != "line"]
-    ok = reason.isNull()
-    return base.select(
-        *keep,
-        F.when(ok & ~_is_null(0), a).alias("a"),
-        F.when(ok & ~_is_null(1), b).alias("b"),
-        F.when(ok & ~_is_null(2), _text(2)).alias("c"),
-        F.when(ok & ~_is_null(3), d).alias("d"),
-        F.when(ok & ~_is_null(4), e).alias("e"),
-        reason.alias("reason"),
-    )
+    values = {
+        "a": F.when(~_is_null(0), a),
+        "b": F.when(~_is_null(1), b),
+        "c": F.when(~_is_null(2), _text(2)),
+        "d": F.when(~_is_null(3), d),
+        "e": F.when(~_is_null(4), e),
+    }
+    return _settle(base, keep, values, reason)
 
 
 def _plain_number(col: Column) -> Column:
@@ -263,7 +264,8 @@ def encode_flat_pipe(rows: DataFrame) -> DataFrame:
 def decode_tags(lines: DataFrame) -> DataFrame:
     """``c1 ARRAY<STRING>`` as ';'-joined words (empty cell = empty list) and
     ``c2 INT`` (empty = null)."""
-    base = lines.select("*", split_cells(F.col("line")).alias("_cells"))
+    keep = [c for c in lines.columns if c != "line"]
+    base = _cells_of(lines)
     c1 = F.when(_text(0) == "", F.array().cast("array<string>")).otherwise(F.split(_text(0), CHILD_SEP, -1))
     c2 = strict_int(_text(1))
     reason = _first_failure(
@@ -271,26 +273,19 @@ def decode_tags(lines: DataFrame) -> DataFrame:
         (F.size("_cells") == 2, "cell_count"),
         ((_text(1) == "") | c2.isNotNull(), "c2_not_int"),
     )
-    keep = [c for c in lines.columns if c != "line"]
-    return base.select(
-        *keep,
-        F.when(reason.isNull(), c1).alias("c1"),
-        F.when(reason.isNull(), c2).alias("c2"),
-        reason.alias("reason"),
-    )
+    return _settle(base, keep, {"c1": c1, "c2": c2}, reason)
 
 
 def decode_to_map(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Each non-empty line as a map from the leading declared column names to
     their cell text; more cells than columns quarantines the line."""
-    base = lines.filter(F.col("line") != "").select("*", split_cells(F.col("line")).alias("_cells"))
+    keep = [c for c in lines.columns if c != "line"]
+    base = _cells_of(lines, skip_empty=True)
     names = F.array(*[F.lit(c) for c in columns])
     n = F.size("_cells")
-    values = F.transform("_cells", lambda c: unquote(c))
-    record = F.map_from_arrays(F.slice(names, 1, n), values)
+    record = F.map_from_arrays(F.slice(names, 1, n), F.col("_t"))
     reason = _first_failure(
         (all_well_formed(F.col("_cells")), "bad_quotes"),
         (n <= len(columns), "too_many_cells"),
     )
-    keep = [c for c in lines.columns if c != "line"]
-    return base.select(*keep, F.when(reason.isNull(), record).alias("record"), reason.alias("reason"))
+    return _settle(base, keep, {"record": F.when(n <= len(columns), record)}, reason)

@@ -1,13 +1,17 @@
 """JSON payload decoding with Spark's variant type.
 
-``try_parse_json`` parses a payload once into a variant; fields are then read
-with ``try_variant_get`` without re-parsing, so field order in the text does not
-matter. Callers should materialize the variant in its own column before reading
-several fields, so the parse is not repeated per field.
+A payload is parsed once with ``try_parse_json`` and cast to a struct of the
+wanted top-level fields, each kept as a small variant. The cast yields null
+unless the payload is a JSON object, and each field keeps its JSON type, so
+rules such as "text only" or "integers only" are checked on the small field
+variant rather than by walking the whole document again. Field order in the
+text does not matter.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,28 +21,40 @@ INT32_MAX = 2**31 - 1
 TOO_WIDE = 2**63 - 1
 
 
+def utf8_text(payload: Column) -> Column:
+    """The payload as text when it is valid UTF-8, else null."""
+    return F.when(F.is_valid_utf8(payload), payload.cast("string"))
+
+
+def object_fields(text: Column, fields: Sequence[str]) -> Column:
+    """Struct of the named top-level fields of a JSON object, each a variant
+    (JSON null is a variant null, a missing field is SQL null); null when the
+    text is not one JSON object."""
+    schema = "struct<" + ",".join(f"`{f}`:variant" for f in fields) + ">"
+    return F.try_variant_get(F.try_parse_json(text), "$", schema)
+
+
 def utf8_json_object(payload: Column) -> Column:
     """Variant of a binary payload that is UTF-8 text holding one JSON object;
     null for invalid UTF-8, unparsable or truncated text, arrays and scalars."""
-    text = F.when(F.is_valid_utf8(payload), payload.cast("string"))
-    parsed = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    parsed = F.try_parse_json(utf8_text(payload))
+    return F.when(F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull(), parsed)
 
 
-def variant_kind(v: Column, path: str) -> Column:
-    """JSON type of a field: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID
-    (JSON null), ARRAY<...>, OBJECT<...>; null when the field is missing."""
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+def kind(node: Column) -> Column:
+    """JSON type of a variant node: BIGINT, DECIMAL(p,s), DOUBLE, STRING,
+    BOOLEAN, VOID (JSON null), ARRAY<...>, OBJECT<...>; null when missing."""
+    return F.schema_of_variant(node)
 
 
-def variant_text(v: Column, path: str) -> Column:
-    """A JSON text field, exactly as written; null when missing or not text."""
-    return F.when(variant_kind(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+def node_text(node: Column) -> Column:
+    """A text node, exactly as written; null when missing or not text."""
+    return F.when(kind(node) == "STRING", F.try_variant_get(node, "$", "string"))
 
 
-def variant_integer(v: Column, path: str) -> Column:
-    """A JSON integer field as BIGINT; null when missing, not an integer or too wide."""
-    return F.when(variant_kind(v, path) == "BIGINT", F.try_variant_get(v, path, "bigint"))
+def node_integer(node: Column) -> Column:
+    """An integer node as BIGINT; null when missing, not an integer or too wide."""
+    return F.when(kind(node) == "BIGINT", F.try_variant_get(node, "$", "bigint"))
 
 
 def _integer_text_to_long(text: Column) -> Column:
@@ -49,36 +65,34 @@ def _integer_text_to_long(text: Column) -> Column:
     )
 
 
-def lenient_long(v: Column, path: str) -> Column:
-    """Coerce a JSON field to a BIGINT integer.
+def lenient_long(node: Column) -> Column:
+    """Coerce a JSON node to a BIGINT integer.
 
     * a JSON integer is itself; a fraction is truncated toward zero
     * text holding an optionally signed integer is that integer
     * ``true`` is 1, ``false`` 0
-    * null, other text, arrays, objects or a missing field give 0
+    * null, other text, arrays, objects or a missing node give 0
 
     Numbers too wide for BIGINT give ``TOO_WIDE``, which fails every 32-bit check.
     """
-    kind = variant_kind(v, path)
-    as_text = F.try_variant_get(v, path, "string")
-    as_double = F.try_variant_get(v, path, "double")
+    k = kind(node)
+    as_text = F.try_variant_get(node, "$", "string")
+    as_double = F.try_variant_get(node, "$", "double")
     integer_part = F.regexp_extract(as_text, r"^(-?[0-9]+)", 1)
     return (
-        F.when(kind.isNull(), F.lit(0).cast("bigint"))
-        .when(kind == "BIGINT", F.try_variant_get(v, path, "bigint"))
-        .when(kind == "BOOLEAN", F.try_variant_get(v, path, "boolean").cast("bigint"))
+        F.when(k.isNull(), F.lit(0).cast("bigint"))
+        .when(k == "BIGINT", F.try_variant_get(node, "$", "bigint"))
+        .when(k == "BOOLEAN", F.try_variant_get(node, "$", "boolean").cast("bigint"))
         .when(
-            kind == "STRING",
+            k == "STRING",
             F.when(as_text.rlike(r"^[+-]?[0-9]+$"), _integer_text_to_long(as_text)).otherwise(
                 F.lit(0).cast("bigint")
             ),
         )
-        .when(kind.startswith("DECIMAL"), _integer_text_to_long(integer_part))
+        .when(k.startswith("DECIMAL"), _integer_text_to_long(integer_part))
         .when(
-            kind == "DOUBLE",
-            F.when(F.abs(as_double) < F.lit(9.0e18), as_double.cast("bigint")).otherwise(
-                F.lit(TOO_WIDE)
-            ),
+            k == "DOUBLE",
+            F.when(F.abs(as_double) < F.lit(9.0e18), as_double.cast("bigint")).otherwise(F.lit(TOO_WIDE)),
         )
         .otherwise(F.lit(0).cast("bigint"))
     )

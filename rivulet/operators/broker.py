@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from rivulet.functions.json_values import (
     fits_int32,
     lenient_long,
-    utf8_json_object,
-    variant_integer,
-    variant_text,
+    node_integer,
+    node_text,
+    object_fields,
+    utf8_text,
 )
 
 POSITION = ["topic", "partition", "offset"]
@@ -38,53 +39,80 @@ DECODED_COLUMNS = [
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "reason", "value"]
 
 
+VALUE_FIELDS = ["weight", "station", "unit", "seq"]
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Decode every record, keeping unusable ones with a ``reason``.
 
     Output: the decoded columns, ``reason`` (null for usable records) and
-    ``value`` (the raw payload, kept only for unusable records so the
-    following shuffle does not carry payloads of good records).
+    ``value`` (the raw payload, kept only for unusable records so a following
+    shuffle does not carry payloads of good records). Each payload is parsed
+    once; the wanted fields are read from a struct of small variants.
     """
     parsed = records.select(
         *POSITION,
         "ts",
         "value",
-        utf8_json_object(F.col("value")).alias("_v"),
-        F.try_parse_json(
-            F.when(F.is_valid_utf8("key"), F.col("key").cast("string"))
-        ).alias("_k"),
+        object_fields(utf8_text(F.col("value")), VALUE_FIELDS).alias("_v"),
+        object_fields(utf8_text(F.col("key")), ["station"]).alias("_k"),
     )
-    wide = parsed.select(
-        "*",
-        lenient_long(F.col("_v"), "$.weight").alias("_weight"),
+    fields = parsed.select(
+        *POSITION,
+        "ts",
+        "value",
+        F.col("_v").isNull().alias("_bad_json"),
+        lenient_long(F.col("_v.weight")).alias("_weight"),
+        node_text(F.col("_k.station")).alias("key_station"),
+        node_text(F.col("_v.station")).alias("station"),
+        node_text(F.col("_v.unit")).alias("unit"),
+        node_integer(F.col("_v.seq")).alias("seq"),
     )
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col("_v").isNull(), F.lit("bad_json"))
+        .when(F.col("_bad_json"), F.lit("bad_json"))
         .when(~fits_int32(F.col("_weight")), F.lit("weight_range"))
     )
-    return wide.select(
+    settled = fields.select(
         *POSITION,
         "ts",
-        variant_text(F.col("_k"), "$.station").alias("key_station"),
-        F.when(reason.isNull(), F.col("_weight").cast("int")).alias("weight"),
-        variant_text(F.col("_v"), "$.station").alias("station"),
-        variant_text(F.col("_v"), "$.unit").alias("unit"),
-        variant_integer(F.col("_v"), "$.seq").alias("seq"),
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("value")).alias("value"),
+        F.inline(
+            F.array(
+                F.struct(
+                    "key_station",
+                    F.col("_weight").alias("weight"),
+                    "station",
+                    "unit",
+                    "seq",
+                    reason.alias("reason"),
+                    "value",
+                )
+            )
+        ),
     )
+    ok = F.col("reason").isNull()
+    return settled.select(
+        *POSITION,
+        "ts",
+        *[F.when(ok, F.col(c)).alias(c) for c in ["key_station", "station", "unit", "seq"]],
+        F.when(ok, F.col("weight").cast("int")).alias("weight"),
+        "reason",
+        F.when(~ok, F.col("value")).alias("value"),
+    ).select(*DECODED_COLUMNS, "reason", "value")
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Copies at one position are identical, so any copy serves. In a batch this is
-    one hash shuffle on the position with map-side pre-aggregation; on a stream
-    Spark keeps the seen positions in the state store, so a copy that arrives in
-    a later micro-batch or after a restart is dropped.
+    Copies at one position are identical in every column, so any copy serves.
+    In a batch this is a hash aggregation over all columns (partial
+    de-duplication before the shuffle, no sort); on a stream Spark keeps only
+    the seen positions in the state store, so a copy that arrives in a later
+    micro-batch or after a restart is dropped.
     """
-    return df.dropDuplicates(POSITION)
+    if df.isStreaming:
+        return df.dropDuplicates(POSITION)
+    return df.distinct()
 
 
 def usable(decoded: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from rivulet.functions.json_values import TOO_WIDE, lenient_long, utf8_json_object
+from rivulet.functions.json_values import TOO_WIDE, lenient_long, object_fields, utf8_json_object
 from rivulet.operators.broker import decode_records
 
 
@@ -25,8 +25,8 @@ def test_lenient_weight_rules(spark):
         '{"weight":1e40}': TOO_WIDE,
     }
     df = spark.createDataFrame([(k,) for k in cases], "s string")
-    v = F.try_parse_json("s")
-    got = {r[0]: r[1] for r in df.select("s", lenient_long(v, "$.weight")).collect()}
+    fields = object_fields(F.col("s"), ["weight"])
+    got = {r[0]: r[1] for r in df.select("s", lenient_long(fields["weight"])).collect()}
     assert got == cases
 
 
