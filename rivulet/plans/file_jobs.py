@@ -166,11 +166,14 @@ def register_file_table(
 
 
 def table_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
-    """One row per registered table: table_name, n_rows (a query by name)."""
-    parts = [
-        spark.table(n).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows")
-        for n in names
-    ]
+    """One row per registered table: table_name, n_rows = rows a query by name
+    returns. Every column is read, so the reader parses (and drops) lines that
+    do not fit the schema; a bare row count would skip parsing."""
+    parts = []
+    for n in names:
+        table = spark.table(n)
+        every_column = F.to_json(F.struct(*[F.col(f"`{c}`") for c in table.columns]))
+        parts.append(table.agg(F.count(every_column).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
