@@ -42,11 +42,11 @@ def column_counter(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 @udtf(returnType=T.StructType([T.StructField("b", T.LongType())]))
 class TimesTen:
-    """Table function returning one row, ``a * 10``, for each input ``a``."""
+    """Table function returning one row, ``a * 10``, for each input ``a`` (a
+    null row for a null input, so outer rows are kept)."""
 
     def eval(self, a):
-        if a is not None:
-            yield (a * 10,)
+        yield (None if a is None else a * 10,)
 
 
 LOOKUP_ROW = T.StructType([T.StructField("item_id", T.IntegerType()), T.StructField("item_name", T.StringType())])

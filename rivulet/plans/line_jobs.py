@@ -13,7 +13,7 @@ from rivulet.functions.udfs import FourNameLookup, TimesTen, column_counter
 from rivulet.functions.json_values import fits_int32
 from rivulet.operators import parsing
 from rivulet.operators.schema_check import check_insert
-from rivulet.plans.stream_support import CSV_READ, CSV_WRITE, run_to_table, socket_stream
+from rivulet.plans.stream_support import CSV_READ, CSV_WRITE, run_to_table, run_with_quarantine, socket_stream
 from rivulet.session import scratch_path
 from rivulet.sources.schemas import SOCKET_LINES
 from rivulet.sources.schemas import ITEM_VERSIONS
@@ -128,12 +128,14 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str, share: float = 0.005)
 
 
 def lz4_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write every line as LZ4-compressed JSON lines, read them back; the rows
-    returned are the ones read back. Sizes: ``lz4_sizes(spark, folder)``."""
+    """Write every line as LZ4-compressed JSON lines, read them back, and write
+    the size report (raw and compressed byte totals) to ``<folder>/report``.
+    The rows returned are the ones read back."""
     folder = folder or scratch_path(spark, "lz4")
     lines = read_table(spark, data_dir, "socket_lines").select("line_id", "line")
-    lines.write.mode("overwrite").option("compression", "lz4").json(folder)
-    return spark.read.schema("line_id bigint, line string").json(folder)
+    lines.write.mode("overwrite").option("compression", "lz4").json(f"{folder}/data")
+    lz4_sizes(spark, data_dir, f"{folder}/data").write.mode("overwrite").json(f"{folder}/report")
+    return spark.read.schema("line_id bigint, line string").json(f"{folder}/data")
 
 
 def lz4_sizes(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -154,30 +156,33 @@ def lz4_sizes(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
 
 def ops_lines_to_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ops lines parsed and appended to a JSON file table by a stream; bad lines
-    are left out (see ``ops_quarantine``)."""
-    parsed = parsing.good(parsing.parse_ops(socket_stream(spark, data_dir, "ops")))
+    go to the table's quarantine partition with their reason."""
+    parsed = parsing.parse_ops(socket_stream(spark, data_dir, "ops"))
     schema = "line_id bigint, id int, op_type string, tid string"
-    return run_to_table(parsed, "ops_json", fmt="json", schema=schema)
+    return run_with_quarantine(parsed, "ops_json", fmt="json", schema=schema)
 
 
 def product_lines_to_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product lines through two named view stages (``id * 2``, then ``+ 3``),
-    appended by position to a CSV table ``(c1 INT, c2 STRING)``."""
-    parsed = parsing.good(
-        parsing.parse_id_text(socket_stream(spark, data_dir, "products"), "product_id", "product_name")
-    )
+    appended by position to a CSV table ``(c1 INT, c2 STRING)``. Short lines,
+    bad ids and results outside 32 bits go to the quarantine partition."""
+    parsed = parsing.parse_id_text(socket_stream(spark, data_dir, "products"), "product_id", "product_name")
     parsed.createOrReplaceTempView("product_lines")
     spark.sql(
-        "SELECT line_id, CAST(product_id AS BIGINT) * 2 AS doubled, product_name FROM product_lines"
+        "SELECT line_id, CAST(product_id AS BIGINT) * 2 AS doubled, product_name, line, reason FROM product_lines"
     ).createOrReplaceTempView("product_stage_doubled")
     staged = spark.sql(
-        "SELECT line_id, doubled + 3 AS result, product_name FROM product_stage_doubled"
+        "SELECT line_id, doubled + 3 AS result, product_name, line, reason FROM product_stage_doubled"
     )
-    fitting = staged.filter(fits_int32(F.col("result")))
-    by_position = fitting.select("line_id", "result", "product_name").toDF("line_id", "c1", "c2")
-    by_position = by_position.withColumn("c1", F.col("c1").cast("int"))
-    return run_to_table(by_position, "products_csv", fmt="csv", schema="line_id bigint, c1 int, c2 string",
-                        options=CSV_WRITE, read_options=CSV_READ)
+    checked = staged.withColumn(
+        "reason",
+        F.coalesce(F.col("reason"), F.when(~fits_int32(F.col("result")), F.lit("result_out_of_range"))),
+    )
+    by_position = checked.select(
+        "line_id", F.col("result").try_cast("int"), "product_name", "line", "reason"
+    ).toDF("line_id", "c1", "c2", "line", "reason")
+    return run_with_quarantine(by_position, "products_csv", fmt="csv", schema="line_id bigint, c1 int, c2 string",
+                               options=CSV_WRITE, read_options=CSV_READ)
 
 
 # (start, length) of year, month, day, hour, minute, second in yyyyMMddHHmmss.
@@ -187,9 +192,7 @@ STAMP_PARTS = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)]
 def stamp_lines_to_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp lines with the current epoch seconds (one value per micro-batch)
     and the stamp ``yyyyMMddHHmmss`` read in UTC (null unless a real instant)."""
-    parsed = parsing.good(
-        parsing.parse_id_text(socket_stream(spark, data_dir, "stamps"), "product_id", "stamp")
-    )
+    parsed = parsing.parse_id_text(socket_stream(spark, data_dir, "stamps"), "product_id", "stamp")
     stamp = F.col("stamp")
     valid = stamp.rlike(r"^[0-9]{14}$") & F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmmss")).isNotNull()
     parts = [F.substring(stamp, start, size).cast("int") for start, size in STAMP_PARTS]
@@ -199,8 +202,10 @@ def stamp_lines_to_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_id",
         F.unix_seconds(F.current_timestamp()).alias("now_s"),
         F.when(valid, F.unix_seconds(F.when(valid, utc))).alias("stamp_s"),
+        "line",
+        "reason",
     )
-    return run_to_table(out, "stamps", schema="line_id bigint, product_id int, now_s bigint, stamp_s bigint")
+    return run_with_quarantine(out, "stamps", schema="line_id bigint, product_id int, now_s bigint, stamp_s bigint")
 
 
 # ------------------------------------------------------------ user functions
@@ -210,11 +215,14 @@ def coalesce_udf_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed integer lines through the call-counting function, with
     ``COALESCE(f(a), 'default')``."""
     ship_package(spark)
-    parsed = parsing.good(parsing.parse_int_line(socket_stream(spark, data_dir, "signed")))
+    parsed = parsing.parse_int_line(socket_stream(spark, data_dir, "signed"))
     out = parsed.select(
-        "line_id", F.coalesce(column_counter(F.col("a")), F.lit("default")).alias("result")
+        "line_id",
+        F.when(F.col("reason").isNull(), F.coalesce(column_counter(F.col("a")), F.lit("default"))).alias("result"),
+        "line",
+        "reason",
     )
-    return run_to_table(out, "coalesce_udf", schema="line_id bigint, result string")
+    return run_with_quarantine(out, "coalesce_udf", schema="line_id bigint, result string")
 
 
 def lateral_times_ten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,20 +230,26 @@ def lateral_times_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     chained lateral joins; results outside 32 bits are left out."""
     ship_package(spark)
     spark.udtf.register("times_ten", TimesTen)
-    parsed = parsing.good(parsing.parse_int_line(socket_stream(spark, data_dir, "ints")))
+    parsed = parsing.parse_int_line(socket_stream(spark, data_dir, "ints"))
     joined = spark.sql(
         """
-        SELECT s.line_id, s.a, t1.b AS b, t2.b AS c
+        SELECT s.line_id, s.a, t1.b AS b, t2.b AS c, s.line, s.reason
         FROM {lines} AS s,
              LATERAL times_ten(s.a) AS t1,
              LATERAL times_ten(t1.b) AS t2
         """,
         lines=parsed,
     )
-    fitting = joined.filter(fits_int32(F.col("b")) & fits_int32(F.col("c"))).select(
-        "line_id", "a", F.col("b").cast("int").alias("b"), F.col("c").cast("int").alias("c")
+    out_of_range = ~(fits_int32(F.col("b")) & fits_int32(F.col("c")))
+    checked = joined.select(
+        "line_id",
+        "a",
+        F.col("b").try_cast("int").alias("b"),
+        F.col("c").try_cast("int").alias("c"),
+        "line",
+        F.coalesce(F.col("reason"), F.when(out_of_range, F.lit("result_out_of_range"))).alias("reason"),
     )
-    return run_to_table(fitting, "lateral", schema="line_id bigint, a int, b int, c int")
+    return run_with_quarantine(checked, "lateral", schema="line_id bigint, a int, b int, c int")
 
 
 def stream_view_rename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,11 +261,13 @@ def stream_view_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_to_table(result, "view_rename", schema="line_id bigint, id_out int, op_out string, tid_out string")
 
 
-def rolling_csv_sink(spark: SparkSession, data_dir: str, roll_interval: str | None = None) -> DataFrame:
-    """Parsed ops lines appended to a CSV folder. With ``roll_interval`` (for
-    example ``"30 seconds"``) the query runs on that processing-time trigger
-    and every micro-batch starts new part files; by default it consumes the
-    available input and stops. The file sink's log commits whole batches."""
+def rolling_csv_sink(spark: SparkSession, data_dir: str, roll_interval: str | None = "30 seconds") -> DataFrame:
+    """Parsed ops lines appended to a CSV folder. The query runs on a
+    processing-time trigger of ``roll_interval``, and every micro-batch starts
+    new part files, so a new file starts at least that often; the file sink's
+    log commits whole batches, so readers never see partial files. Here the
+    query stops once the available input is processed (``roll_interval=None``
+    consumes it as one bounded run instead)."""
     parsed = parsing.good(parsing.parse_ops(socket_stream(spark, data_dir, "ops")))
     kwargs = {"processing_time": roll_interval} if roll_interval else {}
     return run_to_table(parsed, "rolling_csv", fmt="csv",
@@ -277,6 +293,16 @@ def render_rows(df: DataFrame, columns: list[str], label: str = "") -> DataFrame
 # ------------------------------------------------------------ lookups
 
 
+def write_quarantine(bad: DataFrame, folder: str, batch_id: int, reason: str) -> None:
+    """Write a micro-batch's unusable lines (line_id, line, reason) to its own
+    partition of a quarantine table; a replayed batch overwrites its partition."""
+    (
+        bad.select("line_id", "line", F.lit(reason).alias("reason"))
+        .write.mode("overwrite")
+        .parquet(f"{folder}/batch_id={batch_id}")
+    )
+
+
 def item_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.parse_int_line(socket_stream(spark, data_dir, "items"), "item_id")
 
@@ -308,18 +334,20 @@ def item_lookup_join(spark: SparkSession, data_dir: str, dimension_path: str | N
     dim_path = dimension_path or table_path(data_dir, "item_versions")
     lines = socket_stream(spark, data_dir, "items")
     requests = lines.select(
-        "line_id", strict_int(F.col("line")).alias("item_id"), F.col("received_at").alias("proc_time")
-    ).filter(F.col("item_id").isNotNull())
+        "line_id",
+        strict_int(F.col("line")).alias("item_id"),
+        F.col("received_at").alias("proc_time"),
+        "line",
+    )
     root = scratch_path(spark, "item_lookup")
 
     def join_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         dimension = batch.sparkSession.read.schema(ITEM_VERSIONS).parquet(dim_path)
-        (
-            lookup_as_of(batch, dimension)
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .parquet(f"{root}/table/batch_id={batch_id}")
-        )
+        good = batch.filter(F.col("item_id").isNotNull()).drop("line")
+        lookup_as_of(good, dimension).write.mode("overwrite").parquet(f"{root}/table/batch_id={batch_id}")
+        write_quarantine(batch.filter(F.col("item_id").isNull()), f"{root}/quarantine", batch_id, "not_int32")
+        batch.unpersist()
 
     run_stream(requests, f"{root}/checkpoint", foreach_batch=join_batch)
     schema = "line_id bigint, item_id int, dim_item_id int, item_name string, proc_time timestamp"
@@ -333,10 +361,13 @@ def item_lookup_udtf(spark: SparkSession, data_dir: str, lookup=FourNameLookup)
     join over the distinct ids), and its rows are joined back to the requests."""
     ship_package(spark)
     spark.udtf.register("item_lookup", lookup)
-    requests = parsing.good(item_requests(spark, data_dir))
+    requests = item_requests(spark, data_dir)
     root = scratch_path(spark, "item_udtf")
 
     def join_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write_quarantine(batch.filter(F.col("reason").isNotNull()), f"{root}/quarantine", batch_id, "not_int32")
+        batch = batch.filter(F.col("reason").isNull())
         found = batch.sparkSession.sql(
             "SELECT r.item_id AS key, f.item_name FROM (SELECT DISTINCT item_id FROM {ids}) r, "
             "LATERAL item_lookup(r.item_id) f",
@@ -348,6 +379,7 @@ def item_lookup_udtf(spark: SparkSession, data_dir: str, lookup=FourNameLookup)
             .write.mode("overwrite")
             .parquet(f"{root}/table/batch_id={batch_id}")
         )
+        batch.unpersist()
 
     run_stream(requests, f"{root}/checkpoint", foreach_batch=join_batch)
     return spark.read.schema("line_id bigint, item_id int, item_name string").parquet(f"{root}/table/batch_id=*")
@@ -390,7 +422,7 @@ def word_len_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def word_len_nested_csv(spark: SparkSession, data_dir: str, roll_interval: str | None = None) -> DataFrame:
+def word_len_nested_csv(spark: SparkSession, data_dir: str, roll_interval: str | None = "30 seconds") -> DataFrame:
     """Tokens with their lengths appended to a CSV table declared
     ``c1 ROW<word1, word2>, c2 ROW<len>``, each struct in one cell with children
     joined by ';' (line_id and pos lead as two plain cells), then read back.

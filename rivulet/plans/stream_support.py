@@ -4,6 +4,7 @@ the end of its input with a fresh checkpoint, read the sink back."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.operators.parsing import lines_of
 from rivulet.session import scratch_path
@@ -39,3 +40,30 @@ def run_to_table(
     run_stream(df, f"{root}/checkpoint", f"{root}/table", fmt=fmt, **kwargs)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.options(**(read_options or {})).format(fmt).load(f"{root}/table")
+
+
+def run_with_quarantine(
+    parsed: DataFrame, purpose: str, fmt: str = "parquet", schema: str | None = None, read_options=None, **kwargs
+) -> DataFrame:
+    """Run a parsing stream whose rows carry ``reason`` (null when usable) and
+    the raw input ``line``.
+
+    Usable rows and quarantined rows (with their raw line and reason) are
+    written by one query to one exactly-once file sink partitioned by
+    ``status`` (``ok`` or ``quarantine``), so a batch's good and quarantined
+    rows commit together. Returns the usable rows with the parsed columns."""
+    spark = parsed.sparkSession
+    root = scratch_path(spark, purpose)
+    columns = [c for c in parsed.columns if c not in ("reason", "line")]
+    tagged = parsed.select(
+        *columns,
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("raw_line"),
+        F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("quarantine")).alias("status"),
+    )
+    run_stream(tagged, f"{root}/checkpoint", f"{root}/table", fmt=fmt, partition_by=["status"], **kwargs)
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(f"{schema}, reason string, raw_line string, status string")
+    table = reader.options(**(read_options or {})).format(fmt).load(f"{root}/table")
+    return table.filter(F.col("status") == "ok").select(*columns)

@@ -44,6 +44,8 @@ DECODED_SCHEMA = T.StructType(
     ]
 )
 
+DECODED_WITH_STATUS = T.StructType(DECODED_SCHEMA.fields + [T.StructField("status", T.StringType())])
+
 RUNNING_COUNT_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -104,19 +106,32 @@ def run_decode(
     topic: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Stage 1: append decoded, de-duplicated records (with quarantine reasons)."""
+    """Stage 1: append decoded, de-duplicated records. Usable records land in
+    partition ``status=ok``; unusable ones, with raw value and reason, in
+    ``status=quarantine`` - the quarantine table. One exactly-once file sink
+    writes both, so a batch's rows commit together."""
+    decoded = decode_stream(spark, source, topic, max_files_per_trigger)
+    status = F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("quarantine"))
     run_stream(
-        decode_stream(spark, source, topic, max_files_per_trigger),
+        decoded.withColumn("status", status),
         layout.decode_checkpoint,
         layout.decoded,
+        partition_by=["status"],
     )
 
 
+def read_quarantine(spark: SparkSession, layout: CountLayout) -> DataFrame:
+    """The quarantine table of stage 1: topic, partition, offset, reason, value."""
+    table = spark.read.schema(DECODED_WITH_STATUS).parquet(layout.decoded)
+    return table.filter(F.col("status") == "quarantine").select("topic", "partition", "offset", "reason", "value")
+
+
 def usable_decoded_stream(spark: SparkSession, layout: CountLayout, max_files_per_trigger=None) -> DataFrame:
-    reader = spark.readStream.schema(DECODED_SCHEMA)
+    """The usable rows of stage 1's table, as a stream (whole stage-1 batches)."""
+    reader = spark.readStream.schema(DECODED_WITH_STATUS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(layout.decoded).filter(F.col("reason").isNull())
+    return reader.parquet(layout.decoded).filter(F.col("status") == "ok").drop("status")
 
 
 def running_count_stream(decoded: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import zipfile
 from collections.abc import Callable
 
@@ -89,8 +90,20 @@ def start_stream(
         return writer.start(sink)
 
 
-def await_stream(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` query to finish; stop it and fail on timeout."""
+def await_stream(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S, continuous: bool = False) -> None:
+    """Wait for an ``availableNow`` query to finish; stop it and fail on timeout.
+
+    A query on a processing-time trigger (``continuous``) keeps running; it is
+    stopped once everything available when it started has been processed."""
+    if continuous:
+        try:
+            _wait_until_caught_up(query, timeout_s)
+        finally:
+            query.stop()
+        error = query.exception()
+        if error is not None:
+            raise RuntimeError(f"streaming query failed: {error}")
+        return
     finished = query.awaitTermination(timeout_s)
     if not finished:
         query.stop()
@@ -100,7 +113,34 @@ def await_stream(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> N
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+def _caught_up(progress) -> bool:
+    """A batch consumed everything its sources offered when it was planned.
+
+    Sources that report no latest offset (file sources) offer all their files
+    to a batch unless a per-trigger limit is set, which callers of the
+    continuous mode do not set."""
+    sources = progress.get("sources") or []
+    return bool(sources) and all(
+        src.get("latestOffset") in (None, "None") or src.get("endOffset") == src.get("latestOffset")
+        for src in sources
+    )
+
+
+def _wait_until_caught_up(query: StreamingQuery, timeout_s: int) -> None:
+    """Poll the query's progress until a finished batch has consumed all input
+    that was available, without waiting for the next trigger interval."""
+    deadline = time.time() + timeout_s
+    while time.time() < deadline:
+        if query.exception() is not None or not query.isActive:
+            return
+        if any(_caught_up(p) for p in query.recentProgress):
+            return
+        time.sleep(0.2)
+    raise TimeoutError(f"streaming query {query.name or query.id} did not catch up in {timeout_s}s")
+
+
 def run_stream(df: DataFrame, checkpoint: str, sink: str | None = None, **kwargs) -> None:
     """Start a query and run it until its available input is consumed."""
     timeout_s = kwargs.pop("timeout_s", DEFAULT_TIMEOUT_S)
-    await_stream(start_stream(df, checkpoint, sink, **kwargs), timeout_s)
+    continuous = kwargs.get("processing_time") is not None
+    await_stream(start_stream(df, checkpoint, sink, **kwargs), timeout_s, continuous)

@@ -14,6 +14,7 @@ JOBS = {
     "broker_decode": broker.broker_decode,
     "broker_quarantine": broker.broker_quarantine,
     "broker_dedup": broker.broker_dedup,
+    "broker_dedup_batch": broker.broker_dedup,
     "broker_dedup_stream": broker.broker_dedup_stream,
     "broker_ingest_merge": broker.broker_ingest_merge,
     "weight_running_count": broker.weight_running_count,
