@@ -47,7 +47,18 @@ def inactive_workers(spark: SparkSession, data_dir: str, timeout_s: float = 10,
 
 
 def inactivity_alerts(spark: SparkSession, data_dir: str, timeout_s: float = 10) -> DataFrame:
-    """One alert per silence longer than the timeout."""
+    """One alert per silence longer than the timeout, from a checkpointed
+    stream keeping per-worker receipts and a timer in its state."""
+    from rivulet.streaming.liveness_jobs import run_silence_alerts, silence_alerts
+
+    root = scratch_path(spark, "silences")
+    run_silence_alerts(spark, stream_table(spark, data_dir, "heartbeats"), f"{root}/checkpoint", f"{root}/table",
+                       timeout_s)
+    return silence_alerts(spark, f"{root}/checkpoint", f"{root}/table", timeout_s)
+
+
+def inactivity_alerts_batch(spark: SparkSession, data_dir: str, timeout_s: float = 10) -> DataFrame:
+    """The same silences computed from the whole table in one batch job."""
     return liveness.silences(heartbeats(spark, data_dir), timeout_s)
 
 

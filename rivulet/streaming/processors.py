@@ -91,3 +91,64 @@ class CountAndTimes(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+RECEIPT_STATE = T.StructType([T.StructField("us", T.LongType(), False)])
+
+
+class SilenceTracker(StatefulProcessor):
+    """Per worker: finds gaps between consecutive distinct receipts longer
+    than a timeout, emitting each once it can no longer change.
+
+    A receipt is final once the watermark has passed it: no row at or before
+    the watermark can still arrive. State: ``last`` = the newest final receipt
+    and ``pending`` = receipts after the watermark. Each batch (or the timer
+    set at the newest pending receipt) moves receipts the watermark has passed
+    from ``pending`` to final, emitting ``(silent_from, resumed_at)`` for each
+    final consecutive pair more than the timeout apart. Late rows within the
+    watermark delay therefore add and remove no alerts; gaps still pending when
+    the input ends are read from the state (``rivulet.operators.liveness``)."""
+
+    def __init__(self, timeout_us: int):
+        self.timeout_us = timeout_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.last = handle.getValueState("last", RECEIPT_STATE)
+        self.pending = handle.getListState("pending", RECEIPT_STATE)
+
+    def _settle(self, key, new_receipts, watermark_ms: int) -> Iterator[pd.DataFrame]:
+        pending = {int(r[0]) for r in self.pending.get()} if self.pending.exists() else set()
+        last = self.last.get()[0] if self.last.exists() else None
+        pending.update(int(v) for v in new_receipts if last is None or v > last)
+        limit_us = watermark_ms * 1000
+        final = sorted(v for v in pending if v <= limit_us)
+        rest = sorted(v for v in pending if v > limit_us)
+        chain = ([last] if last is not None else []) + final
+        silences = [(a, b) for a, b in zip(chain, chain[1:]) if b - a > self.timeout_us]
+        if final:
+            self.last.update((final[-1],))
+        self.pending.clear()
+        if rest:
+            self.pending.put([(v,) for v in rest])
+            self.handle.registerTimer(rest[-1] // 1000 + 1)
+        if silences:
+            yield pd.DataFrame(
+                {
+                    "worker": [key[0]] * len(silences),
+                    "silent_from_us": [a for a, _ in silences],
+                    "resumed_at_us": [b for _, b in silences],
+                }
+            )
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        receipts = []
+        for frame in rows:
+            receipts.extend(frame["received_us"].astype("int64").tolist())
+        yield from self._settle(key, receipts, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._settle(key, [], timerValues.getCurrentWatermarkInMs())
+
+    def close(self) -> None:
+        pass

@@ -50,3 +50,39 @@ def test_last_seen_text(spark):
     out = {r.worker: r.last_seen_text for r in liveness.last_seen(hb).collect()}
     assert out == {"w": "2026-03-02 00:00:01", "W": "2026-03-02 00:00:00"}
     assert hb.select(F.count("*")).first()[0] == 2
+
+
+def test_streamed_alerts_equal_batch_with_late_rows_and_restart(spark, workdir):
+    import os
+    import time
+
+    from rivulet.sources.schemas import HEARTBEATS
+    from rivulet.sources.tables import stream_parquet
+    from rivulet.streaming.liveness_jobs import run_silence_alerts, silence_alerts
+
+    # Made-up receipts in three files; the third file holds a late row (w1 at
+    # 15 s) that splits nothing and a repeat, plus later beats.
+    parts = [
+        [("w1", 0), ("w1", 10), ("w1", 40), ("w2", 0), ("w2", 5)],
+        [("w1", 45), ("w2", 30), ("w2", 30), ("w3", 100)],
+        [("w1", 15), ("w1", 90), ("w2", 200), ("w1", 40)],
+    ]
+    source = os.path.join(workdir, "hb")
+    for part in parts:
+        _beats(spark, part).coalesce(1).write.mode("append").parquet(source)
+        time.sleep(1.1)
+    checkpoint, sink = os.path.join(workdir, "ck"), os.path.join(workdir, "out")
+    for _ in range(2):
+        stream = stream_parquet(spark, source, HEARTBEATS, max_files_per_trigger=1)
+        run_silence_alerts(spark, stream, checkpoint, sink, 10, lateness="1 minute")
+    got = sorted(
+        (r.worker, (r.silent_from - T0).seconds, None if r.resumed_at is None else (r.resumed_at - T0).seconds)
+        for r in silence_alerts(spark, checkpoint, sink, 10).collect()
+    )
+    everything = _beats(spark, [b for part in parts for b in part])
+    want = sorted(
+        (r.worker, (r.silent_from - T0).seconds, None if r.resumed_at is None else (r.resumed_at - T0).seconds)
+        for r in liveness.silences(everything, 10).collect()
+    )
+    assert got == want
+    assert ("w1", 15, 40) in got

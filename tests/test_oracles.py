@@ -49,6 +49,7 @@ JOBS = {
     "worker_last_seen": liveness_jobs.worker_last_seen,
     "heartbeat_gaps": liveness_jobs.heartbeat_gaps,
     "inactivity_alerts": liveness_jobs.inactivity_alerts,
+    "inactivity_alerts_batch": liveness_jobs.inactivity_alerts_batch,
     "inactive_workers": liveness_jobs.inactive_workers,
     "active_worker_series": liveness_jobs.active_worker_series,
     "users_jobs_join": relational_jobs.users_jobs_join,
