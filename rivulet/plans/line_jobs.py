@@ -39,6 +39,11 @@ def deliver_lines(spark: SparkSession, source: str, checkpoint: str, sink: str,
 # ------------------------------------------------------------ words
 
 
+# Lines per block when numbering tokens: a block bounds the rows of one word
+# that a single task numbers.
+LINE_BLOCK = 4096
+
+
 def tokens(lines: DataFrame) -> DataFrame:
     """One row per word token: line_id, pos (0-based), word."""
     return lines.select("line_id", F.posexplode(word_tokens(F.col("line"))).alias("pos", "word"))
@@ -70,8 +75,32 @@ def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def socket_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-token running count of its word, from a stream keyed by word with a
-    ``count`` value state per word."""
+    """Per-token running count of its word over the streamed prose lines.
+
+    Each micro-batch is numbered in the JVM with line blocks (so hot words
+    spread over many tasks) and offset by the word totals kept from earlier
+    batches; the totals table is upserted after every batch and survives
+    restarts (see ``rivulet.streaming.keyed_counts``)."""
+    from rivulet.streaming.keyed_counts import run_keyed_running_count
+
+    root = scratch_path(spark, "word_count")
+    run_keyed_running_count(
+        tokens(socket_stream(spark, data_dir, "prose")),
+        ["word"],
+        ["line_id", "pos"],
+        [F.floor(F.col("line_id") / F.lit(LINE_BLOCK)).cast("bigint")],
+        f"{root}/checkpoint",
+        f"{root}/rows",
+        f"{root}/totals",
+    )
+    schema = "line_id bigint, pos int, word string, running_count bigint"
+    return spark.read.schema(schema).parquet(f"{root}/rows/batch_id=*")
+
+
+def socket_word_count_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same running counts from a stream keyed by word with a ``count``
+    value state per word in the state store (one Python call per word and
+    batch, so suited to modest vocabularies)."""
     from rivulet.streaming.processors import RunningCounter
 
     out = T.StructType(
@@ -89,7 +118,7 @@ def socket_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
             RunningCounter("word", ["line_id", "pos"], ["line_id", "pos"]), out, "Append", "None"
         )
     )
-    return run_to_table(counted, "word_count", schema=out)
+    return run_to_table(counted, "word_count_state", schema=out)
 
 
 def socket_word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +128,7 @@ def socket_word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     toks = prose_tokens(spark, data_dir)
     return running_count(
-        toks, ["word"], ["line_id", "pos"], [F.floor(F.col("line_id") / F.lit(4096)).cast("bigint")]
+        toks, ["word"], ["line_id", "pos"], [F.floor(F.col("line_id") / F.lit(LINE_BLOCK)).cast("bigint")]
     ).select("line_id", "pos", "word", "running_count")
 
 

@@ -34,6 +34,7 @@ JOBS = {
     "word_totals": line_jobs.word_totals,
     "socket_word_count": line_jobs.socket_word_count,
     "socket_word_count_batch": line_jobs.socket_word_count_batch,
+    "socket_word_count_by_state": line_jobs.socket_word_count_by_state,
     "heavy_hitter_words": line_jobs.heavy_hitter_words,
     "lz4_round_trip": line_jobs.lz4_round_trip,
     "ops_lines_to_json_table": line_jobs.ops_lines_to_json_table,
