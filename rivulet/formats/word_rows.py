@@ -230,17 +230,23 @@ def decode_flat_pipe(lines: DataFrame) -> DataFrame:
 
 
 def _plain_number(col: Column) -> Column:
-    """Decimal text of a double, without exponent notation."""
+    """Decimal text of a double, without exponent notation; the text parses
+    back to the same double."""
     text = col.cast("string")
     as_decimal = col.try_cast("decimal(38,18)").cast("string")
     plain = F.regexp_replace(F.regexp_replace(as_decimal, "0+$", ""), r"\.$", ".0")
-    return F.when(text.rlike("[eE]") & as_decimal.isNotNull(), plain).otherwise(text)
+    return (
+        F.when(col.isNull(), F.lit(None).cast("string"))
+        .when(~text.rlike("[eE]"), text)
+        .when(as_decimal.isNotNull(), plain)
+        .otherwise(F.format_string("%.1f", col))
+    )
 
 
 def encode_flat_pipe(rows: DataFrame) -> DataFrame:
     """``line`` = a|b|c|d|e with null written as ``null``. Text holding '|', a
-    double quote or leading/trailing spaces is quoted with inner quotes doubled;
-    so is the text ``null`` itself, which decodes back to null."""
+    double quote or leading/trailing spaces is quoted with inner quotes doubled.
+    The text ``null`` is written as is and decodes back to null."""
     def cell(col: Column) -> Column:
         return F.coalesce(col, F.lit(FLAT_NULL))
 

@@ -24,19 +24,19 @@ def _setup_worker() -> None:
 
 
 @pandas_udf(T.StringType())
-def column_counter(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """``column:<a> count:<n>`` for a >= 0, null for a < 0, where n is this
-    worker's running call number (1, 2, ...). Setup runs once per worker,
-    before the first call."""
+def column_counter(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """Called with (a, text of a): ``column:<text> count:<n>`` for a >= 0 and
+    null for a < 0 or null, where n is this worker's running call number
+    (1, 2, ...). Setup runs once per worker, before the first call."""
     _setup_worker()
-    for values in batches:
+    for values, texts in batches:
         out = []
-        for a in values:
+        for a, text in zip(values, texts):
             if a is None or pd.isna(a) or a < 0:
                 out.append(None)
             else:
                 _WORKER["calls"] += 1
-                out.append(f"column:{int(a)} count:{_WORKER['calls']}")
+                out.append(f"column:{text} count:{_WORKER['calls']}")
         yield pd.Series(out, dtype=object)
 
 

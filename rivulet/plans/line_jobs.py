@@ -247,7 +247,7 @@ def coalesce_udf_default(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parsing.parse_int_line(socket_stream(spark, data_dir, "signed"))
     out = parsed.select(
         "line_id",
-        F.when(F.col("reason").isNull(), F.coalesce(column_counter(F.col("a")), F.lit("default"))).alias("result"),
+        F.when(F.col("reason").isNull(), F.coalesce(column_counter(F.col("a"), F.col("line")), F.lit("default"))).alias("result"),
         "line",
         "reason",
     )

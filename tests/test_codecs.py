@@ -143,3 +143,14 @@ def test_word_json_decode(spark):
     assert out[7][2] == "not_json_object"
     assert 8 not in out
     assert out[9][2] == "not_json_object"
+
+
+def test_flat_pipe_plain_numbers(spark):
+    rows = [("/p", 1, 1, 1e-7, "x", True, 1), ("/p", 2, 1, 3.5e25, "null", False, 1), ("/p", 3, 1, -2.5e-12, " a", None, 1)]
+    df = spark.createDataFrame(rows, "path string, line_no bigint, a int, b double, c string, d boolean, e bigint")
+    lines = {r.line_no: r.line for r in word_rows.encode_flat_pipe(df).collect()}
+    assert lines[1] == "1|0.0000001|x|true|1"
+    assert "E" not in lines[2] and "e" not in lines[2].split("|")[1]
+    assert lines[3].split("|")[2] == '" a"' and lines[3].split("|")[3] == "null"
+    back = {r.line_no: (r.b, r.c) for r in word_rows.decode_flat_pipe(word_rows.encode_flat_pipe(df)).collect()}
+    assert back == {1: (1e-7, "x"), 2: (3.5e25, None), 3: (-2.5e-12, " a")}
