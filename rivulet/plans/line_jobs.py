@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from rivulet.formats.csv_cells import quote_if_needed, split_cells, unquote
 from rivulet.functions.text import space_fields, strict_int, word_tokens
+from rivulet.functions.time import epoch_seconds_now, with_processing_time
 from rivulet.functions.udfs import FourNameLookup, TimesTen, column_counter
 from rivulet.functions.json_values import fits_int32
 from rivulet.operators import parsing
@@ -229,7 +230,7 @@ def stamp_lines_to_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parsed.select(
         "line_id",
         "product_id",
-        F.unix_seconds(F.current_timestamp()).alias("now_s"),
+        epoch_seconds_now().alias("now_s"),
         F.when(valid, F.unix_seconds(F.when(valid, utc))).alias("stamp_s"),
         "line",
         "reason",
@@ -361,13 +362,8 @@ def item_lookup_join(spark: SparkSession, data_dir: str, dimension_path: str | N
     processing time. The dimension is re-read in every micro-batch, so a new
     version affects later requests only; earlier output is never revised."""
     dim_path = dimension_path or table_path(data_dir, "item_versions")
-    lines = socket_stream(spark, data_dir, "items")
-    requests = lines.select(
-        "line_id",
-        strict_int(F.col("line")).alias("item_id"),
-        F.col("received_at").alias("proc_time"),
-        "line",
-    )
+    lines = with_processing_time(socket_stream(spark, data_dir, "items"), "proc_time", recorded="received_at")
+    requests = lines.select("line_id", strict_int(F.col("line")).alias("item_id"), "proc_time", "line")
     root = scratch_path(spark, "item_lookup")
 
     def join_batch(batch: DataFrame, batch_id: int) -> None:

@@ -43,3 +43,10 @@ def test_running_word_count_example(spark):
 
 def test_batch_word_count_runs(spark, sf_dir):
     assert socket_word_count_batch(spark, sf_dir).filter("running_count < 1").count() == 0
+
+
+def test_sequences(spark):
+    from rivulet.sources.sequences import sequence_table
+
+    assert [r.line for r in sequence_table(spark, 8, cycle=6).orderBy("seq").collect()] == ["1", "2", "3", "4", "5", "6", "1", "2"]
+    assert sequence_table(spark, 10000).agg(F.max(F.col("line").cast("int"))).first()[0] == 10000
