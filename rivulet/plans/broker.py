@@ -124,7 +124,9 @@ def source_offsets_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest consumed offset per topic partition, from the running count's
     checkpoint: the files its source consumed in committed batches."""
     layout = counted_layout(spark, data_dir)
-    return state_readers.source_offsets_from_files(spark, layout.count_checkpoint, jobs.DECODED_SCHEMA)
+    return state_readers.source_offsets_from_files(
+        spark, layout.count_checkpoint, jobs.DECODED_WITH_STATUS, layout.decoded
+    )
 
 
 def state_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,24 +191,36 @@ def consumed_files(spark: SparkSession, checkpoint: str, source_index: int = 0)
     entries = (
         _read_log(spark, f"{checkpoint}/sources/{source_index}")
         .filter(F.col("line").startswith("{"))
-        .select(
-            F.from_json("line", "path string, batchId bigint").alias("e")
-        )
+        .select(F.from_json("line", "path string, batchId bigint").alias("e"))
         .select("e.path", F.col("e.batchId").alias("batch_id"))
     )
-    last_commit = committed_batches(spark, checkpoint).agg(F.max("batch_id").alias("last"))
-    return entries.crossJoin(last_commit).filter(F.col("batch_id") <= F.col("last")).select("path").distinct()
+    last_commit = committed_batches(spark, checkpoint).select(F.max("batch_id")).scalar()
+    return entries.filter(F.col("batch_id") <= last_commit).select(_same_path(F.col("path")).alias("path")).distinct()
+
+
+def _same_path(path):
+    """One spelling for local file URIs (``file:/x`` and ``file:///x``)."""
+    return F.regexp_replace(path, "^file:/+", "file:///")
 
 
 def source_offsets_from_files(
-    spark: SparkSession, checkpoint: str, schema, position_cols=("topic", "partition", "offset")
+    spark: SparkSession,
+    checkpoint: str,
+    schema,
+    source_folder: str,
+    position_cols=("topic", "partition", "offset"),
 ) -> DataFrame:
-    """Highest consumed offset per (topic, partition), from the files a file
-    source consumed in committed batches."""
-    paths = [row["path"] for row in consumed_files(spark, checkpoint).collect()]
+    """Highest consumed offset per (topic, partition): the rows of the files in
+    ``source_folder`` that the checkpoint's file source consumed in committed
+    batches. The consumed-file list is joined to the folder's rows by file
+    path (a semi-join), so it never passes through the driver."""
     topic, partition, offset = position_cols
-    if not paths:
-        return spark.createDataFrame([], f"{topic} string, {partition} int, {offset} bigint")
-    data = spark.read.schema(schema).parquet(*paths)
-    return data.groupBy(topic, partition).agg(F.max(offset).alias(offset))
-
+    rows = spark.read.schema(schema).parquet(source_folder).select(
+        topic, partition, offset, _same_path(F.col("_metadata.file_path")).alias("_path")
+    )
+    consumed = consumed_files(spark, checkpoint).withColumnRenamed("path", "_path")
+    return (
+        rows.join(consumed, "_path", "left_semi")
+        .groupBy(topic, partition)
+        .agg(F.max(offset).alias(offset))
+    )

@@ -78,7 +78,7 @@ def test_counts_continue_across_restart_and_replay(spark, workdir):
     assert inventory[0].num_partitions >= 1
 
     offsets = {(r.topic, r.partition): r.offset for r in state_readers.source_offsets_from_files(
-        spark, layout.count_checkpoint, jobs.DECODED_SCHEMA).collect()}
+        spark, layout.count_checkpoint, jobs.DECODED_WITH_STATUS, layout.decoded).collect()}
     assert offsets == {("a", 0): 15, ("a", 1): 10}
 
     events = checkpoint_event_log(spark, layout.count_checkpoint).collect()
