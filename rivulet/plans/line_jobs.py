@@ -168,6 +168,13 @@ def lz4_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None
     return spark.read.schema("line_id bigint, line string").json(f"{folder}/data")
 
 
+def lz4_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the LZ4 round trip and return its size report (one row)."""
+    folder = scratch_path(spark, "lz4")
+    lz4_round_trip(spark, data_dir, folder)
+    return spark.read.schema("raw_bytes bigint, compressed_bytes bigint").json(f"{folder}/report")
+
+
 def lz4_sizes(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """One row: raw_bytes = UTF-8 bytes of all line text; compressed_bytes =
     bytes of the compressed files (sizes come from file metadata)."""

@@ -122,3 +122,32 @@ def test_value_and_list_state(spark, workdir):
     assert values == {5: 5, 1: 3}
     assert times[1] == [11000, 14000, 15000]
     assert len(times[5]) == 5 and times[5] == sorted(times[5])
+
+
+def test_audit_records_restores(spark, workdir):
+    from rivulet.streaming.audit import run_audited
+
+    source = os.path.join(workdir, "source")
+    _write_part(spark, _batches()[0], source)
+    ck, sink, audit = (os.path.join(workdir, n) for n in ("ck", "sink", "audit"))
+    for _ in range(2):
+        run_audited(spark, jobs.decode_stream(spark, source), ck, sink, audit)
+    events = [(e.instance, e.event) for e in checkpoint_event_log(spark, ck, audit).collect()]
+    assert ("source-0", "snapshot") in events and ("sink", "commit") in events
+    assert ("source-0", "restore") in events and ("sink", "restore") in events
+
+
+def test_sequence_stream(spark, workdir):
+    from rivulet.sources.sequences import sequence_stream
+    from rivulet.streaming.runner import start_stream
+
+    query = start_stream(sequence_stream(spark, 5, cycle=3), os.path.join(workdir, "ck"), os.path.join(workdir, "out"),
+                         processing_time="1 second")
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and len(query.recentProgress) < 2:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    lines = [r.line for r in spark.read.parquet(os.path.join(workdir, "out")).orderBy("seq").collect()]
+    assert lines[:7] == ["1", "2", "3", "1", "2", "3", "1"]
