@@ -13,20 +13,20 @@ def _beats(spark, rows):
     return spark.createDataFrame(data, "worker string, host string, received_at timestamp, sent_at timestamp")
 
 
-def _checks(spark, seconds):
+def _instants(spark, seconds):
     return spark.createDataFrame([(T0 + dt.timedelta(seconds=s),) for s in seconds], "check_at timestamp")
 
 
 def test_inactive_example(spark):
     hb = _beats(spark, [("w1", 0), ("w1", 10), ("w1", 20), ("w2", 0), ("w2", 25), ("w2", 25)])
-    out = liveness.inactive_at(hb, _checks(spark, [10, 20, 30, 40]), 10)
+    out = liveness.inactive_at(hb, _instants(spark, [10, 20, 30, 40]), 10)
     got = sorted(((r.check_at - T0).seconds, r.worker, r.silent_seconds) for r in out.collect())
     assert got == [(20, "w2", 20.0), (40, "w1", 20.0), (40, "w2", 15.0)]
 
 
 def test_series_and_silences(spark):
     hb = _beats(spark, [("w1", 0), ("w1", 10), ("w1", 20), ("w2", 0), ("w2", 25), ("w3", 5000)])
-    series = liveness.activity_series(hb, _checks(spark, [-5, 10, 20, 30, 40, 7200]), 10)
+    series = liveness.activity_series(hb, _instants(spark, [-5, 10, 20, 30, 40, 7200]), 10)
     got = sorted(((r.check_at - T0).total_seconds(), r.active, r.inactive) for r in series.collect())
     assert got == [(-5, 0, 0), (10, 2, 0), (20, 1, 1), (30, 2, 0), (40, 0, 2), (7200, 0, 3)]
     alerts = sorted(
