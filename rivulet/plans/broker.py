@@ -92,16 +92,16 @@ def counted_layout(spark: SparkSession, data_dir: str) -> jobs.CountLayout:
 
 
 def weight_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The n-th counted record of each weight numbered n, by a checkpointed
-    stream with a per-weight ``count`` value state."""
+    """The n-th counted record of each weight numbered n, by the checkpointed
+    counting pipeline (see ``rivulet.streaming.broker_jobs``)."""
     layout = counted_layout(spark, data_dir)
-    return spark.read.schema(jobs.RUNNING_COUNT_SCHEMA).parquet(layout.counts)
+    return jobs.read_running_counts(spark, layout)
 
 
 def weight_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counted records per weight, from the table the totals stream upserts."""
+    """Counted records per weight, from the table the counting stream upserts
+    after every micro-batch."""
     layout = counted_layout(spark, data_dir)
-    jobs.run_weight_totals(spark, layout)
     return read_latest(spark, layout.totals).select("weight", "count")
 
 

@@ -1,12 +1,17 @@
 """Checkpointed stream jobs over broker records.
 
-The counting pipeline has two stages, each with its own checkpoint:
+The counting pipeline has three streams, each with its own checkpoint:
 
 1. ``decode`` - reads raw records, decodes them, drops redelivered copies (the
    seen positions live in the state store) and appends every distinct record,
    usable or not, with its quarantine ``reason`` to a Parquet table.
-2. ``count`` - reads the usable rows of that table as a stream, keyed by
-   weight, and numbers them with a ``count`` value state per weight.
+2. ``count`` - reads the usable rows of that table keyed by weight and keeps a
+   ``count`` value state per weight (rows are counted as they stream past,
+   never held), upserting the per-weight totals table after every batch.
+3. ``number`` - numbers the same rows per weight in the JVM: each micro-batch
+   is split into (weight, topic, partition, offset block) groups so a hot
+   weight spreads over many tasks, and offset by the weight's total before the
+   batch, kept in its own totals table.
 
 Splitting the stages keeps the counting checkpoint to exactly one keyed state,
 lets the quarantine table and the decoded table share one exactly-once writer,
@@ -24,7 +29,9 @@ from pyspark.sql import types as T
 from rivulet.operators.broker import decode_records, distinct_positions, topic_filter
 from rivulet.sources.schemas import BROKER_RECORDS
 from rivulet.sources.tables import stream_parquet
-from rivulet.streaming.processors import CountAndTimes, RunningCounter
+from rivulet.operators.running import position_blocks
+from rivulet.streaming.keyed_counts import run_keyed_running_count
+from rivulet.streaming.processors import CountAndTimes, KeyCounter
 from rivulet.streaming.runner import run_stream
 from rivulet.streaming.upsert import upsert_batch
 
@@ -80,8 +87,12 @@ class CountLayout:
         return f"{self.root}/tables/running_count"
 
     @property
-    def totals_checkpoint(self) -> str:
-        return f"{self.root}/checkpoints/totals"
+    def number_checkpoint(self) -> str:
+        return f"{self.root}/checkpoints/number"
+
+    @property
+    def number_totals(self) -> str:
+        return f"{self.root}/tables/number_totals"
 
     @property
     def totals(self) -> str:
@@ -134,34 +145,57 @@ def usable_decoded_stream(spark: SparkSession, layout: CountLayout, max_files_pe
     return reader.parquet(layout.decoded).filter(F.col("status") == "ok").drop("status")
 
 
-def running_count_stream(decoded: DataFrame) -> DataFrame:
-    """Numbers the usable records of each weight with per-weight ``count`` state."""
-    return (
-        decoded.select("topic", "partition", "offset", "weight")
+# Offsets per block when numbering: a block bounds the rows of one weight
+# that a single task numbers within one topic partition.
+OFFSET_BLOCK = 65536
+
+
+def run_count(spark: SparkSession, layout: CountLayout) -> None:
+    """Stage 2: per-weight ``count`` state, with the totals table upserted after
+    every micro-batch.
+
+    It takes whole stage-1 batches (the decoded table's sink log commits a
+    batch's files together); the batch size is bounded at stage 1."""
+    counted = (
+        usable_decoded_stream(spark, layout)
+        .select("weight")
         .groupBy("weight")
         .transformWithStateInPandas(
-            RunningCounter("weight", ["topic", "partition", "offset"], ["topic", "partition", "offset"]),
-            RUNNING_COUNT_SCHEMA,
+            KeyCounter("weight"),
+            T.StructType([T.StructField("weight", T.IntegerType()), T.StructField("count", T.LongType())]),
             "Append",
             "None",
         )
     )
 
+    def upsert(changes: DataFrame, batch_id: int) -> None:
+        upsert_batch(changes, batch_id, layout.totals, ["weight"])
 
-def run_count(spark: SparkSession, layout: CountLayout) -> None:
-    """Stage 2: running count per weight, appended to ``layout.counts``.
-
-    It takes whole stage-1 batches (the decoded table's sink log commits a
-    batch's files together), never part of one: the files of one stage-1 batch
-    are not ordered among themselves, so splitting them could number a later
-    offset before an earlier one. The batch size is bounded at stage 1."""
-    run_stream(
-        running_count_stream(usable_decoded_stream(spark, layout)),
-        layout.count_checkpoint,
+    run_stream(counted, layout.count_checkpoint, foreach_batch=upsert)
+
+
+def run_number(spark: SparkSession, layout: CountLayout) -> None:
+    """Stage 3: number each weight's records 1..N in position order within
+    each micro-batch, continuing across batches (see ``keyed_counts``). Only
+    whole stage-1 batches are taken, whose files are unordered among
+    themselves, so numbering never splits one."""
+    rows = usable_decoded_stream(spark, layout).select("topic", "partition", "offset", "weight")
+    run_keyed_running_count(
+        rows,
+        ["weight"],
+        ["topic", "partition", "offset"],
+        position_blocks("offset", OFFSET_BLOCK, prefix=["topic", "partition"]),
+        layout.number_checkpoint,
         layout.counts,
+        layout.number_totals,
     )
 
 
+def read_running_counts(spark: SparkSession, layout: CountLayout) -> DataFrame:
+    """The numbered rows: topic, partition, offset, weight, running_count."""
+    return spark.read.schema(RUNNING_COUNT_SCHEMA).parquet(f"{layout.counts}/batch_id=*")
+
+
 def run_weight_running_count(
     spark: SparkSession,
     source: str,
@@ -175,24 +209,10 @@ def run_weight_running_count(
     layout = CountLayout(checkpoint_folder.rstrip("/"))
     run_decode(spark, source, layout, topic, max_files_per_trigger)
     run_count(spark, layout)
+    run_number(spark, layout)
     return layout
 
 
-def run_weight_totals(spark: SparkSession, layout: CountLayout, max_files_per_trigger=None) -> None:
-    """Totals per weight, from a streaming aggregation in update mode; each
-    micro-batch upserts its changed weights into the totals table."""
-    totals = (
-        usable_decoded_stream(spark, layout, max_files_per_trigger)
-        .groupBy("weight")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-
-    def upsert(changes: DataFrame, batch_id: int) -> None:
-        upsert_batch(changes, batch_id, layout.totals, ["weight"])
-
-    run_stream(totals, layout.totals_checkpoint, output_mode="update", foreach_batch=upsert)
-
-
 def run_count_and_times(spark: SparkSession, layout: CountLayout, checkpoint: str, sink: str) -> None:
     """A job keeping a value state ``state`` and a list state ``times`` per weight."""
     out_schema = T.StructType(

@@ -152,3 +152,28 @@ class SilenceTracker(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class KeyCounter(StatefulProcessor):
+    """Counts the rows of each key in a value state named ``count`` and emits
+    the key's new total after each micro-batch.
+
+    Rows are counted chunk by chunk as Arrow delivers them, so a hot key never
+    has its rows held in memory at once."""
+
+    def __init__(self, key: str):
+        self.key = key
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", COUNT_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        added = sum(len(chunk) for chunk in rows)
+        if not added:
+            return
+        total = (self.count.get()[0] if self.count.exists() else 0) + added
+        self.count.update((int(total),))
+        yield pd.DataFrame({self.key: [key[0]], "count": [total]})
+
+    def close(self) -> None:
+        pass

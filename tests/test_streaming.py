@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rivulet.streaming import broker_jobs as jobs
 from rivulet.streaming import state_readers
 from rivulet.streaming.audit import checkpoint_event_log
+from rivulet.streaming.upsert import read_latest
 
 SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, ts timestamp, ts_type int"
 
@@ -55,15 +56,18 @@ def test_counts_continue_across_restart_and_replay(spark, workdir):
     _write_part(spark, parts[0], source)
     _write_part(spark, parts[1], source)
     layout = jobs.run_weight_running_count(spark, source, root, max_files_per_trigger=1)
-    # A stop after the sink wrote the last batch but before it was committed.
-    commits = os.path.join(layout.count_checkpoint, "commits")
-    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
-    os.remove(os.path.join(commits, str(last)))
-    os.remove(os.path.join(commits, f".{last}.crc"))
+    # A stop after the sinks wrote the last batch but before it was committed.
+    for checkpoint in (layout.count_checkpoint, layout.number_checkpoint):
+        commits = os.path.join(checkpoint, "commits")
+        last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+        os.remove(os.path.join(commits, str(last)))
+        os.remove(os.path.join(commits, f".{last}.crc"))
     _write_part(spark, parts[2], source)
     jobs.run_weight_running_count(spark, source, root, max_files_per_trigger=1)
 
-    out = spark.read.parquet(layout.counts).collect()
+    out = jobs.read_running_counts(spark, layout).collect()
+    totals = {r.weight: r["count"] for r in read_latest(spark, layout.totals).collect()}
+    assert totals == {5: 5, 1: 3}
     positions = [(r.topic, r.partition, r.offset) for r in out]
     assert len(positions) == len(set(positions)) == 8
     _check_laws(out)
