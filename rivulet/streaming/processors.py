@@ -68,8 +68,8 @@ TIMES_STATE = T.StructType([T.StructField("time", T.LongType(), False)])
 
 class CountAndTimes(StatefulProcessor):
     """Keeps, per key, a value state ``state`` = number of rows seen and a list
-    state ``times`` = the epoch milliseconds of each row. Emits the key's new
-    total after each micro-batch."""
+    state ``times`` = the epoch milliseconds of each row, appended chunk by
+    chunk. Emits the key's new total after each micro-batch."""
 
     def __init__(self, time_col: str):
         self.time_col = time_col
@@ -79,14 +79,16 @@ class CountAndTimes(StatefulProcessor):
         self.times = handle.getListState("times", TIMES_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _concat(rows)
-        if batch.empty:
+        added = 0
+        for chunk in rows:
+            millis = chunk[self.time_col].astype("int64").tolist()
+            if millis:
+                self.times.appendList([(m,) for m in millis])
+                added += len(millis)
+        if not added:
             return
-        millis = batch[self.time_col].astype("int64").to_numpy()
-        start = self.state.get()[0] if self.state.exists() else 0
-        total = int(start + len(millis))
+        total = int((self.state.get()[0] if self.state.exists() else 0) + added)
         self.state.update((total,))
-        self.times.appendList([(int(m),) for m in millis])
         yield pd.DataFrame({"key": [key[0]], "value": [total]})
 
     def close(self) -> None:
