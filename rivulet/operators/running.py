@@ -31,12 +31,16 @@ def running_count(
     order: Sequence[str],
     blocks: Sequence[Column],
     output: str = "running_count",
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``output`` = 1-based position of each row among the rows of its key,
     ordered by ``order`` (which must be unique within a key).
 
     ``blocks`` are expressions over the order columns whose tuple is
     non-decreasing in that order; they bound the size of every group.
+    ``base`` (the keys and a ``count`` column) offsets each key's numbers by
+    rows counted earlier; it is joined to the small per-block table, so the
+    rows themselves are shuffled once.
     """
     keys = list(keys)
     block_names = [f"_blk{i}" for i in range(len(blocks))]
@@ -50,6 +54,10 @@ def running_count(
     starts = per_block.select(
         *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
     )
+    if base is not None:
+        starts = starts.join(base.select(*keys, F.col("count").alias("_base")), on=keys, how="left").select(
+            *group, (F.col("_start") + F.coalesce(F.col("_base"), F.lit(0))).alias("_start")
+        )
     within = Window.partitionBy(*group).orderBy(*order)
     return (
         blocked.join(starts, on=group, how="inner")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.running import running_count
 from rivulet.streaming.runner import run_stream
-from rivulet.streaming.upsert import committed_versions, upsert_batch
+from rivulet.streaming.upsert import committed_versions, write_snapshot
 
 
 def number_batch(
@@ -35,26 +35,21 @@ def number_batch(
     spark = batch.sparkSession
     keys = list(keys)
     batch = batch.persist()
-    numbered = running_count(batch, keys, order, blocks, "_in_batch")
     earlier = [v for v in committed_versions(spark, totals_table) if v < batch_id]
-    if earlier:
-        before = spark.read.parquet(f"{totals_table}/version={earlier[-1]}").withColumnRenamed("count", "_before")
-        numbered = numbered.join(before, keys, "left")
-    else:
-        numbered = numbered.withColumn("_before", F.lit(0).cast("bigint"))
-    rows = numbered.withColumn(
-        "running_count", F.coalesce(F.col("_before"), F.lit(0)) + F.col("_in_batch")
-    ).drop("_before", "_in_batch")
+    before = spark.read.parquet(f"{totals_table}/version={earlier[-1]}") if earlier else None
+    rows = running_count(batch, keys, order, blocks, "running_count", base=before)
     rows.write.mode("overwrite").parquet(f"{rows_folder}/batch_id={batch_id}")
 
-    added = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_added"))
-    if earlier:
-        totals = before.join(added, keys, "inner").select(
-            *keys, (F.col("_before") + F.col("_added")).alias("count")
-        ).unionByName(added.join(before.select(*keys), keys, "left_anti").withColumnRenamed("_added", "count"))
+    added = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    if before is not None:
+        totals = (
+            before.unionByName(added)
+            .groupBy(*keys)
+            .agg(F.sum("count").cast("bigint").alias("count"))
+        )
     else:
-        totals = added.withColumnRenamed("_added", "count")
-    upsert_batch(totals, batch_id, totals_table, keys)
+        totals = added
+    write_snapshot(totals, batch_id, totals_table)
     batch.unpersist()
 
 

@@ -61,3 +61,9 @@ def upsert_batch(changes: DataFrame, batch_id: int, table: str, keys: Sequence[s
     else:
         merged = changes
     merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+
+
+def write_snapshot(table_rows: DataFrame, batch_id: int, table: str) -> None:
+    """Write the whole table as snapshot ``batch_id`` (for callers that have
+    already merged the batch into the previous snapshot)."""
+    table_rows.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
