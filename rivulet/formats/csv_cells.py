@@ -23,11 +23,6 @@ def split_cells(line: Column, sep: str = ",") -> Column:
     return F.split(line, f'{d}(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
 
 
-def well_formed(raw: Column) -> Column:
-    """A cell is either free of quotes or entirely one quoted string."""
-    return raw.rlike(NO_QUOTE) | raw.rlike(QUOTED_CELL)
-
-
 def is_quoted(raw: Column) -> Column:
     return raw.rlike(QUOTED_CELL)
 

@@ -37,8 +37,20 @@ def json_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _good(decoded_words_json(spark, data_dir))
 
 
-def json_table_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _bad(decoded_words_json(spark, data_dir))
+def quarantined_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Lines of a landing folder that do not fit its table's schema: path,
+    line_no, line, reason."""
+    decoders = {
+        "words_json": word_rows.decode_word_json,
+        "words_csv": word_rows.decode_word_csv,
+        "accounts_csv": word_rows.decode_accounts,
+        "flat_pipe": word_rows.decode_flat_pipe,
+        "tags_csv": word_rows.decode_tags,
+        "people_csv": lambda lines: word_rows.decode_to_map(lines, PEOPLE_COLUMNS),
+    }
+    lines = folder_lines(spark, data_dir, folder)
+    bad = _bad(decoders[folder](lines)).select("path", "line_no", "reason")
+    return lines.join(bad, ["path", "line_no"], "inner").select("path", "line_no", "line", "reason")
 
 
 def csv_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

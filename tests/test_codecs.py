@@ -154,3 +154,23 @@ def test_flat_pipe_plain_numbers(spark):
     assert lines[3].split("|")[2] == '" a"' and lines[3].split("|")[3] == "null"
     back = {r.line_no: (r.b, r.c) for r in word_rows.decode_flat_pipe(word_rows.encode_flat_pipe(df)).collect()}
     assert back == {1: (1e-7, "x"), 2: (3.5e25, None), 3: (-2.5e-12, " a")}
+
+
+def test_quarantine_and_good_lines_cover_each_folder(spark, sf_dir):
+    from rivulet.plans import file_jobs
+
+    scans = {
+        "words_json": file_jobs.json_table_scan,
+        "accounts_csv": file_jobs.csv_table_scan,
+        "flat_pipe": file_jobs.flat_csv_decode,
+        "words_csv": file_jobs.nested_csv_decode,
+        "tags_csv": file_jobs.csv_array_read,
+        "people_csv": file_jobs.csv_to_map,
+    }
+    for folder, scan in scans.items():
+        lines = file_jobs.folder_lines(spark, sf_dir, folder)
+        non_empty = lines.filter("line != ''").count()
+        good = scan(spark, sf_dir).count()
+        bad = file_jobs.quarantined_lines(spark, sf_dir, folder).count()
+        skipped_empty = folder in ("words_json", "words_csv", "people_csv")
+        assert good + bad == (non_empty if skipped_empty else lines.count()), folder

@@ -77,6 +77,9 @@ def test_counts_continue_across_restart_and_replay(spark, workdir):
     state = {r.key: r.value for r in state_readers.read_value_state(spark, layout.count_checkpoint, "count").collect()}
     assert state == {5: 5, 1: 3}
 
+    quarantine = {(r.offset, r.reason) for r in jobs.read_quarantine(spark, layout).collect()}
+    assert quarantine == {(12, "bad_json"), (9, "null_value")}
+
     inventory = state_readers.state_inventory(spark, layout.count_checkpoint).collect()
     assert [(r.state_name, r.num_keys) for r in inventory] == [("count", 2)]
     assert inventory[0].num_partitions >= 1
