@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from rivulet.formats.csv_cells import quote_if_needed, split_cells, unquote
 from rivulet.functions.text import space_fields, strict_int, word_tokens
-from rivulet.functions.time import epoch_seconds_now, with_processing_time
+from rivulet.functions.time import epoch_seconds_now, stamp_epoch_seconds, with_processing_time
 from rivulet.functions.udfs import FourNameLookup, TimesTen, column_counter
 from rivulet.functions.json_values import fits_int32
 from rivulet.operators import parsing
@@ -222,23 +222,15 @@ def product_lines_to_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
                                options=CSV_WRITE, read_options=CSV_READ)
 
 
-# (start, length) of year, month, day, hour, minute, second in yyyyMMddHHmmss.
-STAMP_PARTS = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)]
-
-
 def stamp_lines_to_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp lines with the current epoch seconds (one value per micro-batch)
     and the stamp ``yyyyMMddHHmmss`` read in UTC (null unless a real instant)."""
     parsed = parsing.parse_id_text(socket_stream(spark, data_dir, "stamps"), "product_id", "stamp")
-    stamp = F.col("stamp")
-    valid = stamp.rlike(r"^[0-9]{14}$") & F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmmss")).isNotNull()
-    parts = [F.substring(stamp, start, size).cast("int") for start, size in STAMP_PARTS]
-    utc = F.make_timestamp(*parts, F.lit("UTC"))
     out = parsed.select(
         "line_id",
         "product_id",
         epoch_seconds_now().alias("now_s"),
-        F.when(valid, F.unix_seconds(F.when(valid, utc))).alias("stamp_s"),
+        stamp_epoch_seconds(F.col("stamp")).alias("stamp_s"),
         "line",
         "reason",
     )

@@ -50,3 +50,11 @@ def test_sequences(spark):
 
     assert [r.line for r in sequence_table(spark, 8, cycle=6).orderBy("seq").collect()] == ["1", "2", "3", "4", "5", "6", "1", "2"]
     assert sequence_table(spark, 10000).agg(F.max(F.col("line").cast("int"))).first()[0] == 10000
+
+
+def test_stamp_epoch_seconds(spark):
+    from rivulet.functions.time import stamp_epoch_seconds
+
+    got = _apply(spark, stamp_epoch_seconds, ["20200804102400", "20200230000000", "2020080410240", "2020080410240x",
+                                              "20201301000000", "19700101000000", ""])
+    assert got == [1596536640, None, None, None, None, 0, None]
