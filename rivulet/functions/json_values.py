@@ -47,14 +47,17 @@ def kind(node: Column) -> Column:
     return F.schema_of_variant(node)
 
 
-def node_text(node: Column) -> Column:
-    """A text node, exactly as written; null when missing or not text."""
-    return F.when(kind(node) == "STRING", F.try_variant_get(node, "$", "string"))
+def node_text(node: Column, node_kind: Column | None = None) -> Column:
+    """A text node, exactly as written; null when missing or not text.
+    ``node_kind`` may pass the node's precomputed ``kind``."""
+    k = kind(node) if node_kind is None else node_kind
+    return F.when(k == "STRING", F.try_variant_get(node, "$", "string"))
 
 
-def node_integer(node: Column) -> Column:
+def node_integer(node: Column, node_kind: Column | None = None) -> Column:
     """An integer node as BIGINT; null when missing, not an integer or too wide."""
-    return F.when(kind(node) == "BIGINT", F.try_variant_get(node, "$", "bigint"))
+    k = kind(node) if node_kind is None else node_kind
+    return F.when(k == "BIGINT", F.try_variant_get(node, "$", "bigint"))
 
 
 def _integer_text_to_long(text: Column) -> Column:
@@ -65,7 +68,7 @@ def _integer_text_to_long(text: Column) -> Column:
     )
 
 
-def lenient_long(node: Column) -> Column:
+def lenient_long(node: Column, node_kind: Column | None = None) -> Column:
     """Coerce a JSON node to a BIGINT integer.
 
     * a JSON integer is itself; a fraction is truncated toward zero
@@ -73,9 +76,10 @@ def lenient_long(node: Column) -> Column:
     * ``true`` is 1, ``false`` 0
     * null, other text, arrays, objects or a missing node give 0
 
-    Numbers too wide for BIGINT give ``TOO_WIDE``, which fails every 32-bit check.
+    Numbers too wide for BIGINT give ``TOO_WIDE``, which fails every 32-bit
+    check. ``node_kind`` may pass the node's precomputed ``kind``.
     """
-    k = kind(node)
+    k = kind(node) if node_kind is None else node_kind
     as_text = F.try_variant_get(node, "$", "string")
     as_double = F.try_variant_get(node, "$", "double")
     integer_part = F.regexp_extract(as_text, r"^(-?[0-9]+)", 1)

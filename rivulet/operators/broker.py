@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.json_values import (
     fits_int32,
+    kind,
     lenient_long,
     node_integer,
     node_text,
@@ -57,16 +58,25 @@ def decode_records(records: DataFrame) -> DataFrame:
         object_fields(utf8_text(F.col("value")), VALUE_FIELDS).alias("_v"),
         object_fields(utf8_text(F.col("key")), ["station"]).alias("_k"),
     )
-    fields = parsed.select(
+    nodes = {"w": "_v.weight", "ks": "_k.station", "st": "_v.station", "un": "_v.unit", "sq": "_v.seq"}
+    typed = parsed.select(
         *POSITION,
         "ts",
         "value",
         F.col("_v").isNull().alias("_bad_json"),
-        lenient_long(F.col("_v.weight")).alias("_weight"),
-        node_text(F.col("_k.station")).alias("key_station"),
-        node_text(F.col("_v.station")).alias("station"),
-        node_text(F.col("_v.unit")).alias("unit"),
-        node_integer(F.col("_v.seq")).alias("seq"),
+        *[F.col(path).alias(n) for n, path in nodes.items()],
+        *[kind(F.col(path)).alias(f"{n}_kind") for n, path in nodes.items()],
+    )
+    fields = typed.select(
+        *POSITION,
+        "ts",
+        "value",
+        "_bad_json",
+        lenient_long(F.col("w"), F.col("w_kind")).alias("_weight"),
+        node_text(F.col("ks"), F.col("ks_kind")).alias("key_station"),
+        node_text(F.col("st"), F.col("st_kind")).alias("station"),
+        node_text(F.col("un"), F.col("un_kind")).alias("unit"),
+        node_integer(F.col("sq"), F.col("sq_kind")).alias("seq"),
     )
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
