@@ -23,6 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,9 +31,9 @@ from rivulet.operators.broker import decode_records, distinct_positions, topic_f
 from rivulet.sources.schemas import BROKER_RECORDS
 from rivulet.sources.tables import stream_parquet
 from rivulet.operators.running import position_blocks
-from rivulet.streaming.keyed_counts import run_keyed_running_count
+from rivulet.streaming.keyed_counts import start_keyed_running_count
 from rivulet.streaming.processors import CountAndTimes, KeyCounter
-from rivulet.streaming.runner import run_stream
+from rivulet.streaming.runner import await_stream, run_stream, start_stream
 from rivulet.streaming.upsert import upsert_batch
 
 DECODED_SCHEMA = T.StructType(
@@ -150,7 +151,7 @@ def usable_decoded_stream(spark: SparkSession, layout: CountLayout, max_files_pe
 OFFSET_BLOCK = 65536
 
 
-def run_count(spark: SparkSession, layout: CountLayout) -> None:
+def start_count(spark: SparkSession, layout: CountLayout) -> StreamingQuery:
     """Stage 2: per-weight ``count`` state, with the totals table upserted after
     every micro-batch.
 
@@ -171,16 +172,16 @@ def run_count(spark: SparkSession, layout: CountLayout) -> None:
     def upsert(changes: DataFrame, batch_id: int) -> None:
         upsert_batch(changes, batch_id, layout.totals, ["weight"])
 
-    run_stream(counted, layout.count_checkpoint, foreach_batch=upsert)
+    return start_stream(counted, layout.count_checkpoint, foreach_batch=upsert)
 
 
-def run_number(spark: SparkSession, layout: CountLayout) -> None:
+def start_number(spark: SparkSession, layout: CountLayout) -> StreamingQuery:
     """Stage 3: number each weight's records 1..N in position order within
     each micro-batch, continuing across batches (see ``keyed_counts``). Only
     whole stage-1 batches are taken, whose files are unordered among
     themselves, so numbering never splits one."""
     rows = usable_decoded_stream(spark, layout).select("topic", "partition", "offset", "weight")
-    run_keyed_running_count(
+    return start_keyed_running_count(
         rows,
         ["weight"],
         ["topic", "partition", "offset"],
@@ -208,8 +209,10 @@ def run_weight_running_count(
     Calling it again with the same folder resumes without recounting."""
     layout = CountLayout(checkpoint_folder.rstrip("/"))
     run_decode(spark, source, layout, topic, max_files_per_trigger)
-    run_count(spark, layout)
-    run_number(spark, layout)
+    # The count and numbering streams read the same decoded table independently.
+    queries = [start_count(spark, layout), start_number(spark, layout)]
+    for query in queries:
+        await_stream(query)
     return layout
 
 

@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.running import running_count
-from rivulet.streaming.runner import run_stream
+from pyspark.sql.streaming import StreamingQuery
+
+from rivulet.streaming.runner import await_stream, start_stream
 from rivulet.streaming.upsert import committed_versions, write_snapshot
 
 
@@ -53,7 +55,7 @@ def number_batch(
     batch.unpersist()
 
 
-def run_keyed_running_count(
+def start_keyed_running_count(
     stream: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
@@ -61,11 +63,16 @@ def run_keyed_running_count(
     checkpoint: str,
     rows_folder: str,
     totals_table: str,
-) -> None:
-    """Run the stream, appending numbered rows under ``rows_folder`` and keeping
-    per-key totals in ``totals_table``."""
+) -> StreamingQuery:
+    """Start the stream, appending numbered rows under ``rows_folder`` and
+    keeping per-key totals in ``totals_table``."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         number_batch(batch, batch_id, keys, order, blocks, rows_folder, totals_table)
 
-    run_stream(stream, checkpoint, foreach_batch=each)
+    return start_stream(stream, checkpoint, foreach_batch=each)
+
+
+def run_keyed_running_count(*args, **kwargs) -> None:
+    """Run ``start_keyed_running_count`` until its available input is consumed."""
+    await_stream(start_keyed_running_count(*args, **kwargs))
