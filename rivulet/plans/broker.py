@@ -44,7 +44,13 @@ def broker_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broker_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unusable records, once per position, with the first reason that applies."""
+    """Unusable records, once per position, with the first reason that applies,
+    as written to the quarantine table by the counting pipeline's decode stream."""
+    return jobs.read_quarantine(spark, counted_layout(spark, data_dir))
+
+
+def broker_quarantine_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same records computed from the whole table in one batch job."""
     return ops.quarantined(decoded_positions(spark, data_dir))
 
 

@@ -13,6 +13,7 @@ from tests.helpers import collect, rows_of
 JOBS = {
     "broker_decode": broker.broker_decode,
     "broker_quarantine": broker.broker_quarantine,
+    "broker_quarantine_batch": broker.broker_quarantine_batch,
     "broker_dedup": broker.broker_dedup,
     "broker_dedup_batch": broker.broker_dedup,
     "broker_dedup_stream": broker.broker_dedup_stream,
