@@ -40,7 +40,7 @@ def column_counter(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[p
         yield pd.Series(out, dtype=object)
 
 
-@udtf(returnType=T.StructType([T.StructField("b", T.LongType())]))
+@udtf(returnType=T.StructType([T.StructField("b", T.LongType())]), useArrow=True)
 class TimesTen:
     """Table function returning one row, ``a * 10``, for each input ``a`` (a
     null row for a null input, so outer rows are kept)."""
@@ -55,7 +55,7 @@ LOOKUP_ROW = T.StructType([T.StructField("item_id", T.IntegerType()), T.StructFi
 LOOKUP_NAMES = ["banana", "cat", "apple", "dog"]
 
 
-@udtf(returnType=LOOKUP_ROW)
+@udtf(returnType=LOOKUP_ROW, useArrow=True)
 class FourNameLookup:
     """A synchronous lookup function: for an id, the rows (id, name) for each
     name in ``LOOKUP_NAMES``."""
@@ -66,7 +66,7 @@ class FourNameLookup:
                 yield (item_id, name)
 
 
-@udtf(returnType=LOOKUP_ROW)
+@udtf(returnType=LOOKUP_ROW, useArrow=True)
 class EmptyLookup:
     """A lookup function that finds nothing."""
 
