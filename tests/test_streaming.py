@@ -83,6 +83,8 @@ def test_counts_continue_across_restart_and_replay(spark, workdir):
     inventory = state_readers.state_inventory(spark, layout.count_checkpoint).collect()
     assert [(r.state_name, r.num_keys) for r in inventory] == [("count", 2)]
     assert inventory[0].num_partitions >= 1
+    seen = state_readers.state_inventory(spark, layout.decode_checkpoint).collect()
+    assert [r.num_keys for r in seen] == [10]
 
     offsets = {(r.topic, r.partition): r.offset for r in state_readers.source_offsets_from_files(
         spark, layout.count_checkpoint, jobs.DECODED_WITH_STATUS, layout.decoded).collect()}
