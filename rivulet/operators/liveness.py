@@ -3,8 +3,9 @@ instants, and rhythm summaries.
 
 A worker's receipts are its distinct ``received_at`` values (repeated rows and
 the order rows were stored in do not matter). Consecutive receipts are paired
-with ``lead`` over a window partitioned by worker, so each worker's beats are
-handled by one task; beats per worker do not grow with the number of workers.
+with ``lead`` inside (worker, hour) windows and joined across hour boundaries
+through a small per-bucket table, so no worker's beats are handled by a single
+task.
 """
 
 from __future__ import annotations
@@ -29,10 +30,26 @@ def last_seen(heartbeats: DataFrame) -> DataFrame:
 
 
 def receipts_with_next(heartbeats: DataFrame) -> DataFrame:
-    """worker, received_at, next_at (the following distinct receipt or null)."""
-    receipts = heartbeats.select("worker", "received_at").distinct()
-    w = Window.partitionBy("worker").orderBy("received_at")
-    return receipts.withColumn("next_at", F.lead("received_at").over(w))
+    """worker, received_at, next_at (the following distinct receipt or null).
+
+    Receipts are paired inside (worker, hour bucket) windows, so even a worker
+    holding a large share of all rows is spread over many tasks; the last
+    receipt of a bucket takes the first receipt of the worker's next non-empty
+    bucket, found with a window over the small per-bucket table."""
+    receipts = heartbeats.select("worker", "received_at").distinct().withColumn(
+        "bucket", _bucket(F.col("received_at"))
+    )
+    inside = Window.partitionBy("worker", "bucket").orderBy("received_at")
+    paired = receipts.withColumn("next_at", F.lead("received_at").over(inside))
+    firsts = receipts.groupBy("worker", "bucket").agg(F.min("received_at").alias("first_at"))
+    following = firsts.select(
+        "worker",
+        "bucket",
+        F.lead("first_at").over(Window.partitionBy("worker").orderBy("bucket")).alias("next_bucket_first"),
+    )
+    return paired.join(following, ["worker", "bucket"], "left").select(
+        "worker", "received_at", F.coalesce("next_at", "next_bucket_first").alias("next_at")
+    )
 
 
 def _seconds_between(later: Column, earlier: Column) -> Column:
