@@ -66,9 +66,21 @@ def checkpoint_event_log(spark: SparkSession, checkpoint: str, audit: str | None
             )
         )
 
-    offsets = log("offsets").filter(~F.col("line").startswith("v") & ~F.col("line").startswith('{"batchWatermarkMs"'))
+    # An offset file holds a version line, a metadata line, then one line per
+    # source instance in source order.
+    offsets = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "[0-9]*")
+        .load(f"{checkpoint}/offsets")
+        .select(
+            F.regexp_extract(F.col("path"), r"/([0-9]+)$", 1).cast("bigint").alias("batch_id"),
+            F.col("modificationTime").alias("mtime"),
+            F.posexplode(F.split(F.col("content").cast("string"), "\n")).alias("pos", "line"),
+        )
+        .filter((F.col("pos") >= 2) & (F.col("line") != ""))
+    )
     snapshots = offsets.select(
-        F.lit("source-0").alias("instance"),
+        F.concat(F.lit("source-"), (F.col("pos") - 2).cast("string")).alias("instance"),
         "batch_id",
         F.lit("snapshot").alias("event"),
         F.col("line").alias("detail"),
