@@ -11,7 +11,8 @@ from rivulet.formats.json_rows import to_json_keep_nulls
 from rivulet.operators.projection import flatten_struct as flatten
 from rivulet.session import scratch_path
 from rivulet.sources.schemas import ACCOUNT_ROW, WORD_ROW
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, stream_table
+from rivulet.streaming.runner import run_stream
 
 PEOPLE_COLUMNS = ["firstName", "lastName", "age"]
 
@@ -140,16 +141,27 @@ def header_body_wrap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def json_to_csv_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def json_to_csv_table(
+    spark: SparkSession, data_dir: str, target: str | None = None, streaming: bool = False
+) -> DataFrame:
     """Copy the nested JSON word table into a nested CSV file table, then read
-    the CSV table back and flatten it.
+    the CSV table back and flatten it. With ``streaming`` the copy is a
+    checkpointed stream over the landing lines (a file sink, exactly once).
 
     The CSV lines carry the source ``path`` and ``line_no`` as two leading
     cells, so every copied row can be traced to its source line."""
     target = target or scratch_path(spark, "json_to_csv")
-    encoded = word_rows.encode_word_csv(json_table_scan(spark, data_dir), lead=["path", "line_no"])
-    encoded.filter(F.col("reason").isNull()).select("line").write.mode("overwrite").text(target)
-    lines = spark.read.text(target).withColumnRenamed("value", "line")
+    if streaming:
+        source = word_rows.in_folder(stream_table(spark, data_dir, "file_lines"), "words_json")
+    else:
+        source = folder_lines(spark, data_dir, "words_json")
+    encoded = word_rows.encode_word_csv(_good(word_rows.decode_word_json(source)), lead=["path", "line_no"])
+    lines_out = encoded.filter(F.col("reason").isNull()).select(F.col("line").alias("value"))
+    if streaming:
+        run_stream(lines_out, f"{target}/checkpoint", f"{target}/table", fmt="text")
+    else:
+        lines_out.write.mode("overwrite").text(f"{target}/table")
+    lines = spark.read.text(f"{target}/table").withColumnRenamed("value", "line")
     decoded = _good(word_rows.decode_word_csv(lines, lead=2))
     return decoded.select(
         F.col("lead0").alias("path"),

@@ -174,3 +174,11 @@ def test_quarantine_and_good_lines_cover_each_folder(spark, sf_dir):
         bad = file_jobs.quarantined_lines(spark, sf_dir, folder).count()
         skipped_empty = folder in ("words_json", "words_csv", "people_csv")
         assert good + bad == (non_empty if skipped_empty else lines.count()), folder
+
+
+def test_json_to_csv_copy_as_stream_equals_batch(spark, sf_dir):
+    from rivulet.plans import file_jobs
+
+    assert collect(file_jobs.json_to_csv_table(spark, sf_dir, streaming=True)) == collect(
+        file_jobs.json_to_csv_table(spark, sf_dir)
+    )
