@@ -44,15 +44,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` from the session (or the SparkContext's
     checkpoint directory). When neither is set, a local folder is created once
-    and recorded in the session; that fallback is meant for single-machine runs.
-    """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    and made the SparkContext's checkpoint directory; that fallback is meant
+    for single-machine runs."""
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="rivulet-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        local = tempfile.mkdtemp(prefix="rivulet-")
+        spark.sparkContext.setCheckpointDir(local)
+        root = spark.sparkContext.getCheckpointDir() or local
     return root.rstrip("/")
 
 
