@@ -19,13 +19,14 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from rivulet.llm.support import map_arrow, slices, tokenizer_dir
+from rivulet.llm.support import map_arrow, slices, tokenizer_dir, with_columns, without
 from rivulet.llm.text_chunks import ChunkEncoder, pack_ids
 from rivulet.sources.tables import read_table
 
@@ -62,7 +63,7 @@ class WordBpe:
         self._ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(merges)}
         self._merged = [vocab[a + b] for a, b in merges]
         tokens = {i: t for t, i in vocab.items()} | {i: t for t, i in self._specials.items()}
-        self._tokens = [tokens.get(i, "") for i in range(max(tokens) + 1)]
+        self._tokens = pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)])
         self._words: dict[str, list[int]] = {}
 
     def encode_word(self, word: str) -> list[int]:
@@ -135,10 +136,11 @@ class WordBpe:
     def encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
         return (pack_ids(self.encode_chunk(c)) for c in chunks)
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens of the ids, special ones included, joined by spaces; ids
-        outside the vocabulary give nothing."""
-        return " ".join(map(self._tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """For each list of ids their tokens, special ones included, joined by
+        spaces."""
+        tokens = self._tokens.take(ids.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens), " ")
 
 
 @lru_cache(maxsize=2)
@@ -155,21 +157,17 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, text: str = "text", ids:
     The other columns and the number of rows stay; existing columns named
     ``ids`` or ``decoded`` are replaced. A null or empty text has no ids and
     decodes to the empty text. Whole texts are encoded, whatever their length."""
-    kept = [f for f in docs.schema.fields if f.name not in (ids, decoded)]
+    kept = without(docs.schema, ids, decoded)
     names = [f.name for f in kept]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, encoder = _codec(vocabulary)
-        for batch in slices(batches, text, 2 << 20):
-            packed = encoder.encode_all(batch.column(text).to_pylist())
-            values = np.frombuffer(b"".join(packed), "<i4")
-            offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-            back = [codec.decode(values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists, pa.array(back, pa.string())], [*names, ids, decoded])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return map_arrow(docs.select(*(f"`{n}`" for n in names)), encode, f"{schema}, `{ids}` array<int>, `{decoded}` string")
+        for batch in slices(batches, text, 4 << 20):
+            found = encoder.encode(batch.column(text))
+            yield pa.RecordBatch.from_arrays([*batch.columns, found, codec.decode(found)], [*names, ids, decoded])
+
+    schema = with_columns(kept, **{ids: ArrayType(IntegerType()), decoded: StringType()})
+    return map_arrow(docs.select(*(f"`{n}`" for n in names)), encode, schema)
 
 
 def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from rivulet.llm.support import held_out, map_arrow, slices
+from rivulet.llm.support import held_out, map_arrow, slices, unused, with_columns, without
 from rivulet.sources.tables import read_table
 
 BLOCK = 8
@@ -74,7 +75,7 @@ def as_blocks(text: bytes) -> np.ndarray:
     return np.frombuffer(text.ljust(n * BLOCK, b"\0"), np.uint8).reshape(n, BLOCK)
 
 
-def train(texts: list[bytes], labels: np.ndarray, width: int = 8, filters: int = 32, steps: int = 1800, seed: int = 11) -> ByteNetwork:
+def train(texts: list[bytes], labels: np.ndarray, width: int = 8, filters: int = 32, steps: int = 1500, seed: int = 11) -> ByteNetwork:
     """Fit a network by ``steps`` batches of stochastic gradient descent with
     Adam, however many texts there are; repeats exactly."""
     rng = np.random.default_rng(seed)
@@ -86,7 +87,7 @@ def train(texts: list[bytes], labels: np.ndarray, width: int = 8, filters: int =
         return net
     blocks = [as_blocks(t) for t in texts]
     moments = {k: (np.zeros(s, np.float32), np.zeros(s, np.float32)) for k, s in (shapes | {"prior": ()}).items()}
-    step, batch = 0, 16
+    step, batch = 0, 8
     while step < steps:
         order = rng.permutation(len(blocks))
         for at in range(0, len(order), batch):
@@ -141,15 +142,21 @@ def score(docs: DataFrame, network: ByteNetwork, column: str = "score") -> DataF
     """Add each whole text's probability of being good; other columns stay.
 
     Null is scored as the empty text. A column already named ``column`` is replaced."""
-    kept = [f for f in docs.schema.fields if f.name != column]
+    kept = without(docs.schema, column)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = network.score([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, column])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return map_arrow(docs.select(*(f"`{f.name}`" for f in kept)), apply, f"{schema}, `{column}` double")
+    return map_arrow(docs.select(*(f"`{f.name}`" for f in kept)), apply, with_columns(kept, **{column: DoubleType()}))
+
+
+def without_poor_documents(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` that score ``least`` or more, all columns unchanged;
+    the network learns from every label."""
+    column = unused("quality_score", docs)
+    return score(docs, learn(docs, labels, F.lit(True)), column).where(F.col(column) >= least).select(docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from rivulet.session import scratch_path
 from rivulet.streaming.runner import ship_package
@@ -18,7 +19,7 @@ from rivulet.streaming.runner import ship_package
 BATCH_BYTES = 8 << 20
 
 
-def map_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package available to the Python workers."""
     ship_package(df.sparkSession)
     return df.mapInArrow(fn, schema)
@@ -58,3 +59,21 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def without(schema: StructType, *names: str) -> list[StructField]:
+    """The fields of a schema but for those names, whatever their case."""
+    return [f for f in schema.fields if f.name.lower() not in names]
+
+
+def with_columns(fields: list[StructField], **types: DataType) -> StructType:
+    """A schema of ``fields`` followed by new nullable columns."""
+    return StructType([*fields, *(StructField(n, t) for n, t in types.items())])
+
+
+def unused(name: str, df: DataFrame) -> str:
+    """``name``, or a variant of it that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name

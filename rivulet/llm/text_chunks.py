@@ -13,6 +13,10 @@ import sys
 from array import array
 from collections.abc import Callable, Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # str.split() also splits at the separators U+001C to U+001F, which are text here.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _CHUNK = re.compile("(?:[^\\s]|[\x1c-\x1f])+")
@@ -47,25 +51,34 @@ class ChunkEncoder:
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Packed ids of each text; null and empty texts have none."""
-        known = self._recent
-        texts = [chunks_of(t) if t else [] for t in texts]
-        missing: dict[str, bytes | None] = {}
-        found = []
-        for chunks in texts:
-            parts = list(map(known.get, chunks))
-            if None in parts:
-                missing |= dict.fromkeys([c for c, p in zip(chunks, parts) if p is None])
-            found.append(parts)
-        if missing:
-            missing.update((c, self._older[c]) for c in missing.keys() & self._older.keys())
-            new = [c for c, p in missing.items() if p is None]
-            missing.update(zip(new, self._encode_chunks(new)))
-            for i, parts in enumerate(found):
-                if None in parts:
-                    found[i] = [missing[c] if p is None else p for c, p in zip(texts[i], parts)]
-            if len(known) > self._limit:
-                self._older, self._recent = known, {}
-            self._recent.update((c, p) for c, p in missing.items() if len(c) <= 64)
-        return list(map(b"".join, found))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text as lists of 32-bit integers; null and empty texts have none."""
+        texts = texts.cast(pa.string()).fill_null("")
+        if pc.any(pc.match_substring_regex(texts, _SEPARATORS.pattern)).as_py():
+            chunks = pa.array(map(chunks_of, texts.to_pylist()), pa.list_(pa.string()))
+        else:
+            chunks = pc.utf8_split_whitespace(texts)
+        coded = chunks.flatten().dictionary_encode()
+        packed = self._packed(coded.dictionary.to_pylist())
+        # Lay the ids of the distinct chunks side by side and copy them into place.
+        ids = np.frombuffer(b"".join(packed), "<i4")
+        length = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        first = np.cumsum(length) - length
+        order = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(length[order])])
+        at = np.repeat(first[order] - ends[:-1], length[order]) + np.arange(ends[-1])
+        per_text = np.concatenate([[0], np.cumsum(pc.list_value_length(chunks).to_numpy())])
+        return pa.ListArray.from_arrays(pa.array(ends[per_text], pa.int32()), pa.array(ids[at], pa.int32()))
+
+    def _packed(self, chunks: list[str]) -> list[bytes]:
+        found = list(map(self._recent.get, chunks))
+        missing = dict.fromkeys(c for c, p in zip(chunks, found) if p is None)
+        if not missing:
+            return found
+        missing.update((c, self._older.get(c)) for c in missing)
+        new = [c for c, p in missing.items() if p is None]
+        missing.update(zip(new, self._encode_chunks(new)))
+        if len(self._recent) > self._limit:
+            self._older, self._recent = self._recent, {}
+        self._recent.update((c, p) for c, p in missing.items() if len(c) <= 64)
+        return [missing[c] if p is None else p for c, p in zip(chunks, found)]

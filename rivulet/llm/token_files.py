@@ -148,13 +148,15 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         n_docs = n_ids = 0
         first = None
         for batch in slices(batches):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(batch.column("text").to_pylist())):
+            found = encoder.encode(batch.column("text"))
+            values, offsets = found.values.to_numpy(), found.offsets.to_pylist()
+            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), offsets, offsets[1:]):
                 if writer is None:
                     store.create_dir(root, recursive=True)
                     stream = store.open_output_stream(f"{root}/{name}", compression=None)
                     writer, first = TokenFileWriter(stream), doc_id
-                writer.add(doc_id, ids + ends)
-                n_docs, n_ids = n_docs + 1, n_ids + len(ids) // 4 + 1
+                writer.add(doc_id, values[a:b].astype("<u4").tobytes() + ends)
+                n_docs, n_ids = n_docs + 1, n_ids + b - a + 1
         if writer is not None:
             writer.finish()
             stream.close()
