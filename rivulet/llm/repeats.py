@@ -15,9 +15,10 @@ small rows. An anchor with the ``FLANK`` bytes on either side is its context.
 * Anchors with very many different contexts are settled by hashing each string
   that holds them, which needs no group at all.
 
-Anchors and contexts are 64-bit hashes; nothing is sampled. The share of rows
-that one anchor can have is at most one per document that holds it, while a
-document has one anchor for about every ``FLANK / 2`` bytes.
+Anchors and contexts are 64-bit hashes; nothing is sampled. Contexts that repeat
+within a document are settled there. So an anchor has about one row for each
+document that holds it, while a document has an anchor for about every
+``FLANK / 2`` bytes: no anchor has a large share of the rows.
 """
 
 from __future__ import annotations
@@ -164,9 +165,14 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, text in zip(keys, batch.column("text").cast(pa.binary()).to_pylist()):
             if text and len(text) >= LENGTH:
                 at, anchor, context = anchors(text)
-                rows.append((np.full(len(at), key), at.astype(np.int32), anchor.view(np.int64), context.view(np.int64)))
+                _, first, which, here = np.unique(context, return_index=True, return_inverse=True, return_counts=True)
+                # Only the first of equal contexts speaks for the anchor; the others are
+                # known to be repeated and go anywhere.
+                later = first[which] != np.arange(len(at))
+                anchor[later] = _mixed(context[later] + at[later].astype(np.uint64))
+                rows.append((np.full(len(at), key), at.astype(np.int32), anchor.view(np.int64), context.view(np.int64), here[which].astype(np.int32)))
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["key", "at", "anchor", "context"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["key", "at", "anchor", "context", "here"])
 
 
 def _flank_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,24 +240,26 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     span rows. Null and short texts stay as they are, null as no bytes. Rows that
     are equal in ``doc_id`` and text count as separate rows."""
     whole = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
-    found = map_arrow(docs.select(F.xxhash64("doc_id", "text").alias("key"), "text"), _anchor_rows, "key long, at int, anchor long, context long")
+    found = map_arrow(docs.select(F.xxhash64("doc_id", "text").alias("key"), "text"), _anchor_rows, "key long, at int, anchor long, context long, here int")
     same_anchor = Window.partitionBy("anchor")
     same_context = Window.partitionBy("anchor", "context")
     met = (
         found.repartition("anchor")
         .withColumn("nth", F.row_number().over(same_context.orderBy("key", "at")))
-        .withColumn("copies", F.count("*").over(same_context))
+        .withColumn("copies", F.sum("here").over(same_context))
         .withColumn("crowd", F.sum((F.col("nth") == 1).cast("int")).over(same_anchor))
         .where("copies > 1 or crowd > 1")
     )
-    met = saved(met.drop("context"), "shared-anchors")
+    met = saved(met.select("key", "at", "anchor", "nth", "copies", "crowd"), "shared-anchors")
     copied = met.where("copies > 1").select("key", (F.col("at") - FLANK).alias("start"), (F.col("at") + LENGTH).alias("end"))
 
     passage_ends = met.where("crowd > 1 and nth = 1").groupBy("key").agg(F.collect_list(F.struct("at", "anchor", "crowd")).alias("ends"))
     flanks = map_arrow(
         whole.join(passage_ends, "key").select("key", "row", "ends"), _flank_rows, "key long, at int, anchor long, crowd long, left binary, right binary"
     )
-    few = flanks.where(F.col("crowd") <= MOST_CONTEXTS).repartition("anchor").sortWithinPartitions("anchor")
+    # Sorting suffixes takes long for few bytes, so these partitions are not merged by size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    few = flanks.where(F.col("crowd") <= MOST_CONTEXTS).repartition(tasks, "anchor").sortWithinPartitions("anchor")
     shared = map_arrow(few.select("key", "at", "anchor", "left", "right"), _shared_rows, "key long, start int, end int")
 
     # Each string that holds the core: ``reach`` bytes before it, the rest after.
