@@ -13,7 +13,8 @@ def connected_components(links: DataFrame, purpose: str = "components") -> DataF
 
     ``links`` has two long columns ``a`` and ``b``; direction, repeats, links of
     a node to itself and nulls don't matter. Returns ``node``, ``component`` for
-    every node with a link to another one; an empty table gives an empty result.
+    every node that reaches a smaller one; the others are components of their own.
+    An empty table gives an empty result.
 
     Alternates two steps until nothing changes: every node hands the smallest
     node around it to its larger neighbours, then to its smaller ones. Chains

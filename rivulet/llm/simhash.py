@@ -26,11 +26,11 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
-from rivulet.llm.support import map_arrow, saved, slices
+from rivulet.llm.support import map_arrow, saved, slices, unused
 from rivulet.sources.tables import read_table
 
 SEED = 42
@@ -53,15 +53,21 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(2 * bits > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def row_mark(docs: DataFrame) -> Column:
+    """Tells rows apart by id and text, so that rows without an id can be found again."""
+    return F.xxhash64(docs["doc_id"].cast("long"), docs["text"])
+
+
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of each row."""
+    """``doc_id``, ``mark`` and ``bits`` (the fingerprint as a signed long) of each row."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             bits = np.array([fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("mark"), pa.array(bits.view(np.int64))], ["doc_id", "mark", "bits"])
 
-    return map_arrow(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), compute, "doc_id long, bits long")
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), row_mark(docs).alias("mark"), "text")
+    return map_arrow(rows, compute, "doc_id long, mark long, bits long")
 
 
 def _signed(masks: list[int]) -> list[int]:
@@ -97,36 +103,39 @@ def links(distinct: DataFrame, max_distance: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Near-duplicate groups: ``doc_id``, ``bits``, ``component_id`` per row of ``docs``.
+    """Near-duplicate groups: ``doc_id``, ``bits`` (the fingerprint),
+    ``component_id``, ``mark`` and ``first`` per row of ``docs``.
 
     Rows are linked when their fingerprints differ in at most ``max_distance``
     (0 to 3) bits; ``component_id`` is the smallest ``doc_id`` reachable. A text
     with fewer words than a shingle is one shingle; null, empty and blank texts
     have fingerprint zero and are linked like any other. Rows that repeat a
-    ``doc_id`` each give a row. A null ``doc_id`` is never a component id unless
-    the whole group has no other."""
+    ``doc_id`` each give a row. A group has a null ``component_id`` only if none
+    of its rows has an id. ``first`` is true for the row that represents its group
+    (and for exact repeats of that row); ``mark`` is its ``row_mark``."""
     if not 0 <= max_distance <= 3:
         raise ValueError("max_distance must be between 0 and 3")
     marked = saved(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "mark"))
+    distinct = marked.groupBy("bits").agg(first.alias("first"))
     if max_distance:
         found = links(crowded(distinct.select("bits"), max_distance), max_distance)
         groups = connected_components(found, "near-duplicates").withColumnRenamed("node", "bits")
         distinct = distinct.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
-        smallest = distinct.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        distinct = distinct.join(smallest, "component")
-    else:
-        distinct = distinct.withColumnRenamed("first_id", "component_id")
-    return marked.join(distinct.select("bits", "component_id"), "bits").select("doc_id", "bits", "component_id")
+        distinct = distinct.drop("first").join(distinct.groupBy("component").agg(F.min("first").alias("first")), "component")
+    joined = marked.join(distinct.select("bits", "first"), "bits")
+    is_first = F.col("mark") == F.col("first.mark")
+    return joined.select("doc_id", "bits", F.col("first.doc_id").alias("component_id"), "mark", is_first.alias("first"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` that stay: of each near-duplicate group the one with
-    the smallest ``doc_id``. All columns stay as they are; of rows that repeat
-    that id, one is kept."""
-    stay = near_duplicates(docs, shingle_words, max_distance).select(F.col("component_id").alias("_stays")).distinct()
-    kept = docs.join(stay, docs["doc_id"].eqNullSafe(F.col("_stays")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """The rows of ``docs`` that stay: of each near-duplicate group one with the
+    smallest ``doc_id``. All columns stay as they are; rows without an id stay if
+    nothing is like them."""
+    stay = near_duplicates(docs, shingle_words, max_distance).where("first").select("mark").distinct()
+    mark = unused("row_mark", docs)
+    kept = docs.withColumn(mark, row_mark(docs)).join(stay.withColumnRenamed("mark", mark), mark, "left_semi")
+    return kept.dropDuplicates([mark]).select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
