@@ -12,29 +12,48 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-QUOTED_CELL = r'^"(?:[^"]|"")*"$'
-NO_QUOTE = r'^[^"]*$'
+# Stands for text that must not be split; a digit after it says which.
+_MARK = "\u0001"
 
 
 def split_cells(line: Column, sep: str = ",") -> Column:
-    """Raw cells of a line (quotes kept); a delimiter counts only when an even
-    number of quotes follows it."""
-    d = re.escape(sep)
-    return F.split(line, f'{d}(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    """Raw cells of a line (quotes kept); a delimiter counts only outside quotes.
+
+    Every second piece between double quotes is quoted text. Its delimiters are
+    marked, the line is cut at the others, and the marks are undone."""
+    escaped = F.replace(line, F.lit(_MARK), F.lit(f"{_MARK}0"))
+    marked = F.transform(
+        F.split(escaped, '"', -1),
+        lambda piece, i: F.when(i % 2 == 1, F.replace(piece, F.lit(sep), F.lit(f"{_MARK}1"))).otherwise(piece),
+    )
+    cells = F.split(F.array_join(marked, '"'), re.escape(sep), -1)
+    cells = F.when(
+        F.instr(line, '"') + F.instr(line, _MARK) == 0, F.split(line, re.escape(sep), -1)
+    ).otherwise(F.transform(cells, _unmarked(sep)))
+    return cells
+
+
+def _unmarked(sep: str):
+    return lambda cell: F.replace(F.replace(cell, F.lit(f"{_MARK}1"), F.lit(sep)), F.lit(f"{_MARK}0"), F.lit(_MARK))
+
+
+def _inner(raw: Column) -> Column:
+    return F.substring(raw, F.lit(2), F.length(raw) - 2)
 
 
 def is_quoted(raw: Column) -> Column:
-    return raw.rlike(QUOTED_CELL)
+    """A cell in quotes whose inner quotes are all doubled."""
+    wrapped = (F.length(raw) >= 2) & F.startswith(raw, F.lit('"')) & F.endswith(raw, F.lit('"'))
+    return wrapped & (F.instr(F.replace(_inner(raw), F.lit('""'), F.lit("")), '"') == 0)
 
 
 def unquote(raw: Column) -> Column:
     """The text a cell stands for: quotes removed, doubled quotes made single."""
-    inner = F.regexp_replace(F.regexp_replace(raw, r'^"', ""), r'"$', "")
-    return F.when(is_quoted(raw), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
+    return F.when(is_quoted(raw), F.replace(_inner(raw), F.lit('""'), F.lit('"'))).otherwise(raw)
 
 
 def all_well_formed(cells: Column) -> Column:
-    return F.forall(cells, lambda c: c.rlike(NO_QUOTE) | c.rlike(QUOTED_CELL))
+    return F.forall(cells, lambda c: (F.instr(c, '"') == 0) | is_quoted(c))
 
 
 def quote_if_needed(text: Column, sep: str = ",", also: str | None = None) -> Column:

@@ -25,6 +25,7 @@ from rivulet.formats.json_rows import (
     text_field,
     text_ok,
 )
+from rivulet.functions.json_values import one_json_value
 from rivulet.functions.text import strict_int
 
 CHILD_SEP = ";"
@@ -92,7 +93,7 @@ def decode_word_json(lines: DataFrame) -> DataFrame:
     object, or holds a value of the wrong JSON type, is quarantined. Missing
     fields and JSON nulls give null; extra fields are ignored."""
     keep = [c for c in lines.columns if c != "line"]
-    parsed = lines.filter(F.col("line") != "").select(*keep, F.try_parse_json("line").alias("_v"))
+    parsed = lines.filter(F.col("line") != "").select(*keep, one_json_value(F.col("line")).alias("_v"))
     v = F.col("_v")
     reason = (
         F.when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_json_object"))
@@ -197,7 +198,7 @@ def decode_accounts(lines: DataFrame) -> DataFrame:
     return _settle(base, keep, {"id": ident, "name": name}, reason)
 
 
-DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOUBLE_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def decode_flat_pipe(lines: DataFrame) -> DataFrame:
@@ -231,16 +232,20 @@ def decode_flat_pipe(lines: DataFrame) -> DataFrame:
 
 def _plain_number(col: Column) -> Column:
     """Decimal text of a double, without exponent notation; the text parses
-    back to the same double."""
+    back to the same double.
+
+    Where Spark writes an exponent, the decimal point is moved in the number's
+    own digits: ``-1.5E-3`` becomes ``-0.0015``."""
     text = col.cast("string")
-    as_decimal = col.try_cast("decimal(38,18)").cast("string")
-    plain = F.regexp_replace(F.regexp_replace(as_decimal, "0+$", ""), r"\.$", ".0")
-    return (
-        F.when(col.isNull(), F.lit(None).cast("string"))
-        .when(~text.rlike("[eE]"), text)
-        .when(as_decimal.isNotNull(), plain)
-        .otherwise(F.format_string("%.1f", col))
+    part = lambda i: F.regexp_extract(text, r"^(-?)([0-9]+)\.([0-9]+)E(-?[0-9]+)", i)
+    digits = F.concat(part(2), F.regexp_replace(part(3), r"0+\z", ""))
+    point = F.length(part(2)) + part(4).try_cast("int")
+    moved = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.concat(digits, F.repeat(F.lit("0"), point - F.length(digits)), F.lit(".0")))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits))))
     )
+    return F.when(F.instr(text, "E") > 0, F.concat(part(1), moved)).otherwise(text)
 
 
 def encode_flat_pipe(rows: DataFrame) -> DataFrame:
@@ -252,7 +257,7 @@ def encode_flat_pipe(rows: DataFrame) -> DataFrame:
 
     c = F.col("c")
     c_cell = F.when(c.isNull(), F.lit(FLAT_NULL)).otherwise(
-        quote_if_needed(c, "|", also=r"^\s|\s$")
+        quote_if_needed(c, "|", also=r"\A\s|\s\z")
     )
     return rows.select(
         *[x for x in rows.columns if x not in ("a", "b", "c", "d", "e")],

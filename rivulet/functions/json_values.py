@@ -31,13 +31,26 @@ def object_fields(text: Column, fields: Sequence[str]) -> Column:
     (JSON null is a variant null, a missing field is SQL null); null when the
     text is not one JSON object."""
     schema = "struct<" + ",".join(f"`{f}`:variant" for f in fields) + ">"
-    return F.try_variant_get(F.try_parse_json(text), "$", schema)
+    return F.try_variant_get(one_json_value(text), "$", schema)
+
+
+def one_json_value(text: Column) -> Column:
+    """Variant of a text that is exactly one JSON value; null otherwise.
+
+    The parser stops after the first value and ignores what follows. So the text
+    is parsed as a member of an object that ends in a member of our own, which is
+    missing if the text closes that object early. Its value depends on the text
+    and cannot be part of it."""
+    check = F.xxhash64(text)
+    whole = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"check":'), check.cast("string"), F.lit("}")))
+    complete = F.try_variant_get(whole, "$.check", "bigint") == check
+    return F.when(complete, F.try_variant_get(whole, "$.value", "variant"))
 
 
 def utf8_json_object(payload: Column) -> Column:
     """Variant of a binary payload that is UTF-8 text holding one JSON object;
     null for invalid UTF-8, unparsable or truncated text, arrays and scalars."""
-    parsed = F.try_parse_json(utf8_text(payload))
+    parsed = one_json_value(utf8_text(payload))
     return F.when(F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull(), parsed)
 
 
@@ -89,7 +102,7 @@ def lenient_long(node: Column, node_kind: Column | None = None) -> Column:
         .when(k == "BOOLEAN", F.try_variant_get(node, "$", "boolean").cast("bigint"))
         .when(
             k == "STRING",
-            F.when(as_text.rlike(r"^[+-]?[0-9]+$"), _integer_text_to_long(as_text)).otherwise(
+            F.when(as_text.rlike(r"\A[+-]?[0-9]+\z"), _integer_text_to_long(as_text)).otherwise(
                 F.lit(0).cast("bigint")
             ),
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Runs of characters other than ASCII letters, digits and underscore.
 NON_WORD_RUN = r"[^A-Za-z0-9_]+"
 SINGLE_SPACE = " "
-INT32_TEXT = r"^-?[0-9]+$"
+INT32_TEXT = r"\A-?[0-9]+\z"
 
 
 def split_keep_leading(col: Column, delimiter_regex: str) -> Column:
@@ -22,13 +22,15 @@ def split_keep_leading(col: Column, delimiter_regex: str) -> Column:
     ``"a b  "`` split at a space gives ``["a", "b"]``; ``" a"`` gives
     ``["", "a"]``; ``""`` gives ``[""]``; ``"   "`` gives ``[]``.
     """
-    trimmed = F.regexp_replace(col, f"(?:{delimiter_regex})+$", "")
-    return (
-        F.when(col.isNull(), F.lit(None))
-        .when(col == "", F.array(F.lit("")))
-        .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, delimiter_regex, -1))
-    )
+    parts = F.split(col, delimiter_regex, -1)
+    # One-element array: the split is evaluated once and then looked at twice.
+    kept = F.transform(F.array(parts), lambda p: F.slice(p, 1, F.size(p) - _trailing_empty(p)))
+    return F.when(col == "", F.array(F.lit(""))).otherwise(kept[0])
+
+
+def _trailing_empty(parts: Column) -> Column:
+    last_text = F.array_position(F.transform(F.reverse(parts), lambda t: t != ""), True)
+    return F.when(last_text > 0, last_text - 1).otherwise(F.size(parts)).cast("int")
 
 
 def word_tokens(line: Column) -> Column:

@@ -28,6 +28,6 @@ STAMP_PARTS = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)]
 def stamp_epoch_seconds(stamp: Column) -> Column:
     """``yyyyMMddHHmmss`` text read in UTC as epoch seconds; null unless it is
     exactly 14 digits forming a real date and time (whatever the session zone)."""
-    valid = stamp.rlike(r"^[0-9]{14}$") & F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmmss")).isNotNull()
+    valid = stamp.rlike(r"\A[0-9]{14}\z") & F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmmss")).isNotNull()
     parts = [F.substring(stamp, start, size).cast("int") for start, size in STAMP_PARTS]
     return F.when(valid, F.unix_seconds(F.when(valid, F.make_timestamp(*parts, F.lit("UTC")))))

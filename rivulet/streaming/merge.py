@@ -29,7 +29,8 @@ def merge_new_positions(batch: DataFrame, target: str, columns: list[str]) -> No
     spark = batch.sparkSession
     rows = batch.dropDuplicates(ops.POSITION).select(*columns)
     if _exists(spark, target):
-        held = spark.read.parquet(target).select(*ops.POSITION)
+        # A target may hold no row yet, so its schema is given.
+        held = spark.read.schema(rows.schema).parquet(target).select(*ops.POSITION)
         rows = rows.join(held, ops.POSITION, "left_anti")
     rows.write.mode("append").partitionBy("topic").parquet(target)
 

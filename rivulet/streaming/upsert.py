@@ -52,6 +52,10 @@ def upsert_batch(changes: DataFrame, batch_id: int, table: str, keys: Sequence[s
     """Merge ``changes`` (one row per changed key, holding its new values) into
     the snapshot before ``batch_id`` and write snapshot ``batch_id``."""
     spark = changes.sparkSession
+    # Changes come from stateful work, which must run once per micro-batch.
+    written = f"{table}/changes={batch_id}"
+    changes.write.mode("overwrite").parquet(written)
+    changes = spark.read.schema(changes.schema).parquet(written)
     earlier = [v for v in committed_versions(spark, table) if v < batch_id]
     if earlier:
         previous = spark.read.schema(changes.schema).parquet(f"{table}/version={earlier[-1]}")
