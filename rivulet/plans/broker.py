@@ -83,18 +83,17 @@ def weight_running_count_batch(spark: SparkSession, data_dir: str, block_width:
 
 # ------------------------------------------------------------ streaming counts
 
-_RUNS: dict[tuple[str, str], jobs.CountLayout] = {}
+_ROOTS: dict[tuple[str, str], str] = {}
 
 
 def counted_layout(spark: SparkSession, data_dir: str) -> jobs.CountLayout:
-    """Run the checkpointed counting pipeline over the whole table once per
-    application and data folder; later readers share its checkpoint, which
-    reading never changes."""
+    """Bring the checkpointed counting pipeline up to date with the table.
+
+    It keeps one folder per application and data folder, so a call counts only
+    the files that arrived since the one before."""
     key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _RUNS:
-        root = scratch_path(spark, "weight_count")
-        _RUNS[key] = jobs.run_weight_running_count(spark, table_path(data_dir, "broker_records"), root)
-    return _RUNS[key]
+    root = _ROOTS.setdefault(key, scratch_path(spark, "weight_count"))
+    return jobs.run_weight_running_count(spark, table_path(data_dir, "broker_records"), root)
 
 
 def weight_running_count(spark: SparkSession, data_dir: str) -> DataFrame:

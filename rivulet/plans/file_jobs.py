@@ -21,47 +21,57 @@ def folder_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return word_rows.in_folder(read_table(spark, data_dir, "file_lines"), folder)
 
 
-def _good(decoded: DataFrame) -> DataFrame:
-    return decoded.filter(F.col("reason").isNull()).drop("reason")
-
-
-def _bad(decoded: DataFrame) -> DataFrame:
-    return decoded.filter(F.col("reason").isNotNull())
+def set_aside(decoded: DataFrame, purpose: str) -> tuple[DataFrame, DataFrame]:
+    """Write decoded rows once and return (usable rows, quarantined rows).
+
+    ``decoded`` carries ``reason``, null for usable rows, and ``raw``, the input
+    as it came. One table holds both kinds, partitioned by ``status``, so that
+    every row is found in exactly one of them. Quarantined rows keep ``path``,
+    ``line_no``, ``raw`` and ``reason``."""
+    spark, folder = decoded.sparkSession, scratch_path(decoded.sparkSession, purpose)
+    bad = F.col("reason").isNotNull()
+    table = decoded.withColumn("raw", F.when(bad, F.col("raw"))).withColumn("status", F.when(bad, F.lit("quarantine")).otherwise(F.lit("ok")))
+    table.write.partitionBy("status").parquet(folder)
+    table = spark.read.schema(table.schema).parquet(folder)
+    usable = table.filter(F.col("status") == "ok").drop("status", "reason", "raw")
+    return usable, table.filter(F.col("status") == "quarantine").select("path", "line_no", "raw", "reason")
+
+
+DECODERS = {
+    "words_json": word_rows.decode_word_json,
+    "words_csv": word_rows.decode_word_csv,
+    "accounts_csv": word_rows.decode_accounts,
+    "flat_pipe": word_rows.decode_flat_pipe,
+    "tags_csv": word_rows.decode_tags,
+    "people_csv": lambda lines: word_rows.decode_to_map(lines, PEOPLE_COLUMNS),
+}
 
 
-def decoded_words_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_rows.decode_word_json(folder_lines(spark, data_dir, "words_json"))
+def decode_folder(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Usable and quarantined lines of a landing folder under its table's schema."""
+    lines = folder_lines(spark, data_dir, folder).withColumn("raw", F.col("line"))
+    return set_aside(DECODERS[folder](lines), folder)
 
 
 def json_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the ``words_json`` JSON-lines table under its declared schema."""
-    return _good(decoded_words_json(spark, data_dir))
+    return decode_folder(spark, data_dir, "words_json")[0]
 
 
 def quarantined_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Lines of a landing folder that do not fit its table's schema: path,
     line_no, line, reason."""
-    decoders = {
-        "words_json": word_rows.decode_word_json,
-        "words_csv": word_rows.decode_word_csv,
-        "accounts_csv": word_rows.decode_accounts,
-        "flat_pipe": word_rows.decode_flat_pipe,
-        "tags_csv": word_rows.decode_tags,
-        "people_csv": lambda lines: word_rows.decode_to_map(lines, PEOPLE_COLUMNS),
-    }
-    lines = folder_lines(spark, data_dir, folder)
-    bad = _bad(decoders[folder](lines)).select("path", "line_no", "reason")
-    return lines.join(bad, ["path", "line_no"], "inner").select("path", "line_no", "line", "reason")
+    return decode_folder(spark, data_dir, folder)[1].withColumnRenamed("raw", "line")
 
 
 def csv_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed (id INT, name STRING) rows of the headerless ``accounts_csv`` table."""
-    return _good(word_rows.decode_accounts(folder_lines(spark, data_dir, "accounts_csv")))
+    return decode_folder(spark, data_dir, "accounts_csv")[0]
 
 
 def flat_csv_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pipe-delimited ``flat_pipe`` lines decoded to typed flat rows."""
-    return _good(word_rows.decode_flat_pipe(folder_lines(spark, data_dir, "flat_pipe")))
+    return decode_folder(spark, data_dir, "flat_pipe")[0]
 
 
 def flat_csv_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,24 +81,29 @@ def flat_csv_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_csv_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """``words_csv`` lines whose first cell holds struct children joined by ';'."""
-    return _good(word_rows.decode_word_csv(folder_lines(spark, data_dir, "words_csv")))
+    return decode_folder(spark, data_dir, "words_csv")[0]
 
 
 def nested_csv_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded JSON word rows encoded as nested CSV lines; rows whose children
-    hold ';' are left out (quarantined)."""
+    hold ';' are quarantined."""
     encoded = word_rows.encode_word_csv(json_table_scan(spark, data_dir))
-    return encoded.filter(F.col("reason").isNull()).select("path", "line_no", "line")
+    return set_aside(_as_encoded(encoded), "nested_csv")[0].select("path", "line_no", "line")
+
+
+def _as_encoded(encoded: DataFrame) -> DataFrame:
+    """Encoded lines with the row they stand for as ``raw``."""
+    return encoded.withColumn("raw", to_json_keep_nulls(F.struct("c1", "word_len"))).drop("c1", "word_len")
 
 
 def csv_array_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """``tags_csv`` lines: a ';'-joined list cell and a number cell."""
-    return _good(word_rows.decode_tags(folder_lines(spark, data_dir, "tags_csv")))
+    return decode_folder(spark, data_dir, "tags_csv")[0]
 
 
 def csv_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """``people_csv`` records as column-name-to-text maps."""
-    return _good(word_rows.decode_to_map(folder_lines(spark, data_dir, "people_csv"), PEOPLE_COLUMNS))
+    return decode_folder(spark, data_dir, "people_csv")[0]
 
 
 def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,16 +168,21 @@ def json_to_csv_table(
     target = target or scratch_path(spark, "json_to_csv")
     if streaming:
         source = word_rows.in_folder(stream_table(spark, data_dir, "file_lines"), "words_json")
+        rows = word_rows.decode_word_json(source).filter(F.col("reason").isNull()).drop("reason")
     else:
-        source = folder_lines(spark, data_dir, "words_json")
-    encoded = word_rows.encode_word_csv(_good(word_rows.decode_word_json(source)), lead=["path", "line_no"])
-    lines_out = encoded.filter(F.col("reason").isNull()).select(F.col("line").alias("value"))
+        rows = json_table_scan(spark, data_dir)
+    encoded = word_rows.encode_word_csv(rows, lead=["path", "line_no"])
+    # A line feed would end the line early; the format cannot hold it.
+    broken = F.when(F.instr("line", "\n") > 0, F.lit("line_break"))
+    encoded = encoded.withColumn("reason", F.coalesce("reason", broken))
     if streaming:
-        run_stream(lines_out, f"{target}/checkpoint", f"{target}/table", fmt="text")
+        fitting = encoded.filter(F.col("reason").isNull()).select(F.col("line").alias("value"))
+        run_stream(fitting, f"{target}/checkpoint", f"{target}/table", fmt="text", options={"lineSep": "\n"})
     else:
-        lines_out.write.mode("overwrite").text(f"{target}/table")
-    lines = spark.read.text(f"{target}/table").withColumnRenamed("value", "line")
-    decoded = _good(word_rows.decode_word_csv(lines, lead=2))
+        fitting = set_aside(_as_encoded(encoded), "json_to_csv")[0].select(F.col("line").alias("value"))
+        fitting.write.mode("overwrite").text(f"{target}/table", lineSep="\n")
+    lines = spark.read.text(f"{target}/table", lineSep="\n").withColumnRenamed("value", "line")
+    decoded = word_rows.decode_word_csv(lines, lead=2).filter(F.col("reason").isNull())
     return decoded.select(
         F.col("lead0").alias("path"),
         F.col("lead1").cast("bigint").alias("line_no"),

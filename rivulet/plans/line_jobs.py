@@ -284,10 +284,11 @@ def lateral_times_ten(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_view_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """A parsed stream registered as a view with fields renamed by position,
     queried with aliases, and written back out as an append stream."""
-    parsed = parsing.good(parsing.parse_ops(socket_stream(spark, data_dir, "ops")))
-    parsed.toDF("line_id", "c1", "c2", "c3").createOrReplaceTempView("ops_view")
-    result = spark.sql("SELECT line_id, c1 AS id_out, c2 AS op_out, c3 AS tid_out FROM ops_view")
-    return run_to_table(result, "view_rename", schema="line_id bigint, id_out int, op_out string, tid_out string")
+    parsed = parsing.parse_ops(socket_stream(spark, data_dir, "ops"))
+    parsed.toDF("line_id", "c1", "c2", "c3", "line", "reason").createOrReplaceTempView("ops_view")
+    result = spark.sql("SELECT line_id, c1 AS id_out, c2 AS op_out, c3 AS tid_out, line, reason FROM ops_view")
+    schema = "line_id bigint, id_out int, op_out string, tid_out string"
+    return run_with_quarantine(result, "view_rename", schema=schema)
 
 
 def rolling_csv_sink(spark: SparkSession, data_dir: str, roll_interval: str | None = "30 seconds") -> DataFrame:
@@ -297,11 +298,11 @@ def rolling_csv_sink(spark: SparkSession, data_dir: str, roll_interval: str | No
     log commits whole batches, so readers never see partial files. Here the
     query stops once the available input is processed (``roll_interval=None``
     consumes it as one bounded run instead)."""
-    parsed = parsing.good(parsing.parse_ops(socket_stream(spark, data_dir, "ops")))
+    parsed = parsing.parse_ops(socket_stream(spark, data_dir, "ops"))
     kwargs = {"processing_time": roll_interval} if roll_interval else {}
-    return run_to_table(parsed, "rolling_csv", fmt="csv",
-                        schema="line_id bigint, id int, op_type string, tid string",
-                        options=CSV_WRITE, read_options=CSV_READ, **kwargs)
+    return run_with_quarantine(parsed, "rolling_csv", fmt="csv",
+                               schema="line_id bigint, id int, op_type string, tid string",
+                               options=CSV_WRITE, read_options=CSV_READ, **kwargs)
 
 
 def console_render(spark: SparkSession, data_dir: str, label: str = "$") -> DataFrame:
@@ -450,15 +451,18 @@ def word_len_nested_csv(spark: SparkSession, data_dir: str, roll_interval: str |
     """Tokens with their lengths appended to a CSV table declared
     ``c1 ROW<word1, word2>, c2 ROW<len>``, each struct in one cell with children
     joined by ';' (line_id and pos lead as two plain cells), then read back.
-    Tokens holding ';' cannot be held by a struct cell and are left out."""
+    Tokens holding ';' cannot be held by a struct cell; they go to a quarantine table."""
     rows = word_len_rows(socket_stream(spark, data_dir, "prose"))
     fits = ~F.coalesce(F.instr("word1", ";") > 0, F.lit(False))
     cell1 = quote_if_needed(F.concat(F.col("word1"), F.lit(";"), F.col("word2")))
     line = F.concat_ws(",", F.col("line_id").cast("string"), F.col("pos").cast("string"), cell1,
                        F.col("len").cast("string"))
     kwargs = {"processing_time": roll_interval} if roll_interval else {}
+    run_to_table(rows.filter(~fits).withColumn("reason", F.lit("token_holds_separator")), "word_len_quarantine")
+    # Only a line feed ends a line: tokens may hold a carriage return.
+    line_end = {"lineSep": "\n"}
     written = run_to_table(rows.filter(fits).select(line.alias("value")), "word_len_csv", fmt="text",
-                           schema="value string", **kwargs)
+                           schema="value string", options=line_end, read_options=line_end, **kwargs)
     cells = split_cells(F.col("value"))
     parsed = written.select(cells.alias("_c"))
     children = F.split(unquote(F.get("_c", 2)), ";", -1)

@@ -19,6 +19,7 @@ CSV_READ = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\\N",
+    "lineSep": "\n",
 }
 CSV_WRITE = dict(CSV_READ, emptyValue='""')
 

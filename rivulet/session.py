@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     for single-machine runs."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         local = tempfile.mkdtemp(prefix="rivulet-")
         spark.sparkContext.setCheckpointDir(local)
         root = spark.sparkContext.getCheckpointDir() or local

@@ -187,6 +187,7 @@ def check_log_version(spark: SparkSession, folder: str) -> None:
 def consumed_files(spark: SparkSession, checkpoint: str, source_index: int = 0) -> DataFrame:
     """Paths a file source consumed in committed batches (one row per file)."""
     check_log_version(spark, f"{checkpoint}/offsets")
+    check_log_version(spark, f"{checkpoint}/commits")
     check_log_version(spark, f"{checkpoint}/sources/{source_index}")
     entries = (
         _read_log(spark, f"{checkpoint}/sources/{source_index}")

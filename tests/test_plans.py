@@ -37,7 +37,8 @@ def test_no_python_and_partitioned_windows(spark, sf_dir, name):
 def test_filters_and_columns_reach_the_scan(spark, sf_dir):
     plan = _plan(relational_jobs.users_jobs_join(spark, sf_dir))
     assert "(age#" in plan and "GreaterThan(age,30)" in plan and "GreaterThan(id,10)" in plan
-    lines_plan = _plan(file_jobs.csv_table_scan(spark, sf_dir))
+    lines = file_jobs.folder_lines(spark, sf_dir, "accounts_csv")
+    lines_plan = _plan(file_jobs.DECODERS["accounts_csv"](lines))
     assert "StringContains(path,/accounts_csv/)" in lines_plan
     pruned = _plan(broker.project_by_position(spark, sf_dir, (0, 2)))
     assert "ReadSchema: struct<topic:string,offset:bigint>" in pruned
