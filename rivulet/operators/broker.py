@@ -12,7 +12,7 @@ expressions, and tags each unusable record with the first reason that applies:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.json_values import (
@@ -139,3 +139,40 @@ def topic_filter(records: DataFrame, topic: str | None) -> DataFrame:
         return records
     return records.filter(F.col("topic") == F.lit(topic))
 
+
+
+# Offsets per block when comparing a record with those before it.
+AUDIT_BLOCK = 65536
+
+
+def delivery_audit(records: DataFrame) -> DataFrame:
+    """How each topic partition was delivered: records, redelivered copies,
+    missing offsets, records later than an earlier offset's, unusable records.
+
+    The latest time before a record is found in two steps, over blocks of offsets
+    and within a block, so a large topic partition spreads over many tasks."""
+    group = ["topic", "partition"]
+    unusable_here = F.max(F.col("reason").isNotNull())
+    positions = decode_records(records).groupBy(*POSITION).agg(
+        F.count("*").alias("rows"), F.min("ts").alias("ts"), unusable_here.alias("unusable")
+    )
+    positions = positions.withColumn("block", F.floor(F.col("offset") / AUDIT_BLOCK))
+    before = Window.unboundedPreceding, -1
+    blocks = positions.groupBy(*group, "block").agg(F.max("ts").alias("latest"))
+    blocks = blocks.select(
+        *group, "block", F.max("latest").over(Window.partitionBy(*group).orderBy("block").rowsBetween(*before)).alias("earlier")
+    )
+    within = F.max("ts").over(Window.partitionBy(*group, "block").orderBy("offset").rowsBetween(*before))
+    compared = positions.withColumn("within", within).join(blocks, [*group, "block"])
+    lag = (F.unix_micros(F.greatest("within", "earlier")) - F.unix_micros("ts")) / 1e6
+    late = F.when(lag > 0, lag)
+    return compared.groupBy(*group).agg(
+        F.count("*").alias("records"),
+        (F.sum("rows") - F.count("*")).alias("copies"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        (F.max("offset") - F.min("offset") + 1 - F.count("*")).alias("missing"),
+        F.count(late).alias("late"),
+        F.max(late).alias("max_late_seconds"),
+        F.count_if("unusable").alias("unusable"),
+    )

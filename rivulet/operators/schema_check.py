@@ -3,7 +3,8 @@ before writing anything."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -47,3 +48,19 @@ def check_insert(result: DataFrame, target_schema: T.StructType, target_path: st
     if accepted:
         result.toDF(*target_schema.fieldNames()).write.mode("append").format(fmt).save(target_path)
     return spark.createDataFrame([(accepted, field)], "accepted boolean, field string")
+
+
+def converted(value: Column, given: T.DataType, target: T.DataType) -> tuple[Column, Column]:
+    """``value`` converted to the target's type, struct fields by position, and
+    whether the target can hold it: a value that would become null does not fit."""
+    if isinstance(target, T.StructType):
+        if not isinstance(given, T.StructType) or len(given.fields) != len(target.fields):
+            raise ValueError(f"{given.simpleString()} has other fields than {target.simpleString()}")
+        pairs = [converted(value[g.name], g.dataType, t.dataType) for g, t in zip(given.fields, target.fields)]
+        built = F.struct(*(column.alias(t.name) for (column, _), t in zip(pairs, target.fields)))
+        fits = F.lit(True)
+        for _, ok in pairs:
+            fits = fits & ok
+        return F.when(value.isNotNull(), built), value.isNull() | fits
+    column = value.try_cast(target)
+    return column, value.isNull() | column.isNotNull()

@@ -169,6 +169,18 @@ def broker_ingest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(jobs.DECODED_SCHEMA).parquet(f"{root}/target").select(*ops.DECODED_COLUMNS)
 
 
+def broker_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery figures of every topic partition."""
+    return ops.delivery_audit(records(spark, data_dir))
+
+
+def station_weight_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and total weight per hour, station and unit, from a stream whose
+    table late records still revise."""
+    table = jobs.run_hourly_weights(spark, table_path(data_dir, "broker_records"), scratch_path(spark, "hourly_weights"))
+    return read_latest(spark, table)
+
+
 # ------------------------------------------------------------ projections
 
 

@@ -228,3 +228,24 @@ FILE_TABLES = {
     "accounts": (ACCOUNT_ROW, "csv", "accounts_csv"),
     "words": (WORD_ROW, "json", "words_json"),
 }
+
+
+def nested_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word rows that one of the JSON and the nested CSV table holds more often.
+
+    Both are declared by name with their struct column and compared on its
+    fields. Empty text counts as null, which is all that CSV can tell."""
+    for name, folder in (("json_table", "words_json"), ("csv_table", "words_csv")):
+        decode_folder(spark, data_dir, folder)[0].select("c1", "word_len").createOrReplaceTempView(name)
+    return spark.sql(
+        """
+        SELECT word, upper_word, word_len, sum(in_json) AS json_rows, sum(1 - in_json) AS csv_rows
+        FROM (
+            SELECT nullif(c1.word, '') AS word, nullif(c1.upper_word, '') AS upper_word, word_len, 1L AS in_json FROM json_table
+            UNION ALL
+            SELECT nullif(c1.word, ''), nullif(c1.upper_word, ''), word_len, 0L FROM csv_table
+        )
+        GROUP BY ALL
+        HAVING json_rows <> csv_rows
+        """
+    )

@@ -13,7 +13,7 @@ from rivulet.functions.time import epoch_seconds_now, stamp_epoch_seconds, with_
 from rivulet.functions.udfs import FourNameLookup, TimesTen, column_counter
 from rivulet.functions.json_values import fits_int32
 from rivulet.operators import parsing
-from rivulet.operators.schema_check import check_insert
+from rivulet.operators.schema_check import check_insert, converted
 from rivulet.plans.stream_support import CSV_READ, CSV_WRITE, run_to_table, run_with_quarantine, socket_stream
 from rivulet.session import scratch_path
 from rivulet.sources.schemas import SOCKET_LINES
@@ -436,6 +436,21 @@ def insert_type_check(spark: SparkSession, data_dir: str, target: str | None = N
     return check_insert(result, INSERT_TARGET, target)
 
 
+def insert_with_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert ``c1 = ROW(name, id), c2 = ROW(id)`` from product lines into a JSON
+    table of other types, converting each field by position. Lines that can't be
+    parsed and rows that the table can't hold are quarantined."""
+    parsed = parsing.parse_id_text(socket_stream(spark, data_dir, "products"), "id", "name")
+    rows = parsed.select("line_id", F.struct("name", "id").alias("a"), F.struct("id").alias("b"), "line", "reason")
+    (c1, c1_fits), (c2, c2_fits) = (
+        converted(F.col(c), rows.schema[c].dataType, INSERT_TARGET[i].dataType) for i, c in enumerate("ab")
+    )
+    reason = F.coalesce("reason", F.when(~(c1_fits & c2_fits), F.lit("does_not_fit_target")))
+    inserted = rows.select("line_id", c1.alias("c1"), c2.alias("c2"), "line", reason.alias("reason"))
+    schema = T.StructType([T.StructField("line_id", T.LongType()), *INSERT_TARGET.fields]).toDDL()
+    return run_with_quarantine(inserted, "insert_with_cast", fmt="json", schema=schema)
+
+
 # ------------------------------------------------------------ nested CSV sink
 
 

@@ -228,3 +228,32 @@ def run_count_and_times(spark: SparkSession, layout: CountLayout, checkpoint: st
         .transformWithStateInPandas(CountAndTimes("ts_ms"), out_schema, "Append", "None")
     )
     run_stream(stream, checkpoint, sink)
+
+
+HOURLY_KEYS = ["hour", "station", "unit"]
+
+
+def run_hourly_weights(
+    spark: SparkSession, source: str, checkpoint_folder: str, max_files_per_trigger: int | None = None
+) -> str:
+    """Total weights per hour of record time, station and unit; returns the
+    folder of the upserted table (see ``upsert.read_latest``).
+
+    Records are decoded as for the weight count, with a quarantine table. Each
+    hour keeps its running totals in the state, so a record revises its hour
+    however late it comes. Calling it again with the same folder resumes."""
+    layout = CountLayout(checkpoint_folder.rstrip("/"))
+    run_decode(spark, source, layout, max_files_per_trigger=max_files_per_trigger)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
+    totals = (
+        usable_decoded_stream(spark, layout)
+        .groupBy(hour.alias("hour"), "station", "unit")
+        .agg(F.count("*").alias("readings"), F.sum(F.col("weight").cast("long")).alias("total_weight"))
+    )
+    table = f"{layout.root}/tables/hourly"
+
+    def upsert(changes: DataFrame, batch_id: int) -> None:
+        upsert_batch(changes, batch_id, table, HOURLY_KEYS)
+
+    run_stream(totals, f"{layout.root}/checkpoints/hourly", output_mode="update", foreach_batch=upsert)
+    return table

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -59,9 +60,9 @@ def upsert_batch(changes: DataFrame, batch_id: int, table: str, keys: Sequence[s
     earlier = [v for v in committed_versions(spark, table) if v < batch_id]
     if earlier:
         previous = spark.read.schema(changes.schema).parquet(f"{table}/version={earlier[-1]}")
-        merged = previous.join(changes.select(*keys), on=list(keys), how="left_anti").unionByName(
-            changes
-        )
+        changed = changes.select(*(F.col(k).alias(f"changed_{k}") for k in keys))
+        same = [F.col(k).eqNullSafe(F.col(f"changed_{k}")) for k in keys]
+        merged = previous.join(changed, same, "left_anti").unionByName(changes)
     else:
         merged = changes
     merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
