@@ -64,7 +64,6 @@ class WordBpe:
         self._merged = [vocab[a + b] for a, b in merges]
         tokens = {i: t for t, i in vocab.items()} | {i: t for t, i in self._specials.items()}
         self._tokens = pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)])
-        self._words: dict[str, list[int]] = {}
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one normalized word."""
@@ -114,7 +113,6 @@ class WordBpe:
     def encode_chunk(self, chunk: str) -> list[int]:
         """Ids of a run of characters without white space."""
         ids: list[int] = []
-        words = self._words
         for part in self._special_split.split(chunk) if "<|" in chunk else (chunk,):
             if part in self._specials:
                 ids.append(self._specials[part])
@@ -123,14 +121,7 @@ class WordBpe:
                 part = unicodedata.normalize("NFC", part)
             lower = part.lower() if "\u03a3" not in part else "".join(c.lower() for c in part)
             for word in self._pieces.findall(lower):
-                known = words.get(word)
-                if known is None:
-                    known = self.encode_word(word)
-                    if len(words) > 250_000:
-                        words.clear()
-                    if len(word) <= 64:
-                        words[word] = known
-                ids += known
+                ids += self.encode_word(word)
         return ids
 
     def encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
@@ -162,7 +153,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, text: str = "text", ids:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, encoder = _codec(vocabulary)
-        for batch in slices(batches, text, 4 << 20):
+        for batch in slices(batches, text, 2 << 20):
             found = encoder.encode(batch.column(text))
             yield pa.RecordBatch.from_arrays([*batch.columns, found, codec.decode(found)], [*names, ids, decoded])
 

@@ -19,6 +19,12 @@ import pyarrow.compute as pc
 
 # str.split() also splits at the separators U+001C to U+001F, which are text here.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# Vocabularies here are lower case, so lowering ASCII letters beforehand changes
+# nothing unless a special token's spelling or a combining mark is near.
+_CASED = "<\\||[\u0300-\u036f]"
+# Words and the marks after them are encoded apart, so only words are worth
+# remembering. Apostrophes can belong to either.
+_WORD_AND_MARKS = "^(?P<word>[a-zß-öø-ÿ]+)(?P<marks>[!-&(-/:-@\\[-`{-~]+)$"
 _CHUNK = re.compile("(?:[^\\s]|[\x1c-\x1f])+")
 
 
@@ -41,11 +47,11 @@ class ChunkEncoder:
     """Encodes texts through ``encode_chunks``, which returns the packed ids of
     each given chunk.
 
-    Remembers between ``limit`` and twice ``limit`` chunks: when the recent ones
-    are that many, those not met since the last such moment are forgotten.
-    Chunks over 64 characters are not remembered."""
+    Remembers between ``limit`` and twice ``limit`` chunks, without the marks that
+    follow a word: when the recent ones are that many, those not met since the last
+    such moment are forgotten. Chunks over 64 characters are not remembered."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]], limit: int = 250_000):
+    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]], limit: int = 150_000):
         self._encode_chunks = encode_chunks
         self._limit = limit
         self._recent: dict[str, bytes] = {}
@@ -54,31 +60,55 @@ class ChunkEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Ids of each text as lists of 32-bit integers; null and empty texts have none."""
         texts = texts.cast(pa.string()).fill_null("")
-        if pc.any(pc.match_substring_regex(texts, _SEPARATORS.pattern)).as_py():
+        if not _holds(texts, _CASED):
+            texts = pc.ascii_lower(texts)
+        if _holds(texts, _SEPARATORS.pattern):
             chunks = pa.array(map(chunks_of, texts.to_pylist()), pa.list_(pa.string()))
         else:
             chunks = pc.utf8_split_whitespace(texts)
+        chunks_in = np.concatenate([[0], np.cumsum(pc.list_value_length(chunks).to_numpy())])
         coded = chunks.flatten().dictionary_encode()
-        packed = self._packed(coded.dictionary.to_pylist())
-        # Lay the ids of the distinct chunks side by side and copy them into place.
-        ids = np.frombuffer(b"".join(packed), "<i4")
-        length = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        first = np.cumsum(length) - length
-        order = coded.indices.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(length[order])])
-        at = np.repeat(first[order] - ends[:-1], length[order]) + np.arange(ends[-1])
-        per_text = np.concatenate([[0], np.cumsum(pc.list_value_length(chunks).to_numpy())])
-        return pa.ListArray.from_arrays(pa.array(ends[per_text], pa.int32()), pa.array(ids[at], pa.int32()))
-
-    def _packed(self, chunks: list[str]) -> list[bytes]:
-        found = list(map(self._recent.get, chunks))
-        missing = dict.fromkeys(c for c, p in zip(chunks, found) if p is None)
-        if not missing:
-            return found
-        missing.update((c, self._older.get(c)) for c in missing)
-        new = [c for c, p in missing.items() if p is None]
-        missing.update(zip(new, self._encode_chunks(new)))
+        placed = self._encode_distinct(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(placed.offsets.take(pa.array(chunks_in)), placed.values)
+
+    def _encode_distinct(self, chunks: pa.StringArray) -> pa.ListArray:
+        """Ids of each chunk: those of its word, then those of the marks after it."""
+        n = len(chunks)
+        split = pc.extract_regex(chunks, _WORD_AND_MARKS)
+        words = pc.coalesce(pc.struct_field(split, "word"), chunks)
+        marks = pc.coalesce(pc.struct_field(split, "marks"), "")
+        in_turn = np.arange(2 * n).reshape(2, n).T.ravel()
+        parts = pa.concat_arrays([words, marks]).take(pa.array(in_turn)).dictionary_encode()
+        packed = self._packed(_strings(parts.dictionary))
+        ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4"), pa.int32()))
+        lists = lists.take(parts.indices)
+        return pa.ListArray.from_arrays(pa.array(lists.offsets.to_numpy()[::2]), lists.values)
+
+    def _packed(self, parts: list[str]) -> list[bytes]:
+        """Packed ids of different words and marks."""
+        found = list(map(self._recent.get, parts))
+        missing = [i for i, p in enumerate(found) if p is None]
+        new = []
+        for i in missing:
+            found[i] = self._older.get(parts[i]) if parts[i] else b""
+            if found[i] is None:
+                new.append(i)
+        if new:
+            for i, p in zip(new, self._encode_chunks([parts[i] for i in new])):
+                found[i] = p
         if len(self._recent) > self._limit:
             self._older, self._recent = self._recent, {}
-        self._recent.update((c, p) for c, p in missing.items() if len(c) <= 64)
-        return [missing[c] if p is None else p for c, p in zip(chunks, found)]
+        self._recent.update([(parts[i], found[i]) for i in missing if len(parts[i]) <= 64])
+        return found
+
+
+def _strings(chunks: pa.Array) -> list[str]:
+    """The chunks as Python strings; none of them holds a line break."""
+    if not len(chunks):
+        return []
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(chunks)], chunks), "\n")[0].as_py().split("\n")
+
+
+def _holds(texts: pa.Array, pattern: str) -> bool:
+    return bool(pc.any(pc.match_substring_regex(texts, pattern)).as_py())

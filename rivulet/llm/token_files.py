@@ -128,7 +128,7 @@ def _encoder(path: str) -> ChunkEncoder:
             pack_ids(tokenizer.encode(c, add_special_tokens=False).ids) if _BOUNDARY in c else next(pieces) for c in chunks
         ]
 
-    return ChunkEncoder(encode_chunks)
+    return ChunkEncoder(encode_chunks, limit=300_000)
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 1) -> None:
