@@ -42,7 +42,7 @@ FLANK = LENGTH - CORE
 PIECE = 1 << 19
 #: Symbols of contexts that are sorted together, and contexts of one anchor beyond which they are hashed instead.
 SHARD_SYMBOLS = 1_000_000
-MOST_CONTEXTS = 10_000
+MOST_CONTEXTS = 1_000
 _BROKEN = "^[\\x80-\\xBF]+|[\\xC2-\\xF4]$|[\\xE0-\\xF4][\\x80-\\xBF]$|[\\xF0-\\xF4][\\x80-\\xBF]{2}$"
 
 
