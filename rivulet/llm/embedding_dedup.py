@@ -29,6 +29,8 @@ from rivulet.sources.tables import read_table
 TABLES = 6
 #: Different vectors of a bucket that one task compares with each other.
 BLOCK_ROWS = 4096
+#: Vectors of a bucket up to which all its pairs are listed at once.
+SMALL_GROUP = 32
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -71,31 +73,50 @@ def looks_into(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     return (mine == theirs[..., :1]).any(axis=-1)
 
 
-def compare(table: int, ids: np.ndarray, copies: np.ndarray, points: np.ndarray, keys: np.ndarray, home: np.ndarray, block: np.ndarray, least: float):
-    """Compare the vectors that look into one bucket of a table.
+def near_pairs(groups: list[tuple[int, int]], points: np.ndarray, home: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows in the same group that are similar enough, the first being
+    at home there. Small groups are paired together, large ones by matrix products."""
+    small = [(a, b) for a, b in groups if b - a <= SMALL_GROUP]
+    if small:
+        first, last = np.array(small).T
+        size = last - first
+        rows = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        begin, size = (np.repeat(x, size)[home[rows]] for x in (first, size))
+        rows = rows[home[rows]]
+        i = np.repeat(rows, size)
+        j = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+        for at in range(0, len(i), 1 << 16):
+            near = (points[i[at : at + (1 << 16)]] * points[j[at : at + (1 << 16)]]).sum(axis=1) >= least
+            yield i[at : at + (1 << 16)][near], j[at : at + (1 << 16)][near]
+    for a, b in groups:
+        if b - a > SMALL_GROUP:
+            hosts = a + np.flatnonzero(home[a:b])
+            step = max(1, (1 << 20) // (b - a))
+            for at in range(0, len(hosts), step):
+                part = hosts[at : at + step]
+                i, j = np.nonzero(points[part] @ points[a:b].T >= least - 1e-9)
+                i, j = part[i], a + j
+                near = (points[i] * points[j]).sum(axis=1) >= least
+                yield i[near], j[near]
+
+
+def link_groups(rows: dict[str, np.ndarray], groups: list[tuple[int, int]], points: np.ndarray, keys: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Compare the vectors that look into the same bucket of a table, group by group.
 
     ``home`` marks those whose own bucket it is; two visitors are not compared.
-    If there are two blocks, only pairs across them are. A pair counts in the
-    first table where it meets and, if it meets there in two buckets, in that of
-    the smaller id. Returns each vector's counted links (with copies) and the
+    Where a group holds two blocks, only pairs across them are. A pair counts in
+    the first table where it meets and, if it meets there in two buckets, in that
+    of the smaller id. Returns each row's counted links (with copies) and the
     smallest row number that these links reach from it."""
-    across = block.min() != block.max()
-    links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    hosts, found = np.flatnonzero(home), []
-    step = max(1, (1 << 21) // len(ids))
-    for a in range(0, len(hosts), step):
-        part = hosts[a : a + step]
-        near = points[part] @ points.T >= least - 1e-9
-        near &= (~home & (ids[part][:, None] != ids)) | (ids[part][:, None] < ids)
-        if across:
-            near &= block[part][:, None] != block
-        i, j = np.nonzero(near)
-        i = part[i]
-        exact = (points[i] * points[j]).sum(axis=1) >= least
-        i, j = i[exact], j[exact]
+    ids, copies, home, block, table = (rows[c] for c in ("id", "copies", "home", "block", "table"))
+    across = rows["low"] != rows["high"]
+    links, label, found = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
+    for i, j in near_pairs(groups, points, home, least):
+        asked = np.where(home[j], ids[i] < ids[j], ids[i] != ids[j]) & (~across[i] | (block[i] != block[j]))
+        i, j = i[asked], j[asked]
         back = looks_into(keys[i], keys[j])
         met = back | looks_into(keys[j], keys[i])
-        here = (met.argmax(axis=1) == table) & (home[j] | (ids[i] < ids[j]) | ~back[:, table])
+        here = (met.argmax(axis=1) == table[i]) & (home[j] | (ids[i] < ids[j]) | ~back[np.arange(len(i)), table[i]])
         i, j = i[here], j[here]
         np.add.at(links, i, copies[j])
         np.add.at(links, j, copies[i])
@@ -150,33 +171,37 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     group = ["table", "bucket", "low", "high"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def settle(rows: pa.Table) -> pa.RecordBatch:
-            rows = rows.combine_chunks()
-            ((_, points),) = matrices(rows.column("vector").combine_chunks())
-            points /= np.linalg.norm(points, axis=1, keepdims=True)
-            keys = rows.column("keys").combine_chunks().flatten().to_numpy().reshape(len(points), -1, 3)
-            ids, copies, home, block, low, high, table = (rows.column(c).to_numpy() for c in ("id", "copies", "home", "block", "low", "high", "table"))
-            some = np.zeros(0, np.int64)
-            if low[0] == high[0] or block.min() != block.max():
-                links, label = compare(table[0], ids, copies, points, keys, home, block, least)
+        def settle(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            together = pa.Table.from_batches(held).combine_chunks()
+            for at, points in matrices(together.column("vector").combine_chunks()):
+                part = together.take(pa.array(at)).combine_chunks()
+                points /= np.linalg.norm(points, axis=1, keepdims=True)
+                keys = part.column("keys").combine_chunks().flatten().to_numpy().reshape(len(points), -1, 3)
+                rows = {c: part.column(c).to_numpy() for c in part.column_names if c not in ("vector", "keys")}
+                links, label = link_groups(rows, list(runs(*(rows[c] for c in group))), points, keys, least)
                 some = np.flatnonzero(links)
-            else:
-                links = label = some
-            return pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(ids[label[some]])], ["id", "links", "linked_to"])
+                ids = rows["id"]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(ids[label[some]])], ["id", "links", "linked_to"])
 
+        # Whole groups are put together until there are enough rows.
         held: list[pa.RecordBatch] = []
-        last = None
+        size, last = 0, None
         for batch in batches:
+            if not batch.num_rows:
+                continue
             columns = [batch.column(c).to_numpy() for c in group]
-            for a, b in runs(*columns):
-                now = tuple(c[a] for c in columns)
-                if held and now != last:
-                    yield settle(pa.Table.from_batches(held))
-                    held = []
-                held.append(batch.slice(a, b - a))
-                last = now
+            starts = [a for a, _ in runs(*columns) if a or last != tuple(c[0] for c in columns)]
+            begin = 0
+            for a in starts:
+                if size + a - begin >= BLOCK_ROWS:
+                    held.append(batch.slice(begin, a - begin))
+                    yield from settle(held)
+                    held, size, begin = [], 0, a
+            held.append(batch.slice(begin))
+            size += batch.num_rows - begin
+            last = tuple(c[-1] for c in columns)
         if held:
-            yield settle(pa.Table.from_batches(held))
+            yield from settle(held)
 
     ordered = met.repartition(*group).sortWithinPartitions(*group)
     found = saved(map_arrow(ordered, link, "id long, links long, linked_to long"), "vector-links")

@@ -35,6 +35,8 @@ def matrices(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def runs(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
     """Start and end of each run of rows that are equal in all columns."""
     n = len(columns[0])
+    if not n:
+        return
     new = np.zeros(n, bool)
     for c in columns:
         new[1:] |= c[1:] != c[:-1]
