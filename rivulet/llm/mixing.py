@@ -91,7 +91,39 @@ def targets(sources: DataFrame, total: float, most: float) -> DataFrame:
         unit = new
 
 
-def mix(docs: DataFrame, size: Column, schedule: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 7) -> DataFrame:
+def last_pass(blocks: DataFrame) -> DataFrame:
+    """Decide which blocks a source gives in its last, partial pass.
+
+    Adds ``passes`` (whole passes before it), ``start`` (words before the block in
+    the source) and ``last``: true for blocks that are taken, false for others,
+    null where the target itself decides, document by document. Blocks are taken
+    in order while they fit. What is then missing is closer to the size of some
+    later block, if blocks hold few documents, or else is met within the next one."""
+    by_source = Window.partitionBy("source")
+    before = by_source.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    placed = blocks.withColumns({"start": F.coalesce(F.sum("block_size").over(before), F.lit(0)), "passes": passes})
+    rest = F.col("target") - F.col("passes") * F.col("source_size")
+    fits = F.col("start") + F.col("block_size") <= rest
+    next_one = ~fits & (F.col("start") <= rest)
+    placed = placed.withColumns(
+        {
+            "fits": fits,
+            "missing": F.max(F.when(next_one, rest - F.col("start"))).over(by_source),
+            "document": F.max(F.when(next_one, F.col("block_size") / F.col("documents"))).over(by_source),
+        }
+    )
+    distance = F.abs(F.col("block_size") - F.col("missing"))
+    closest = F.min(F.when(~F.col("fits"), F.struct(distance.alias("distance"), "block"))).over(by_source)
+    placed = placed.withColumn("closest", closest)
+    chosen = (F.col("closest.block") == F.col("block")) & (F.col("closest.distance") < F.col("missing"))
+    by_blocks = F.least("closest.distance", "missing") <= F.col("document") / 2
+    last = F.when(F.col("fits"), True).when(by_blocks, chosen)
+    start = F.when(~F.col("fits") & by_blocks & chosen, rest - F.col("missing")).otherwise(F.col("start"))
+    return placed.select(*blocks.columns, "passes", F.col("start"), start.alias("last_start"), last.alias("last"))
+
+
+def mix(docs: DataFrame, size: Column, schedule: DataFrame, share: float = 1.5, most: int = 2, seed: int = 7) -> DataFrame:
     """When each document is due.
 
     Returns one row per row of ``docs``: ``row`` (its columns as a struct, so no
@@ -99,39 +131,39 @@ def mix(docs: DataFrame, size: Column, schedule: DataFrame, share: float = 1.5,
     progress values, one for each time the document is taken; empty if never).
     The mix holds ``share`` times all words; no source gives more than ``most``
     times its own. Documents are taken whole: a source's words differ from its
-    target by at most half a document. A null ``source`` is a source; one without
-    schedule has weight 0. Order depends on ``doc_id``, text length and ``seed``
+    target by about half a document at most. A null ``source`` is a source; one
+    without schedule has weight 0. Order depends on ``doc_id``, size and ``seed``
     alone."""
     order = F.xxhash64("row.doc_id", F.lit(seed))
     sized = docs.select(F.struct("*").alias("row"), size.alias("size")).select(
         "row", "size", F.col("row.source").alias("source"), order.alias("order"), F.pmod(order, F.lit(BLOCKS)).alias("block")
     )
-    blocks = saved(sized.groupBy("source", "block").agg(F.sum("size").alias("block_size")), "mix-blocks")
+    blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("block_size"), F.count("*").alias("documents"))
+    blocks = saved(blocks, "mix-blocks")
     sizes = blocks.groupBy("source").agg(F.sum("block_size").alias("source_size"))
     plan = integrated(schedule).withColumnRenamed("source", "scheduled")
-    sources = saved(
-        sizes.join(plan, sizes["source"].eqNullSafe(plan["scheduled"]), "left")
-        .select("source", "source_size", F.coalesce("weight", F.lit(0.0)).alias("weight"), "segments"),
-        "mix-sources",
-    )
+    sources = sizes.join(plan, sizes["source"].eqNullSafe(plan["scheduled"]), "left")
+    weight = F.coalesce("weight", F.lit(0.0)).alias("weight")
+    sources = saved(sources.select("source", "source_size", weight, "segments"), "mix-sources")
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     aimed = targets(sources, total * share, most).withColumnRenamed("source", "aimed")
-    earlier = F.coalesce(F.sum("block_size").over(Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = blocks.withColumn("earlier", earlier).join(aimed, F.col("source").eqNullSafe(F.col("aimed")))
-    placed = placed.select(F.col("source").alias("in_source"), F.col("block").alias("in_block"), "earlier", "source_size", "weight", "segments", "target")
+    placed = last_pass(blocks.join(aimed, F.col("source").eqNullSafe(F.col("aimed"))))
+    placed = placed.drop("aimed", "documents", "block_size").withColumnsRenamed({"source": "in_source", "block": "in_block"})
 
-    within = Window.partitionBy("source", "block").orderBy("order", "row.doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    laid = sized.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    middle = F.col("earlier") + F.col("within") + F.col("size") / 2
+    within = Window.partitionBy("source", "block").orderBy("order", "row.doc_id", "size")
+    within = F.coalesce(F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    laid = sized.withColumn("middle", within + F.col("size") / 2)
     laid = laid.join(placed, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("block") == F.col("in_block")))
-    times = F.transform(F.sequence(F.lit(0), F.lit(max(0, int(-(-most // 1)) - 1))), lambda k: k * F.col("source_size") + middle)
-    times = F.filter(times, lambda m: m < F.col("target"))
-    return laid.select(
-        "row", "size", "source_size", "target", F.transform(times, lambda m: due(F.col("segments"), m / F.col("target") * F.col("weight"))).alias("due")
-    )
+    # The demand that each taking of the document meets; null where it is not taken.
+    earlier = F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda k: F.when(k < F.col("passes"), k * F.col("source_size") + F.col("start") + F.col("middle")))
+    final = F.col("passes") * F.col("source_size") + F.col("last_start") + F.col("middle")
+    final = F.when((F.col("passes") < most) & F.coalesce("last", final < F.col("target")) & (F.col("target") > 0), final)
+    demands = F.array_compact(F.concat(earlier, F.array(final)))
+    moments = F.transform(demands, lambda m: due(F.col("segments"), F.least(m / F.col("target"), F.lit(1.0)) * F.col("weight")))
+    return laid.select("row", "size", "source_size", "target", moments.alias("due"))
 
 
-def training_order(docs: DataFrame, schedule: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
+def training_order(docs: DataFrame, schedule: DataFrame, share: float = 1.5, most: int = 2) -> DataFrame:
     """The rows of ``docs`` in training order, repeated as often as they are taken."""
     mixed = mix(docs, word_count(F.col("text")), schedule, share, most)
     taken = mixed.select("row", F.explode("due").alias("moment"))

@@ -65,3 +65,11 @@ def test_training_order_repeats_rows_with_all_columns(docs):
     assert words == pytest.approx(1.5 * docs.select(F.sum(word_count(F.col("text")))).first()[0], rel=0.01)
     empty = docs.limit(0)
     assert training_order(empty, cyclic_schedule(empty)).count() == 0
+
+
+def test_few_long_documents_still_come_near_the_target(spark):
+    sizes = [(i, "abc"[i % 3], (i * 7919) % 900 + 1) for i in range(180)]
+    docs = spark.createDataFrame(sizes, "doc_id long, source string, size long")
+    found = mix(docs, F.col("size"), cyclic_schedule(docs))
+    taken = found.groupBy("target").agg(F.sum(F.size("due") * F.col("size")).alias("taken"))
+    assert all(r.taken == pytest.approx(r.target, abs=100) for r in taken.collect())  # documents have 450 words on average
