@@ -72,4 +72,5 @@ def test_few_long_documents_still_come_near_the_target(spark):
     docs = spark.createDataFrame(sizes, "doc_id long, source string, size long")
     found = mix(docs, F.col("size"), cyclic_schedule(docs))
     taken = found.groupBy("target").agg(F.sum(F.size("due") * F.col("size")).alias("taken"))
-    assert all(r.taken == pytest.approx(r.target, abs=100) for r in taken.collect())  # documents have 450 words on average
+    # Half a document of average size.
+    assert all(r.taken == pytest.approx(r.target, abs=225) for r in taken.collect())
