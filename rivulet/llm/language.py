@@ -43,7 +43,7 @@ def subwords(text: np.ndarray) -> Iterator[np.ndarray]:
             value = value * np.uint32(0x01000193) ^ folded[i : i + n]
         value *= np.uint32(0x9E3779B1)
         rows = (value >> np.uint32(16)).astype(np.int32)
-        inner = space[1:n+1].copy() if size > 2 else space[:n] & space[1 : n + 1]
+        inner = space[1 : n + 1].copy() if size > 2 else space[:n] & space[1 : n + 1]
         for i in range(2, size - 1):
             inner |= space[i : i + n]
         rows[inner] = ROWS
@@ -120,8 +120,9 @@ def train(texts: list[bytes], labels: list[str], width: int = 8, epochs: int = 8
     check = list(range(4, len(texts), 5))
     if check and len(languages) > 1:
         logits = model.logits([texts[i] for i in check])
-        loss = {s: -np.log(softmax(logits * s)[np.arange(len(check)), goal[check]] + 1e-12).mean() for s in (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8, 4.0)}
-        scale = min(loss, key=loss.get)
+        right = np.arange(len(check)), goal[check]
+        loss = lambda scale: -np.log(softmax(logits * scale)[right] + 1e-12).mean()
+        scale = min((0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8, 4.0), key=loss)
         model.table[:, :-1] *= np.float32(scale)
         model.bias = bias * scale
         model.least = float(np.quantile(softmax(logits * scale).max(axis=1), rejected))
@@ -157,9 +158,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 scores[readable], low[readable] = odds, odds < model.least
                 for i, name in zip(readable, found):
                     names[i] = name
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names), pa.array(scores), pa.array(low)], ["doc_id", "lang_pred", "score", "rejected"])
+            columns = [batch.column("doc_id"), pa.array(names), pa.array(scores), pa.array(low)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "rejected"])
 
-    return map_arrow(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), apply, "doc_id long, lang_pred string, score double, rejected boolean")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return map_arrow(rows, apply, "doc_id long, lang_pred string, score double, rejected boolean")
 
 
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:

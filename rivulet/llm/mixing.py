@@ -57,13 +57,15 @@ def integrated(schedule: DataFrame) -> DataFrame:
         lambda s: s["length"] > 0,
     )
     area = lambda s: s["length"] * (s["first"] + s["last"]) / 2
+    total = lambda segments: F.aggregate(segments, F.lit(0.0), lambda t, s: t + area(s))
+    fields = ("start", "length", "first", "last")
     before = F.transform(
-        "s", lambda s, i: F.struct(*(s[c].alias(c) for c in ("start", "length", "first", "last")), F.aggregate(F.slice("s", 1, i), F.lit(0.0), lambda t, x: t + area(x)).alias("before"))
+        "s", lambda s, i: F.struct(*(s[c].alias(c) for c in fields), total(F.slice("s", 1, i)).alias("before"))
     )
     return (
         points.withColumn("p", ends)
         .select("source", steps.alias("s"))
-        .select("source", F.aggregate("s", F.lit(0.0), lambda t, x: t + area(x)).alias("weight"), before.alias("segments"))
+        .select("source", total(F.col("s")).alias("weight"), before.alias("segments"))
     )
 
 
@@ -155,11 +157,16 @@ def mix(docs: DataFrame, size: Column, schedule: DataFrame, share: float = 1.5,
     laid = sized.withColumn("middle", within + F.col("size") / 2)
     laid = laid.join(placed, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("block") == F.col("in_block")))
     # The demand that each taking of the document meets; null where it is not taken.
-    earlier = F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda k: F.when(k < F.col("passes"), k * F.col("source_size") + F.col("start") + F.col("middle")))
+    earlier = F.transform(
+        F.sequence(F.lit(0), F.lit(most - 1)),
+        lambda k: F.when(k < F.col("passes"), k * F.col("source_size") + F.col("start") + F.col("middle")),
+    )
     final = F.col("passes") * F.col("source_size") + F.col("last_start") + F.col("middle")
     final = F.when((F.col("passes") < most) & F.coalesce("last", final < F.col("target")) & (F.col("target") > 0), final)
     demands = F.array_compact(F.concat(earlier, F.array(final)))
-    moments = F.transform(demands, lambda m: due(F.col("segments"), F.least(m / F.col("target"), F.lit(1.0)) * F.col("weight")))
+    moments = F.transform(
+        demands, lambda m: due(F.col("segments"), F.least(m / F.col("target"), F.lit(1.0)) * F.col("weight"))
+    )
     return laid.select("row", "size", "source_size", "target", moments.alias("due"))
 
 

@@ -81,7 +81,9 @@ def train(texts: list[bytes], labels: np.ndarray, width: int = 8, filters: int =
     rng = np.random.default_rng(seed)
     good = float(np.clip(labels.mean(), 0.01, 0.99)) if len(labels) else 0.99
     shapes = {"embed": (256, width), "filters": (2, BLOCK * width, filters), "bias": (filters,), "out": (filters,)}
-    net = ByteNetwork(*(rng.normal(0, s, shapes[k]).astype(np.float32) for k, s in (("embed", 0.3), ("filters", 0.1), ("bias", 0.0), ("out", 0.2))), prior=float(np.log(good / (1 - good))))
+    spread = {"embed": 0.3, "filters": 0.1, "bias": 0.0, "out": 0.2}
+    start = {k: rng.normal(0, s, shapes[k]).astype(np.float32) for k, s in spread.items()}
+    net = ByteNetwork(**start, prior=float(np.log(good / (1 - good))))
     if len(set(labels.tolist())) < 2:
         net.out[:] = 0
         return net

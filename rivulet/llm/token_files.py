@@ -160,7 +160,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         if writer is not None:
             writer.finish()
             stream.close()
-            yield pa.RecordBatch.from_pydict({"file": [name], "first_doc_id": pa.array([first], pa.int64()), "n_docs": [n_docs], "n_ids": [n_ids]})
+            yield pa.RecordBatch.from_pydict(
+                {"file": [name], "first_doc_id": pa.array([first], pa.int64()), "n_docs": [n_docs], "n_ids": [n_ids]}
+            )
 
     ordered = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

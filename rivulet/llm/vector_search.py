@@ -130,7 +130,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, factor: float =
                     if length in trees:
                         scores, names = trees[length].search(ids[at], points, k, factor)
                         q, place = np.nonzero(scores < np.inf)
-                        yield pa.RecordBatch.from_arrays([pa.array(ids[at][q]), pa.array(names[q, place]), pa.array(scores[q, place])], ["query_id", "id", "score"])
+                        found = [pa.array(x) for x in (ids[at][q], names[q, place], scores[q, place])]
+                        yield pa.RecordBatch.from_arrays(found, ["query_id", "id", "score"])
 
     together = rows.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "asks", "id")
     found = map_arrow(together, search, "query_id long, id long, score double")
