@@ -6,6 +6,11 @@ the template, wherever they begin; the score is twice the number of different
 bigrams they share over the number both have. Sizes bound that score before any
 passage is compared: a document with too few bigrams in all, or too few that the
 template has, cannot reach the limit, and such templates are skipped.
+
+Notices of related licences differ in a word or two, so a passage often reaches
+the limit for several. Where passages overlap, only the licence stays whose
+template has the most bigrams for it, less those that speak against it. Unlike
+the score, this prefers a whole notice to a shorter one that it contains.
 """
 
 from __future__ import annotations
@@ -18,41 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm.licence_templates import SAME_WORDS, TEMPLATES
 from rivulet.llm.support import map_arrow, slices
 from rivulet.sources.tables import read_table
 
-_PERMISSION = (
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-    "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-    "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
-    "permit persons to whom the Software is furnished to do so, subject to the following conditions:"
-)
-_REDISTRIBUTION = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
-    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
-    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
-)
-#: Notices by SPDX licence identifier: what licences ask authors to write, and common short forms.
-TEMPLATES = [
-    ("MIT", _PERMISSION),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
-    ("BSD-2-Clause", _REDISTRIBUTION),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-]
-
 _WORDS = re.compile(r"[a-z0-9]+")
 
 
@@ -64,8 +38,8 @@ class TemplateMatcher:
     """Compares texts with templates, given as (licence, text)."""
 
     def __init__(self, templates: list[tuple[str, str]], least: float):
-        words = [normalized(t) for _, t in templates]
-        self.licences = [name for name, _ in templates]
+        alike = {(name, *(SAME_WORDS.get(w, w) for w in normalized(t))) for name, t in templates}
+        self.licences, words = zip(*((name, t) for name, *t in sorted(alike)))
         self.least = least
         self.vocabulary = {w: i + 1 for i, w in enumerate(sorted({w for t in words for w in t}))}
         self._width = len(self.vocabulary) + 1
@@ -73,34 +47,53 @@ class TemplateMatcher:
         for t in words:
             ids = np.array([self.vocabulary[w] for w in t])
             self.bigrams.append(np.unique(ids[:-1] * self._width + ids[1:]))
+        self.vocabulary |= {w: self.vocabulary[same] for w, same in SAME_WORDS.items() if same in self.vocabulary}
         self.lengths = [len(t) - 1 for t in words]
+        # Fewer shared bigrams than this cannot reach the limit, however few others a passage has.
+        self._needed = np.array([least * len(own) / (2 - least) - 1e-9 for own in self.bigrams])
         self._known = np.zeros(self._width**2, bool)
         self._known[np.concatenate(self.bigrams)] = True
+        holders: dict[int, list[int]] = {}
+        for i, own in enumerate(self.bigrams):
+            for bigram in own.tolist():
+                holders.setdefault(bigram, []).append(i)
+        self._holders = {bigram: np.array(found) for bigram, found in holders.items()}
+
+    def _passages(self, pairs: np.ndarray) -> Iterator[tuple[int, float, str, int, int, int]]:
+        """Passages that score ``least`` or more: bigrams for less bigrams against
+        the licence, score, licence, first word, and the range of shared bigrams."""
+        at = np.flatnonzero(self._known[pairs])
+        if not len(at):
+            return
+        shared = np.bincount(np.concatenate([self._holders[b] for b in np.unique(pairs[at]).tolist()]), minlength=len(self.bigrams))
+        for t in np.flatnonzero(shared >= self._needed).tolist():
+            own, size = self.bigrams[t], min(self.lengths[t], len(pairs))
+            hits = at[np.isin(pairs[at], own)]
+            last = np.searchsorted(hits, hits + size)
+            for i in np.flatnonzero(last - np.arange(len(hits)) >= self._needed[t]).tolist():
+                start = min(int(hits[i]), len(pairs) - size)
+                passage = np.unique(pairs[start : start + size])
+                both = len(np.intersect1d(passage, own, assume_unique=True))
+                score = 2 * both / (len(passage) + len(own))
+                if score >= self.least:
+                    first, end = hits[np.searchsorted(hits, start)], hits[last[i] - 1] + 1
+                    yield 3 * both - len(passage) - len(own), score, self.licences[t], start, int(first), int(end)
 
     def matches(self, text: str) -> Iterator[tuple[str, float, int]]:
         """(licence, best score, first word of that passage) for each licence
-        with a passage that scores ``least`` or more."""
-        words = normalized(text)
-        ids = np.array([self.vocabulary.get(w, 0) for w in words], np.int64)
+        that is the nearest to a passage and scores ``least`` or more there."""
+        ids = np.array([self.vocabulary.get(w, 0) for w in normalized(text)], np.int64)
         if len(ids) < 2:
             return
         pairs = ids[:-1] * self._width + ids[1:]
-        at = np.flatnonzero(self._known[pairs])
+        taken = np.zeros(len(pairs), bool)
         found: dict[str, tuple[float, int]] = {}
-        for licence, own, length in zip(self.licences, self.bigrams, self.lengths):
-            size = min(length, len(pairs))
-            # Even if every shared bigram counted, the score could not reach the limit.
-            if 2 * min(len(own), size, len(at)) < self.least * (len(own) + 1):
+        for _, score, licence, start, first, end in sorted(self._passages(pairs), key=lambda p: (-p[0], -p[1], p[3], p[2])):
+            if taken[first:end].any():
                 continue
-            hits = at[np.isin(pairs[at], own)]
-            last = np.searchsorted(hits, hits + size)
-            enough = 2 * (last - np.arange(len(hits))) >= self.least * (len(own) + 1)
-            for i in np.flatnonzero(enough).tolist():
-                start = min(int(hits[i]), len(pairs) - size)
-                passage = np.unique(pairs[start : start + size]) if size == length else np.unique(pairs)
-                score = 2 * len(np.intersect1d(passage, own, assume_unique=True)) / (len(passage) + len(own))
-                if score >= self.least and score > found.get(licence, (0.0, 0))[0]:
-                    found[licence] = score, start
+            taken[first:end] = True
+            if score > found.get(licence, (0.0, 0))[0]:
+                found[licence] = score, start
         for licence, (score, start) in sorted(found.items()):
             yield licence, score, start
 

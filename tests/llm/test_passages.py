@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from rivulet.llm import repeats
-from rivulet.llm.licences import TEMPLATES, scan
+from rivulet.llm.licences import TEMPLATES, TemplateMatcher, scan
 
 
 def cut_slowly(texts, n=repeats.LENGTH):
@@ -80,3 +80,45 @@ def test_licence_notices(spark):
     assert got[1, "MIT"].score == 1.0 and got[1, "MIT"].word == 2
     assert 0.8 <= got[2, "MIT"].score < 1
     assert scan(docs, templates=[("X", "one")]).count() == 0
+
+
+@pytest.mark.parametrize(
+    "licence, notice",
+    [
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+        ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"),
+        ("CC-BY-NC-ND-3.0", "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License"),
+        ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
+        ("CC-BY-SA-3.0", "Available under the CC BY-SA 3.0 licence"),
+        ("CC-BY", "distributed under the terms of the Creative Commons Attribution License, which permits unrestricted use"),
+        ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+        ("CC0-1.0", "Released under CC0."),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+        ("GPL", "This work is licensed under the GNU General Public License."),
+        ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+        ("GPL-2.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+        ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+        ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+        ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1"),
+        ("LGPL-3.0", "Licensed under the LGPLv3"),
+        ("BSD", "Released under the BSD License"),
+        ("BSD-2-Clause", "Released under the BSD 2-Clause License"),
+        ("MIT", "Distributed under the terms of the MIT licence"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("Unlicense", "Released under the Unlicense"),
+        ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+        ("MPL-1.1", "Licensed under the Mozilla Public License, Version 1.1"),
+    ],
+)
+def test_a_notice_names_its_own_licence_only(licence, notice):
+    matcher = TemplateMatcher(TEMPLATES, 0.8)
+    assert [name for name, *_ in matcher.matches(f"Some prose before. {notice} More prose follows it.")] == [licence]
+
+
+def test_every_template_is_nearest_to_its_own_licence():
+    matcher = TemplateMatcher(TEMPLATES, 0.8)
+    assert [(licence, t) for licence, t in TEMPLATES if [m[0] for m in matcher.matches(t)] != [licence]] == []
