@@ -99,27 +99,18 @@ def socket_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def socket_word_count_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same running counts from a stream keyed by word with a ``count``
-    value state per word in the state store (one Python call per word and
-    batch, so suited to modest vocabularies)."""
-    from rivulet.streaming.processors import RunningCounter
-
-    out = T.StructType(
-        [
-            T.StructField("line_id", T.LongType()),
-            T.StructField("pos", T.IntegerType()),
-            T.StructField("word", T.StringType()),
-            T.StructField("running_count", T.LongType()),
-        ]
-    )
-    counted = (
-        tokens(socket_stream(spark, data_dir, "prose"))
-        .groupBy("word")
-        .transformWithStateInPandas(
-            RunningCounter("word", ["line_id", "pos"], ["line_id", "pos"]), out, "Append", "None"
-        )
+    """The same running counts with a ``count`` value state per word in the state
+    store. Tokens are numbered in line blocks; only the blocks' sizes go to the
+    state (one Python call per word and batch, so suited to modest vocabularies)."""
+    from rivulet.streaming.keyed_counts import run_running_count_by_state
+
+    return run_running_count_by_state(
+        tokens(socket_stream(spark, data_dir, "prose")),
+        "word",
+        ["line_id", "pos"],
+        F.floor(F.col("line_id") / F.lit(LINE_BLOCK)).cast("bigint"),
+        scratch_path(spark, "word_count_state"),
     )
-    return run_to_table(counted, "word_count_state", schema=out)
 
 
 def socket_word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:

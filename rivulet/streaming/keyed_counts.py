@@ -15,13 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.running import running_count
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.streaming.runner import await_stream, start_stream
+from rivulet.sources.tables import stream_parquet
+from rivulet.streaming.processors import RunningCounter
+from rivulet.streaming.runner import await_stream, run_stream, start_stream
 from rivulet.streaming.upsert import committed_versions, write_snapshot
 
 
@@ -76,3 +78,37 @@ def start_keyed_running_count(
 def run_keyed_running_count(*args, **kwargs) -> None:
     """Run ``start_keyed_running_count`` until its available input is consumed."""
     await_stream(start_keyed_running_count(*args, **kwargs))
+
+
+def run_running_count_by_state(stream: DataFrame, key: str, order: Sequence[str], block: Column, root: str) -> DataFrame:
+    """The same running counts with each key's total in the state store.
+
+    One stream numbers the rows of each (key, block) of a micro-batch and writes
+    them with the size of every block. A second one, keyed by ``key``, reads only
+    these sizes and turns them into the blocks' starts. ``block`` is an expression
+    that does not decrease in the order and bounds what one task numbers.
+
+    Returns all rows so far with ``running_count``; calling it again with the same
+    ``root`` resumes both streams."""
+    spark = stream.sparkSession
+    within = Window.partitionBy(key, "block").orderBy(*order)
+
+    def number(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("block", block).withColumn("nth", F.row_number().over(within).cast("bigint"))
+        folder = f"{root}/rows/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(folder)
+        sizes = batch.sparkSession.read.schema(rows.schema).parquet(folder).groupBy(key, "block").agg(F.max("nth").alias("size"))
+        sizes.write.mode("overwrite").parquet(f"{root}/blocks/batch_id={batch_id}")
+
+    run_stream(stream, f"{root}/checkpoint", foreach_batch=number)
+    key_type = stream.schema[key].dataType.simpleString()
+    blocks = stream_parquet(spark, f"{root}/blocks", f"{key} {key_type}, block bigint, size bigint, batch_id bigint")
+    place = ["batch_id", "block"]
+    starts_schema = f"{key} {key_type}, batch_id bigint, block bigint, start bigint"
+    starts = blocks.groupBy(key).transformWithStateInPandas(RunningCounter(key, place, "size"), starts_schema, "Append", "None")
+    run_stream(starts, f"{root}/count-checkpoint", f"{root}/starts")
+
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stream.schema)
+    rows = spark.read.schema(f"{columns}, block bigint, nth bigint, batch_id bigint").parquet(f"{root}/rows")
+    starts = spark.read.schema(starts_schema).parquet(f"{root}/starts")
+    return rows.join(starts, [key, *place]).select(*stream.columns, (F.col("start") + F.col("nth")).alias("running_count"))

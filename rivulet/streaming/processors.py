@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -25,37 +24,33 @@ def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 
 class RunningCounter(StatefulProcessor):
-    """Numbers the rows of each key 1, 2, 3, ... across micro-batches.
+    """Gives each block of a key's rows its ``start``: how many rows the key had
+    in all blocks before it, across micro-batches.
 
-    Within a micro-batch the key's rows are ordered by the ``order`` columns, so
-    numbers rise with that order; across batches they continue from the value
-    state named ``count``. The output holds the ``carry`` columns, the key
-    column and ``running_count``.
+    An input row stands for a whole block and holds its row count in ``size``.
+    Blocks are taken in the order of the ``order`` columns, which identify them.
+    The key's total is kept in the value state named ``count``. Rows themselves
+    never come here, so a hot key brings only as many rows as it has blocks."""
 
-    A key's rows of one micro-batch are processed together, so the batch size
-    (``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` on the source) bounds the
-    work of a hot key per task.
-    """
-
-    def __init__(self, key: str, order: list[str], carry: list[str]):
+    def __init__(self, key: str, order: list[str], size: str):
         self.key = key
         self.order = order
-        self.carry = carry
+        self.size = size
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.count = handle.getValueState("count", COUNT_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _concat(rows)
-        if batch.empty:
+        blocks = _concat(rows)
+        if blocks.empty:
             return
-        batch = batch.sort_values(self.order, kind="mergesort", ignore_index=True)
-        start = self.count.get()[0] if self.count.exists() else 0
-        n = len(batch)
-        out = batch[self.carry].copy()
-        out[self.key] = key[0]
-        out["running_count"] = np.arange(start + 1, start + n + 1, dtype=np.int64)
-        self.count.update((int(start + n),))
+        blocks = blocks.sort_values(self.order, ignore_index=True)
+        before = self.count.get()[0] if self.count.exists() else 0
+        ends = before + blocks[self.size].astype("int64").cumsum()
+        self.count.update((int(ends.iloc[-1]),))
+        out = blocks[self.order].copy()
+        out.insert(0, self.key, key[0])
+        out["start"] = ends - blocks[self.size]
         yield out
 
     def close(self) -> None:

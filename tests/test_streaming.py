@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rivulet.streaming import broker_jobs as jobs
 from rivulet.streaming import state_readers
 from rivulet.streaming.audit import checkpoint_event_log
+from rivulet.streaming.keyed_counts import run_running_count_by_state
 from rivulet.streaming.upsert import read_latest
 
 SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, ts timestamp, ts_type int"
@@ -160,3 +161,23 @@ def test_sequence_stream(spark, workdir):
         query.stop()
     lines = [r.line for r in spark.read.parquet(os.path.join(workdir, "out")).orderBy("seq").collect()]
     assert lines[:7] == ["1", "2", "3", "1", "2", "3", "1"]
+
+
+def test_state_store_gets_one_row_per_block_of_a_hot_word(spark, workdir):
+    source, root = os.path.join(workdir, "lines"), os.path.join(workdir, "job")
+    schema = "line_id bigint, pos int, word string"
+
+    def count(first, last):
+        rows = [(i, p, "hot" if p < 3 else f"w{i % 2}") for i in range(first, last) for p in range(4)]
+        spark.createDataFrame(rows[::-1], schema).repartition(3).write.mode("append").parquet(source)
+        block = F.floor(F.col("line_id") / 10).cast("bigint")
+        stream = spark.readStream.schema(schema).parquet(source)
+        return run_running_count_by_state(stream, "word", ["line_id", "pos"], block, root).collect()
+
+    count(0, 40)
+    got = count(40, 60)
+    for word, n in (("hot", 180), ("w0", 30), ("w1", 30)):
+        ordered = sorted((r.line_id, r.pos, r.running_count) for r in got if r.word == word)
+        assert [c for *_, c in ordered] == list(range(1, n + 1))
+    sizes = spark.read.parquet(f"{root}/blocks").where("word = 'hot'")
+    assert sorted(r["size"] for r in sizes.collect()) == [30] * 6
