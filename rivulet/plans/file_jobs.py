@@ -164,11 +164,13 @@ def json_to_csv_table(
     checkpointed stream over the landing lines (a file sink, exactly once).
 
     The CSV lines carry the source ``path`` and ``line_no`` as two leading
-    cells, so every copied row can be traced to its source line."""
+    cells, so every copied row can be traced to its source line. The streamed
+    table is partitioned by ``status``: ``ok`` holds the CSV lines, ``quarantine``
+    every other input line as JSON with its ``path``, ``line_no`` and ``reason``."""
     target = target or scratch_path(spark, "json_to_csv")
     if streaming:
         source = word_rows.in_folder(stream_table(spark, data_dir, "file_lines"), "words_json")
-        rows = word_rows.decode_word_json(source).filter(F.col("reason").isNull()).drop("reason")
+        rows = word_rows.decode_word_json(source.withColumn("raw", F.col("line"))).withColumnRenamed("reason", "unread")
     else:
         rows = json_table_scan(spark, data_dir)
     encoded = word_rows.encode_word_csv(rows, lead=["path", "line_no"])
@@ -176,12 +178,24 @@ def json_to_csv_table(
     broken = F.when(F.instr("line", "\n") > 0, F.lit("line_break"))
     encoded = encoded.withColumn("reason", F.coalesce("reason", broken))
     if streaming:
-        fitting = encoded.filter(F.col("reason").isNull()).select(F.col("line").alias("value"))
-        run_stream(fitting, f"{target}/checkpoint", f"{target}/table", fmt="text", options={"lineSep": "\n"})
+        reason = F.coalesce("unread", "reason")
+        aside = F.to_json(F.struct("path", "line_no", "raw", reason.alias("reason")))
+        sorted_out = encoded.select(
+            F.when(reason.isNull(), F.col("line")).otherwise(aside).alias("value"),
+            F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("quarantine")).alias("status"),
+        )
+        run_stream(
+            sorted_out, f"{target}/checkpoint", f"{target}/table", fmt="text", options={"lineSep": "\n"}, partition_by=["status"]
+        )
+        lines = spark.read.text(f"{target}/table", lineSep="\n")
+        # A table without rows has no partitions.
+        if "status" in lines.columns:
+            lines = lines.filter(F.col("status") == "ok")
+        lines = lines.select(F.col("value").alias("line"))
     else:
         fitting = set_aside(_as_encoded(encoded), "json_to_csv")[0].select(F.col("line").alias("value"))
         fitting.write.mode("overwrite").text(f"{target}/table", lineSep="\n")
-    lines = spark.read.text(f"{target}/table", lineSep="\n").withColumnRenamed("value", "line")
+        lines = spark.read.text(f"{target}/table", lineSep="\n").withColumnRenamed("value", "line")
     decoded = word_rows.decode_word_csv(lines, lead=2).filter(F.col("reason").isNull())
     return decoded.select(
         F.col("lead0").alias("path"),

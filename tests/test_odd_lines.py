@@ -1,6 +1,7 @@
 """Odd but valid lines: long quoted cells, separator runs, carriage returns,
 text after a JSON value, and rows that a format cannot hold."""
 
+import json
 import time
 
 import pytest
@@ -122,3 +123,22 @@ def test_upserts_evaluate_their_changes_once(spark, tmp_path):
         upsert.upsert_batch(changes, batch_id, str(tmp_path / "table"), ["id"])
     assert calls.value == 6
     assert upsert.read_latest(spark, str(tmp_path / "table")).count() == 3
+
+
+def test_streamed_csv_copy_accounts_for_every_line(spark, tmp_path):
+    # Made-up lines: one that fits, one that is no JSON, and words that nested CSV cannot hold.
+    word = lambda w: json.dumps({"c1": {"word": w, "upper_word": "X"}, "word_len": 1})
+    made = [word("fits"), "{oops", word("a;b"), word("a\nb")]
+    rows = [("/t/words_json/f", i, line) for i, line in enumerate(made)]
+    spark.createDataFrame(rows, "path string, line_no bigint, line string").write.parquet(f"{tmp_path}/file_lines.parquet")
+    copied = file_jobs.json_to_csv_table(spark, str(tmp_path), f"{tmp_path}/copy", streaming=True)
+    assert [(r.line_no, r.word) for r in copied.collect()] == [(0, "fits")]
+    aside = spark.read.text(f"{tmp_path}/copy/table").where("status = 'quarantine'").collect()
+    found = {r["line_no"]: (r["raw"], r["reason"]) for r in (json.loads(a.value) for a in aside)}
+    assert found == {1: (made[1], "not_json_object"), 2: (made[2], "child_holds_separator"), 3: (made[3], "line_break")}
+
+
+def test_streamed_csv_copy_of_no_lines_is_empty(spark, tmp_path):
+    none = spark.createDataFrame([("/t/other/f", 0, "x")], "path string, line_no bigint, line string")
+    none.write.parquet(f"{tmp_path}/file_lines.parquet")
+    assert file_jobs.json_to_csv_table(spark, str(tmp_path), streaming=True).count() == 0
