@@ -57,6 +57,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", most: int =
             yield batch.slice(start)
 
 
+def one_list(values) -> pa.ListArray:
+    """A column of one row that holds all ``values``."""
+    values = values if isinstance(values, pa.Array) else pa.array(values)
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def held_out(key: Column, modulus: int, remainder: int) -> Column:
     """True for rows kept from learning: crc32 of the key's text has the given
     remainder. A null key is never held out."""
