@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,19 @@ WORDS = separators(b" \t", b".,;:!?\n\x0b\x0c\r")
 _ODD, _SHIFT = 0x9E3779B97F4A7C15, np.uint64(32)
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte: all first bytes, all second ones, and so on,
+    as most numbers leave their upper bytes empty."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpacked(data: pa.Scalar, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data.as_buffer()), np.uint8)
+    width = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(planes.reshape(width, len(planes) // width).T).view(dtype).ravel()
+
+
 def permuted(pairs: np.ndarray) -> np.ndarray:
     """Spread 64-bit numbers evenly; ``restored`` takes them back."""
     x = pairs ^ (pairs >> _SHIFT)
@@ -78,28 +92,27 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, rows, breaks = split_words(batch.filter(pc.equal(batch.column("lang"), lang)).column("text"), WORDS)
             if not len(words):
                 continue
-            codes = words.indices.to_numpy()
+            # The most frequent words get the smallest numbers, which pack best.
+            counts = np.bincount(words.indices.to_numpy())
+            order = np.argsort(-counts, kind="stable")
+            codes = np.argsort(order)[words.indices.to_numpy()]
             ends = np.append(False, (rows[1:] != rows[:-1]) | (breaks[1:] != breaks[:-1]))
-            text = np.zeros(len(codes) + np.count_nonzero(ends), np.int32)
+            text = np.zeros(len(codes) + np.count_nonzero(ends), np.uint32)
             text[np.arange(len(codes)) + np.cumsum(ends)] = codes + 1
             columns = {
                 "slice": pa.array(rng.integers(0, 2**63, 1)),
                 "lang": pa.array([lang.as_py()]),
-                "words": one_list(words.dictionary.cast(pa.string())),
-                "counts": one_list(np.bincount(codes).astype(np.int64)),
-                "text": pa.array([text.tobytes()], pa.binary()),
+                "words": one_list(words.dictionary.take(pa.array(order)).cast(pa.string())),
+                "counts": one_list(counts[order].astype(np.int64)),
+                "text": pa.array([packed(text)], pa.binary()),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
 
-def _numbers(data: pa.Scalar, dtype: type) -> np.ndarray:
-    return np.frombuffer(data.as_buffer(), dtype)
-
-
 def _joined(column: pa.Array, dtype: type) -> np.ndarray:
     """Numbers that stand in rows, one each or packed."""
     if pa.types.is_binary(column.type):
-        return np.concatenate([_numbers(row, dtype) for row in column])
+        return np.concatenate([unpacked(row, dtype) for row in column])
     return column.to_numpy().astype(dtype)
 
 
@@ -108,7 +121,7 @@ def _renamed(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.Reco
     a word's number, or a pair of phrase numbers. All others become 0."""
     for batch in batches:
         for row in range(batch.num_rows):
-            text = _numbers(batch.column("text")[row], np.uint32)
+            text = unpacked(batch.column("text")[row], np.uint32)
             names = batch.column("names")[row].values
             old, new = _joined(names.field("old"), np.uint64), _joined(names.field("new"), np.uint32)
             order = np.argsort(old)
@@ -118,7 +131,7 @@ def _renamed(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.Reco
             text = np.where(old[at] == here, new[at], np.uint32(0))
             text = text[(text != 0) | np.append(True, text[:-1] != 0)]  # one gap is as good as many
             yield pa.RecordBatch.from_arrays(
-                [batch.column("slice").slice(row, 1), batch.column("lang").slice(row, 1), pa.array([text.tobytes()], pa.binary())], ["slice", "lang", "text"]
+                [batch.column("slice").slice(row, 1), batch.column("lang").slice(row, 1), pa.array([packed(text)], pa.binary())], ["slice", "lang", "text"]
             )
 
 
@@ -131,7 +144,7 @@ def _pairs(text: np.ndarray) -> np.ndarray:
 def _filters(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            pairs = _pairs(_numbers(batch.column("text")[row], np.uint32))
+            pairs = _pairs(unpacked(batch.column("text")[row], np.uint32))
             blocks = list(filter_blocks(pairs[pairs != 0], bits))
             if blocks:
                 yield pa.RecordBatch.from_pydict(
@@ -139,8 +152,8 @@ def _filters(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Record
                         "lang": pa.array([batch.column("lang")[row].as_py()] * len(blocks)),
                         "block": pa.array([q for q, _, _ in blocks], pa.int64()),
                         "slice": pa.array([batch.column("slice")[row].as_py()] * len(blocks)),
-                        "remainders": pa.array([r.tobytes() for _, r, _ in blocks], pa.binary()),
-                        "counts": pa.array([c.astype(np.uint32).tobytes() for _, _, c in blocks], pa.binary()),
+                        "remainders": pa.array([packed(np.diff(r, prepend=np.uint64(0))) for _, r, _ in blocks], pa.binary()),
+                        "counts": pa.array([packed(c.astype(np.uint32)) for _, _, c in blocks], pa.binary()),
                     }
                 )
 
@@ -163,23 +176,27 @@ def _merge(batches: Iterator[pa.RecordBatch], bits: int, least: int) -> Iterator
             raise OverflowError("more frequent phrases of one length than 32-bit numbers")
         new = ((np.arange(1, len(found) + 1) << bits) + block).astype(np.uint32)
         old = restored(found | np.uint64(block << (64 - bits)))
-        out = [(lang, None, old, new, counts.tobytes())]
+        out = [(lang, None, old, new, packed(counts))]
         for _, _, which, remainders, _ in rows:
             held = np.isin(found, remainders, assume_unique=True)
             if held.any():
                 out.append((lang, which, old[held], new[held], None))
-        names, slices_, olds, news, totals = zip(*out)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), pa.array(slices_, pa.int64()), pa.array([o.tobytes() for o in olds], pa.binary()), pa.array([n.tobytes() for n in news], pa.binary()), pa.array(totals, pa.binary())],
-            ["lang", "slice", "old", "new", "counts"],
-        )
+        names, of_slices, olds, news, totals = zip(*out)
+        columns = {
+            "lang": pa.array(names, pa.string()),
+            "slice": pa.array(of_slices, pa.int64()),
+            "old": pa.array(map(packed, olds), pa.binary()),
+            "new": pa.array(map(packed, news), pa.binary()),
+            "counts": pa.array(totals, pa.binary()),
+        }
+        yield pa.RecordBatch.from_pydict(columns)
 
     for batch in batches:
         for i, (lang, block, which) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("lang", "block", "slice")))):
             if rows and (lang, block) != rows[0][:2]:
                 yield from settle()
                 rows = []
-            rows.append((lang, block, which, _numbers(batch.column("remainders")[i], np.uint64), _numbers(batch.column("counts")[i], np.uint32)))
+            rows.append((lang, block, which, np.cumsum(unpacked(batch.column("remainders")[i], np.uint64)), unpacked(batch.column("counts")[i], np.uint32)))
     if rows:
         yield from settle()
 
@@ -187,13 +204,13 @@ def _merge(batches: Iterator[pa.RecordBatch], bits: int, least: int) -> Iterator
 def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            old = _numbers(batch.column("old")[row], np.uint64)
+            old = unpacked(batch.column("old")[row], np.uint64)
             columns = {
                 "lang": pa.array([batch.column("lang")[row].as_py()] * len(old)),
-                "id": pa.array(_numbers(batch.column("new")[row], np.uint32).astype(np.int64)),
+                "id": pa.array(unpacked(batch.column("new")[row], np.uint32).astype(np.int64)),
                 "left": pa.array((old >> _SHIFT).astype(np.int64)),
                 "right": pa.array((old & np.uint64(2**32 - 1)).astype(np.int64)),
-                "f": pa.array(_numbers(batch.column("counts")[row], np.int64)),
+                "f": pa.array(unpacked(batch.column("counts")[row], np.int64)),
             }
             yield pa.RecordBatch.from_pydict(columns)
 

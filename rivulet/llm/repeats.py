@@ -1,44 +1,69 @@
-"""Removal of long byte strings that occur more than once in a corpus.
+"""Removal of long strings that occur more than once in a corpus.
 
-Every string of ``LENGTH`` bytes is represented by an anchor: among the
-``CORE``-byte strings inside it, the one with the smallest hash. Equal strings
-have equal anchors, so anchors bring possible repeats together in one shuffle of
-small rows. An anchor with the ``FLANK`` bytes on either side is its context.
+A string is a number of bytes, or of words, given by a ``Unit``. Every string of
+its length is represented by an anchor: among the strings of ``core`` symbols
+inside it, the one with the smallest hash. Equal strings have equal anchors, so
+anchors bring possible repeats together in one shuffle of small rows. An anchor
+with the ``flank`` symbols on either side is its context.
 
 * A context that occurs twice is repeated as a whole.
 * Other contexts that share an anchor differ somewhere in their flanks: the ends
   of repeated passages. Each becomes a short text in which the shared core is one
   symbol. On the Burrows-Wheeler transform of these texts, intervals of suffixes
   with a common prefix are extended backwards, breadth first, so that common
-  prefix lengths appear in increasing order; after ``FLANK + 1`` steps
-  (``LENGTH`` bytes) the suffixes that are still together are repeats.
+  prefix lengths appear in increasing order; after ``flank + 1`` steps (a string's
+  length) the suffixes that are still together are repeats.
 * Anchors with very many different contexts are settled by hashing each string
   that holds them, which needs no group at all.
 
-Anchors and contexts are 64-bit hashes; nothing is sampled. Contexts that repeat
-within a document are settled there. So an anchor has about one row for each
-document that holds it, while a document has an anchor for about every
-``FLANK / 2`` bytes: no anchor has a large share of the rows.
+Anchors, contexts and words are 64-bit hashes; nothing is sampled. Contexts that
+repeat within a slice of documents are settled there, so however many copies a
+text has, its anchors get one row a slice.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from rivulet.llm.support import map_arrow, saved, slices, with_columns
+from rivulet.llm.words import separators, split_words
 from rivulet.sources.tables import read_table
 
-LENGTH = 400
-CORE = 336
-FLANK = LENGTH - CORE
-#: Bytes of a text that are hashed at once.
+
+@dataclass(frozen=True)
+class Unit:
+    """How long a repeated string must be, in bytes or in words."""
+
+    length: int
+    core: int
+    words: bool = False
+
+    @property
+    def flank(self) -> int:
+        return self.length - self.core
+
+    @property
+    def width(self) -> int:
+        """Bytes of one symbol: a byte, or the hash of a word."""
+        return 8 if self.words else 1
+
+
+BYTES = Unit(400, 336)
+#: Passages of over 50 words. Words are runs of other characters than spaces; A-Z count as a-z.
+WORDS = Unit(51, 35, words=True)
+SPACES = separators(b" \t\n\x0b\x0c\r")
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+#: Symbols of a text that are hashed at once.
 PIECE = 1 << 19
 #: Symbols of contexts that are sorted together, and contexts of one anchor beyond which they are hashed instead.
 SHARD_SYMBOLS = 1_000_000
@@ -55,7 +80,7 @@ def _mixed(h: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=1)
 def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random value for each byte, and powers of an odd base and of its inverse modulo 2**64."""
-    base, n = 0x9E3779B97F4A7C15, PIECE + 2 * LENGTH + 2
+    base, n = 0x9E3779B97F4A7C15, PIECE + 2 * BYTES.length + 2
     up, down = np.full(n, base, np.uint64), np.full(n, pow(base, -1, 2**64), np.uint64)
     up[0] = down[0] = 1
     values = np.random.default_rng(1).integers(1, 2**63, 256).astype(np.uint64)
@@ -72,26 +97,38 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     return out
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions, anchor hashes and context hashes of a text; none if it is
-    shorter than ``LENGTH``."""
+def symbols(texts: pa.Array, unit: Unit) -> list[np.ndarray]:
+    """The bytes of each text, or the hashes of its words."""
+    if not unit.words:
+        return [np.frombuffer(t or b"", np.uint8) for t in texts.cast(pa.binary()).to_pylist()]
+    words, rows, _ = split_words(texts, SPACES)
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words.dictionary.to_pylist()], np.uint64)
+    hashed = hashes[words.indices.to_numpy()] if len(words) else hashes
+    edges = np.searchsorted(rows, np.arange(len(texts) + 1))
+    return [hashed[a:b] for a, b in zip(edges, edges[1:])]
+
+
+def anchors(text: np.ndarray, unit: Unit = BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions, anchor hashes and context hashes of a text given as symbols;
+    none if it is shorter than the unit."""
+    length, core, flank = unit.length, unit.core, unit.flank
     found = []
-    for start in range(0, max(1, len(text) - LENGTH + FLANK + 1), PIECE):
-        low = max(0, start - FLANK)
-        data = np.frombuffer(text, np.uint8)[low : start + PIECE + LENGTH]
-        if len(data) < LENGTH:
+    for start in range(0, max(1, len(text) - length + flank + 1), PIECE):
+        low = max(0, start - flank)
+        data = text[low : start + PIECE + length]
+        if len(data) < length:
             break
         values, up, down = _powers()
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(values[data] * up[: len(data)], out=sums[1:])
-        cores = _mixed((sums[CORE:] - sums[:-CORE]) * down[: len(data) + 1 - CORE])
-        least = _slide(cores, FLANK + 1, np.minimum)
+        np.cumsum((_mixed(data) if unit.words else values[data]) * up[: len(data)], out=sums[1:])
+        cores = _mixed((sums[core:] - sums[:-core]) * down[: len(data) + 1 - core])
+        least = _slide(cores, flank + 1, np.minimum)
         # A core is an anchor if it is the least of any string that holds it.
-        padding = np.zeros(FLANK, np.uint64)
-        at = np.flatnonzero(_slide(np.concatenate([padding, least, padding]), FLANK + 1, np.maximum) == cores)
+        padding = np.zeros(flank, np.uint64)
+        at = np.flatnonzero(_slide(np.concatenate([padding, least, padding]), flank + 1, np.maximum) == cores)
         at = at[(at >= start - low) & (at < start - low + PIECE)]
-        left = np.maximum(at - FLANK, 0)
-        right = np.minimum(at + LENGTH, len(data))
+        left = np.maximum(at - flank, 0)
+        right = np.minimum(at + length, len(data))
         context = _mixed((sums[right] - sums[left]) * down[left] + (at - left).astype(np.uint64))
         found.append((at + low, cores[at], context))
     if not found:
@@ -99,25 +136,28 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def shared_strings(flanks: list[tuple[int, bytes, bytes]]) -> list[tuple[int, int] | None]:
-    """For contexts given as (anchor, left flank, right flank): how many bytes
-    left and right of the core belong to strings of ``LENGTH`` bytes that another
+def shared_strings(flanks: list[tuple[int, bytes, bytes]], unit: Unit = BYTES) -> list[tuple[int, int] | None]:
+    """For contexts given as (anchor, left flank, right flank): how many symbols
+    left and right of the core belong to strings of the unit's length that another
     of the contexts also has; None if there is no such string.
 
     Sorts the contexts' suffixes, takes their Burrows-Wheeler transform and finds
     the common prefix lengths below the threshold in increasing order."""
-    size = np.array([len(a) + len(b) + 2 for _, a, b in flanks])
+    width, gap = unit.width, bytes(unit.width)
+    size = np.array([(len(a) + len(b)) // width + 2 for _, a, b in flanks])
     ends = np.cumsum(size)
     n = int(ends[-1])
-    core = ends - size + [len(a) for _, a, _ in flanks]
-    text = np.frombuffer(b"".join(a + b"\0" + b + b"\0" for _, a, b in flanks), np.uint8).astype(np.int64)
-    text[core] = 256 + np.unique([a for a, _, _ in flanks], return_inverse=True)[1]
-    text[ends - 1] = 256 + len(flanks) + np.arange(len(flanks))  # every end is a symbol of its own
+    core = ends - size + [len(a) // width for _, a, _ in flanks]
+    text = np.frombuffer(b"".join(a + gap + b + gap for _, a, b in flanks), f"<u{width}")
+    text = np.unique(text, return_inverse=True)[1].astype(np.int64)
+    letters = int(text.max()) + 1
+    text[core] = letters + np.unique([a for a, _, _ in flanks], return_inverse=True)[1]
+    text[ends - 1] = letters + len(flanks) + np.arange(len(flanks))  # every end is a symbol of its own
 
     order = np.argsort(text, kind="stable")
     rank = _ranks(text[order], order)
     have = 1
-    while have <= FLANK and rank[order[-1]] < n - 1:
+    while have <= unit.flank and rank[order[-1]] < n - 1:
         key = rank * (n + 1)
         key[: n - have] += rank[have:] + 1
         order = np.argsort(key, kind="stable")
@@ -134,7 +174,7 @@ def shared_strings(flanks: list[tuple[int, bytes, bytes]]) -> list[tuple[int, in
     apart[0], apart[1:] = True, first[1:] != first[:-1]
     together = np.flatnonzero(~apart)
     upper, lower = before[together - 1], before[together]
-    for _ in range(FLANK):
+    for _ in range(unit.flank):
         if not len(together):
             break
         seen = np.cumsum(apart, dtype=np.int32)
@@ -149,7 +189,7 @@ def shared_strings(flanks: list[tuple[int, bytes, bytes]]) -> list[tuple[int, in
     reach = core[owner] - starts
     left, right = np.full(len(flanks), -1), np.full(len(flanks), -1)
     np.maximum.at(left, owner, reach)
-    np.maximum.at(right, owner, FLANK - reach)
+    np.maximum.at(right, owner, unit.flank - reach)
     return [(a, b) if a >= 0 else None for a, b in zip(left.tolist(), right.tolist())]
 
 
@@ -159,47 +199,45 @@ def _ranks(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchor_rows(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, most=2 << 20):
+        rows = []
+        for key, text in zip(batch.column("key").to_numpy(), symbols(batch.column("text"), unit)):
+            at, anchor, context = anchors(text, unit)
+            rows.append((np.full(len(at), key), at.astype(np.int32), anchor, context))
+        key, at, anchor, context = (np.concatenate(x) for x in zip(*rows))
+        _, first, which, here = np.unique(context, return_index=True, return_inverse=True, return_counts=True)
+        # Only the first of equal contexts speaks for the anchor; the others are
+        # known to be repeated and go anywhere.
+        later = first[which] != np.arange(len(at))
+        anchor[later] = _mixed(context[later] + (key[later] ^ at[later]).view(np.uint64))
+        columns = (key, at, anchor.view(np.int64), context.view(np.int64), here[which].astype(np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "at", "anchor", "context", "here"])
+
+
+def _flank_rows(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, most=2 << 20):
-        keys, rows = batch.column("key").to_numpy(), []
-        for key, text in zip(keys, batch.column("text").cast(pa.binary()).to_pylist()):
-            if text and len(text) >= LENGTH:
-                at, anchor, context = anchors(text)
-                _, first, which, here = np.unique(context, return_index=True, return_inverse=True, return_counts=True)
-                # Only the first of equal contexts speaks for the anchor; the others are
-                # known to be repeated and go anywhere.
-                later = first[which] != np.arange(len(at))
-                anchor[later] = _mixed(context[later] + at[later].astype(np.uint64))
-                rows.append((np.full(len(at), key), at.astype(np.int32), anchor.view(np.int64), context.view(np.int64), here[which].astype(np.int32)))
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["key", "at", "anchor", "context", "here"])
-
-
-def _flank_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch.column("row").field("text").cast(pa.binary())
         out = []
-        for key, text, ends in zip(batch.column("key").to_pylist(), texts, batch.column("ends").to_pylist()):
-            text = text.as_py()
+        for key, text, ends in zip(batch.column("key").to_pylist(), symbols(batch.column("text"), unit), batch.column("ends").to_pylist()):
             for e in ends:
                 at = e["at"]
-                out.append((key, at, e["anchor"], e["crowd"], text[max(0, at - FLANK) : at], text[at + CORE : at + LENGTH]))
-        if out:
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), types)], ["key", "at", "anchor", "crowd", "left", "right"])
+                left, right = text[max(0, at - unit.flank) : at], text[at + unit.core : at + unit.length]
+                out.append((key, at, e["anchor"], e["crowd"], left.tobytes(), right.tobytes()))
+        types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), types)], ["key", "at", "anchor", "crowd", "left", "right"])
 
 
-def _shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_rows(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
     """Contexts sorted by anchor; whole anchors are put together until a shard is full."""
 
     def settle(rows: list[tuple]) -> pa.RecordBatch:
-        found = shared_strings([(anchor, left, right) for _, _, anchor, left, right in rows])
-        spans = [(key, at - f[0], at + CORE + f[1]) for (key, at, *_), f in zip(rows, found) if f]
+        found = shared_strings([(anchor, left, right) for _, _, anchor, left, right in rows], unit)
+        spans = [(key, at - f[0], at + unit.core + f[1]) for (key, at, *_), f in zip(rows, found) if f]
         columns = list(zip(*spans)) or [[], [], []]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], ["key", "start", "end"])
 
     rows: list[tuple] = []
-    most = SHARD_SYMBOLS // (2 * FLANK + 2)
+    most = SHARD_SYMBOLS // (2 * unit.flank + 2)
     for batch in batches:
         for row in zip(*(batch.column(c).to_pylist() for c in ("key", "at", "anchor", "left", "right"))):
             if len(rows) >= most and row[2] != rows[-1][2]:
@@ -210,19 +248,23 @@ def _shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield settle(rows)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the repeated spans of each text and cut them out."""
+def _cut(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
+    """Join the repeated spans of each text and cut them out. Words go with the
+    space that follows them."""
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
     for batch in batches:
         kept, removed = [], []
         texts = batch.column("row").field("text").cast(pa.binary())
         for text, spans in zip(texts, batch.column("spans").to_pylist()):
             text, runs = text.as_py() or b"", []
-            for start, end in sorted((max(0, s["start"]), min(len(text), s["end"])) for s in spans or ()):
-                if runs and start <= runs[-1][1]:
-                    runs[-1][1] = max(end, runs[-1][1])
+            places = range(len(text) + 1)
+            if unit.words and spans:
+                places = [*(m.start() for m in _WORD.finditer(text)), len(text)]
+            for start, end in sorted((max(0, s["start"]), min(len(places) - 1, s["end"])) for s in spans or ()):
+                if runs and places[start] <= runs[-1][1]:
+                    runs[-1][1] = max(places[end], runs[-1][1])
                 else:
-                    runs.append([start, end])
+                    runs.append([places[start], places[end]])
             edges = [0, *(e for run in runs for e in run), len(text)]
             kept.append(pa.array([text[a:b] for a, b in zip(edges[::2], edges[1::2])], pa.binary()))
             removed.append([{"start": a, "end": b} for a, b in runs])
@@ -230,9 +272,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("row"), pieces, pa.array(removed, pa.list_(span))], ["row", "kept", "removed"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Cut every byte that belongs to a string of ``LENGTH`` bytes which also
-    starts anywhere else, in the same or another row.
+def remove_repeats(docs: DataFrame, unit: Unit = BYTES) -> DataFrame:
+    """Cut every byte, or word, that belongs to a string of the unit's length which
+    also starts anywhere else, in the same or another row.
 
     Returns one row per row of ``docs``: ``row`` (its columns as a struct),
     ``kept`` (the pieces of UTF-8 bytes that remain) and ``removed`` (the byte
@@ -240,7 +282,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     span rows. Null and short texts stay as they are, null as no bytes. Rows that
     are equal in ``doc_id`` and text count as separate rows."""
     whole = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
-    found = map_arrow(docs.select(F.xxhash64("doc_id", "text").alias("key"), "text"), _anchor_rows, "key long, at int, anchor long, context long, here int")
+    found = map_arrow(docs.select(F.xxhash64("doc_id", "text").alias("key"), "text"), lambda b: _anchor_rows(b, unit), "key long, at int, anchor long, context long, here int")
     same_anchor = Window.partitionBy("anchor")
     same_context = Window.partitionBy("anchor", "context")
     met = (
@@ -251,40 +293,41 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .where("copies > 1 or crowd > 1")
     )
     met = saved(met.select("key", "at", "anchor", "nth", "copies", "crowd"), "shared-anchors")
-    copied = met.where("copies > 1").select("key", (F.col("at") - FLANK).alias("start"), (F.col("at") + LENGTH).alias("end"))
+    copied = met.where("copies > 1").select("key", (F.col("at") - unit.flank).alias("start"), (F.col("at") + unit.length).alias("end"))
 
     passage_ends = met.where("crowd > 1 and nth = 1").groupBy("key").agg(F.collect_list(F.struct("at", "anchor", "crowd")).alias("ends"))
     flanks = map_arrow(
-        whole.join(passage_ends, "key").select("key", "row", "ends"), _flank_rows, "key long, at int, anchor long, crowd long, left binary, right binary"
+        whole.join(passage_ends, "key").select("key", "row.text", "ends"),
+        lambda b: _flank_rows(b, unit),
+        "key long, at int, anchor long, crowd long, left binary, right binary",
     )
     # Sorting suffixes takes long for few bytes, so these partitions are not merged by size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     few = flanks.where(F.col("crowd") <= MOST_CONTEXTS).repartition(tasks, "anchor").sortWithinPartitions("anchor")
-    shared = map_arrow(few.select("key", "at", "anchor", "left", "right"), _shared_rows, "key long, start int, end int")
+    shared = map_arrow(few.select("key", "at", "anchor", "left", "right"), lambda b: _shared_rows(b, unit), "key long, start int, end int")
 
-    # Each string that holds the core: ``reach`` bytes before it, the rest after.
-    reach = F.explode(F.sequence(F.greatest(F.lit(0), FLANK - F.length("right")), F.least(F.lit(FLANK), F.length("left"))))
+    # Each string that holds the core: ``reach`` symbols before it, the rest after.
+    before, after = (F.floor(F.length(side) / unit.width).cast("int") for side in ("left", "right"))
+    reach = F.explode(F.sequence(F.greatest(F.lit(0), unit.flank - after), F.least(F.lit(unit.flank), before)))
     strings = flanks.where(F.col("crowd") > MOST_CONTEXTS).select("*", reach.alias("reach"))
-    strings = strings.select(
-        "key",
-        (F.col("at") - F.col("reach")).alias("start"),
-        F.xxhash64("anchor", "reach", F.expr("substring(left, length(left) - reach + 1, reach)"), F.expr(f"substring(right, 1, {FLANK} - reach)")).alias("string"),
-    )
+    head = F.expr(f"substring(left, length(left) - reach * {unit.width} + 1, reach * {unit.width})")
+    tail = F.expr(f"substring(right, 1, ({unit.flank} - reach) * {unit.width})")
+    strings = strings.select("key", (F.col("at") - F.col("reach")).alias("start"), F.xxhash64("anchor", "reach", head, tail).alias("string"))
     crowded = strings.withColumn("n", F.count("*").over(Window.partitionBy("string"))).where("n > 1")
-    crowded = crowded.select("key", "start", (F.col("start") + LENGTH).alias("end"))
+    crowded = crowded.select("key", "start", (F.col("start") + unit.length).alias("end"))
 
     spans = copied.union(shared).union(crowded).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     joined = whole.join(spans, "key", "left").select("key", "row", "spans")
     span = StructType.fromDDL("start int, end int")
-    return map_arrow(joined, _cut, with_columns([joined.schema["row"]], kept=ArrayType(BinaryType()), removed=ArrayType(span)))
+    return map_arrow(joined, lambda b: _cut(b, unit), with_columns([joined.schema["row"]], kept=ArrayType(BinaryType()), removed=ArrayType(span)))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, unit: Unit = BYTES) -> DataFrame:
     """``docs`` with repeated strings cut from ``text``.
 
     A character that a cut leaves incomplete goes with it. Texts of which nothing
     is left become empty; no row is dropped. A null text stays null."""
-    cut = remove_repeats(docs)
+    cut = remove_repeats(docs, unit)
     # Bytes 80 to BF continue a character: those that begin a piece, and a first
     # byte at its end that misses some of them, are what a cut leaves.
     whole = F.transform("kept", lambda piece: F.regexp_replace(F.decode(piece, "ISO-8859-1"), _BROKEN, ""))

@@ -1,15 +1,17 @@
 """Repeated passages and licence notices."""
 
 import random
+import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from rivulet.llm import repeats
 from rivulet.llm.licences import TEMPLATES, TemplateMatcher, scan
 
 
-def cut_slowly(texts, n=repeats.LENGTH):
+def cut_slowly(texts, n=repeats.BYTES.length):
     """What is left of each text, and the ranges cut, by counting every string."""
     seen = Counter(t[i : i + n] for t in texts for i in range(len(t) - n + 1))
     for t in texts:
@@ -50,9 +52,32 @@ def test_exactly_the_repeated_strings_go(spark, monkeypatch, texts, most_context
 def test_pieces_of_a_long_text_give_the_same_anchors(monkeypatch):
     rng = random.Random(5)
     text = bytes(rng.randrange(97, 123) for _ in range(5000))
-    whole = [x.tolist() for x in repeats.anchors(text)]
+    whole = [x.tolist() for x in repeats.anchors(np.frombuffer(text, np.uint8))]
     monkeypatch.setattr(repeats, "PIECE", 700)
-    assert [x.tolist() for x in repeats.anchors(text)] == whole
+    assert [x.tolist() for x in repeats.anchors(np.frombuffer(text, np.uint8))] == whole
+
+
+@pytest.mark.parametrize("most_contexts", [repeats.MOST_CONTEXTS, 3])
+def test_exactly_the_repeated_words_go(spark, monkeypatch, most_contexts):
+    monkeypatch.setattr(repeats, "MOST_CONTEXTS", most_contexts)
+    rng = random.Random(7)
+    invent = lambda n: [rng.choice(["the", "é", "oak", "b.", "c", "Ü"]) for _ in range(n)]
+    passages = [invent(n) for n in (49, 51, 52, 90, 300)]
+    made = [None, "", " \n", " ".join(["a"] * 200), " ".join(invent(50)), "x" * 5000]
+    for _ in range(60):
+        words = [w for _ in range(rng.randint(1, 3)) for w in invent(rng.choice([0, 1, 40])) + rng.choice(passages)[rng.choice([0, 2]) :]]
+        made.append("".join((w.upper() if rng.random() < 0.1 and w.isascii() else w) + rng.choice([" ", "\n", " \t"]) for w in words))
+    docs = spark.createDataFrame(list(enumerate(made * 1)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in repeats.without_repeats(docs, repeats.WORDS).collect()}
+
+    words = [[w.lower() if w.isascii() else w for w in re.findall("[^ \t-\r]+", t or "")] for t in made]
+    seen = Counter(tuple(w[i : i + 51]) for w in words for i in range(len(w) - 50))
+    for i, w in enumerate(words):
+        gone = {j for k in range(len(w) - 50) if seen[tuple(w[k : k + 51])] > 1 for j in range(k, k + 51)}
+        left = [x for j, x in enumerate(re.findall("[^ \t-\r]+", made[i] or "")) if j not in gone]
+        assert re.findall("[^ \t-\r]+", got[i] or "") == left
+        if not gone:
+            assert got[i] == made[i]
 
 
 def test_texts_keep_whole_characters(spark):
