@@ -6,7 +6,7 @@ at most. All but the last return the columns of ``documents``.
 
 1. Poor documents are dropped by a quality score.
 2. Of near duplicates one document stays.
-3. Long passages that occur more than once are cut out.
+3. Passages of over 50 words that occur more than once are cut out.
 4. Sources are mixed to target weights and put in training order.
 5. Texts are encoded to token ids.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rivulet.llm.bpe import encode_and_decode
 from rivulet.llm.mixing import cyclic_schedule, training_order
 from rivulet.llm.quality import without_poor_documents
-from rivulet.llm.repeats import without_repeats
+from rivulet.llm.repeats import WORDS, without_repeats
 from rivulet.llm.simhash import without_near_duplicates
 from rivulet.llm.support import saved, tokenizer_dir
 from rivulet.sources.tables import read_table
@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return without_repeats(docs)
+    return without_repeats(docs, WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
