@@ -44,6 +44,23 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
+def newer_letters() -> tuple[str, dict[int, str]]:
+    """Where the tokenizers library's character tables differ from those here.
+
+    Returns the letters and numbers that ``regex`` knows and the library doesn't,
+    as ranges of a character set, and lower-case forms that Python doesn't know."""
+    from tokenizers import Regex, normalizers, pre_tokenizers
+
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    newer = [c for c in regex.findall(r"[\p{L}\p{N}]", everything) if unicodedata.category(c) == "Cn"]
+    known = pre_tokenizers.Split(Regex(r"[\p{L}\p{N}]"), "removed", invert=True).pre_tokenize_str("".join(newer))
+    points = sorted(set(map(ord, newer)) - {ord(c) for c, _ in known})
+    starts = [p for p, q in zip(points, [-1, *points]) if p != q + 1]
+    ends = [p for p, q in zip(points, [*points[1:], -1]) if q != p + 1]
+    lower = normalizers.Lowercase()
+    return "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends)), {ord(c): lower.normalize_str(c) for c in newer}
+
+
 class WordBpe:
     """Encoder and decoder for one vocabulary file."""
 
@@ -55,7 +72,13 @@ class WordBpe:
         end = model["end_of_word_suffix"]
         self._specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_split = re.compile("(" + "|".join(map(re.escape, self._specials)) + ")")
-        self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._pieces = regex.compile(pattern)
+        unknown, self._newer_lower = newer_letters()
+        self._first_newer = chr(min(self._newer_lower, default=0x10FFFF))
+        for name in ("\\p{L}", "\\p{N}") if unknown else ():
+            pattern = pattern.replace(name, f"[{name}--[{unknown}]]")
+        self._all_pieces = regex.compile(pattern, regex.V1)
         characters = byte_characters()
         self._inner = [vocab.get(c) for c in characters]
         self._last = [vocab.get(c + end) for c in characters]
@@ -120,7 +143,10 @@ class WordBpe:
             if not part.isascii():
                 part = unicodedata.normalize("NFC", part)
             lower = part.lower() if "\u03a3" not in part else "".join(c.lower() for c in part)
-            for word in self._pieces.findall(lower):
+            pieces = self._pieces
+            if not lower.isascii() and max(lower) >= self._first_newer:
+                lower, pieces = lower.translate(self._newer_lower), self._all_pieces
+            for word in pieces.findall(lower):
                 ids += self.encode_word(word)
         return ids
 

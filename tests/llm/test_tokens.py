@@ -127,3 +127,11 @@ def test_file_is_seekable_zstandard_and_damage_is_noticed():
         list(read_token_file(io.BytesIO(bytes(damaged))))
     with pytest.raises(ValueError):
         list(read_token_file(io.BytesIO(data[:-1])))
+
+
+def test_every_character_has_the_ids_of_the_library(vocabulary, library):
+    codec = WordBpe(vocabulary)
+    points = [p for p in range(0x110000) if not 0xD800 <= p < 0xE000 and not chr(p).isspace()]
+    texts = [f"a{chr(p)}b" for p in points]
+    want = library.encode_batch_fast(texts, add_special_tokens=False)
+    assert [hex(p) for p, t, w in zip(points, texts, want) if codec.encode_chunk(t) != w.ids] == []
