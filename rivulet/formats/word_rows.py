@@ -25,7 +25,7 @@ from rivulet.formats.json_rows import (
     text_field,
     text_ok,
 )
-from rivulet.functions.json_values import one_json_value
+from rivulet.functions.json_values import accept_repeated_names, one_json_value
 from rivulet.functions.text import strict_int
 
 CHILD_SEP = ";"
@@ -91,7 +91,9 @@ def _is_null(i: int) -> Column:
 def decode_word_json(lines: DataFrame) -> DataFrame:
     """JSON-lines word rows. Empty lines are skipped; a line that is not one JSON
     object, or holds a value of the wrong JSON type, is quarantined. Missing
-    fields and JSON nulls give null; extra fields are ignored."""
+    fields and JSON nulls give null; extra fields are ignored, and of a repeated
+    name the last value counts."""
+    accept_repeated_names(lines.sparkSession)
     keep = [c for c in lines.columns if c != "line"]
     parsed = lines.filter(F.col("line") != "").select(*keep, one_json_value(F.col("line")).alias("_v"))
     v = F.col("_v")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 INT32_MIN = -(2**31)
@@ -21,6 +21,12 @@ INT32_MAX = 2**31 - 1
 TOO_WIDE = 2**63 - 1
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let objects that repeat a name be parsed in this session; the last value
+    of the name counts. Without it Spark's parser refuses such objects."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def utf8_text(payload: Column) -> Column:
     """The payload as text when it is valid UTF-8, else null."""
     return F.when(F.is_valid_utf8(payload), payload.cast("string"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.json_values import (
+    accept_repeated_names,
     fits_int32,
     kind,
     lenient_long,
@@ -49,8 +50,10 @@ def decode_records(records: DataFrame) -> DataFrame:
     Output: the decoded columns, ``reason`` (null for usable records) and
     ``value`` (the raw payload, kept only for unusable records so a following
     shuffle does not carry payloads of good records). Each payload is parsed
-    once; the wanted fields are read from a struct of small variants.
+    once; the wanted fields are read from a struct of small variants. Of a name
+    that an object repeats, the last value counts.
     """
+    accept_repeated_names(records.sparkSession)
     parsed = records.select(
         *POSITION,
         "ts",

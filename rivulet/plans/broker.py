@@ -14,7 +14,7 @@ from rivulet.operators.projection import columns_matching, project_by_pattern as
 from rivulet.operators.projection import project_by_position as by_position
 from rivulet.operators.running import position_blocks, running_count
 from rivulet.session import scratch_path
-from rivulet.sources.tables import read_table, table_path
+from rivulet.sources.tables import file_stamps, read_table, table_path
 from rivulet.streaming import broker_jobs as jobs
 from rivulet.streaming import state_readers
 from rivulet.streaming.upsert import read_latest
@@ -83,17 +83,23 @@ def weight_running_count_batch(spark: SparkSession, data_dir: str, block_width:
 
 # ------------------------------------------------------------ streaming counts
 
-_ROOTS: dict[tuple[str, str], str] = {}
+_RUNS: dict[tuple[str, str], tuple[str, dict]] = {}
 
 
 def counted_layout(spark: SparkSession, data_dir: str) -> jobs.CountLayout:
     """Bring the checkpointed counting pipeline up to date with the table.
 
     It keeps one folder per application and data folder, so a call counts only
-    the files that arrived since the one before."""
+    the files that arrived since the one before. If a file it counted has changed
+    or is gone, the table was rewritten and the count starts anew."""
+    source = table_path(data_dir, "broker_records")
+    files = file_stamps(spark, source)
     key = (spark.sparkContext.applicationId, data_dir)
-    root = _ROOTS.setdefault(key, scratch_path(spark, "weight_count"))
-    return jobs.run_weight_running_count(spark, table_path(data_dir, "broker_records"), root)
+    root, counted = _RUNS.get(key, (None, {}))
+    if root is None or not counted.items() <= files.items():
+        root = scratch_path(spark, "weight_count")
+    _RUNS[key] = root, files
+    return jobs.run_weight_running_count(spark, source, root)
 
 
 def weight_running_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,15 @@ nested CSV and JSON encoding, registration of file tables by name."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.formats import word_rows
 from rivulet.formats.json_rows import to_json_keep_nulls
 from rivulet.operators.projection import flatten_struct as flatten
+from rivulet.plans.stream_support import CSV_WRITE
 from rivulet.session import scratch_path
 from rivulet.sources.schemas import ACCOUNT_ROW, WORD_ROW
 from rivulet.sources.tables import read_table, stream_table
@@ -215,33 +218,32 @@ def register_file_table(
     options: dict[str, str] | None = None,
 ) -> None:
     """Register (or replace) an external file table in the catalog, so queries
-    address it by name. Lines that do not fit the schema are dropped by the
-    reader (``mode=DROPMALFORMED``)."""
-    opts = {"mode": "DROPMALFORMED"}
-    opts.update(options or {})
+    address it by name."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source=fmt, schema=schema, **opts)
-
-
-def table_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
-    """One row per registered table: table_name, n_rows = rows a query by name
-    returns. Every column is read, so the reader parses (and drops) lines that
-    do not fit the schema; a bare row count would skip parsing."""
-    parts = []
-    for n in names:
-        table = spark.table(n)
-        every_column = F.to_json(F.struct(*[F.col(f"`{c}`") for c in table.columns]))
-        parts.append(table.agg(F.count(every_column).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    spark.catalog.createTable(name, path=location, source=fmt, schema=schema, **(options or {}))
 
 
 FILE_TABLES = {
     "accounts": (ACCOUNT_ROW, "csv", "accounts_csv"),
     "words": (WORD_ROW, "json", "words_json"),
 }
+FILE_OPTIONS = {"csv": CSV_WRITE, "json": {"ignoreNullFields": "false"}}
+
+
+def file_table_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish landing folders as file tables and count what queries by name return.
+
+    Spark's own readers are laxer than the declared rules (they take a line with
+    too many cells, say). So a table's folder holds the lines that its decoder lets
+    through, written in the declared format; the others are quarantined."""
+    counts = []
+    for name, (schema, fmt, folder) in FILE_TABLES.items():
+        location = scratch_path(spark, folder)
+        usable = decode_folder(spark, data_dir, folder)[0]
+        usable.select(*schema.fieldNames()).write.format(fmt).options(**FILE_OPTIONS[fmt]).save(location)
+        register_file_table(spark, name, schema, fmt, location, FILE_OPTIONS[fmt])
+        counts.append(spark.table(name).select(F.lit(name).alias("table_name")).groupBy("table_name").agg(F.count("*").alias("n_rows")))
+    return reduce(DataFrame.union, counts)
 
 
 def nested_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

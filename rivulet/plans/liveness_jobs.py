@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import liveness
 from rivulet.session import scratch_path
 from rivulet.sources.tables import read_table, stream_table
+from rivulet.streaming.liveness_jobs import run_silence_alerts, silence_alerts
 from rivulet.streaming.runner import run_stream
 from rivulet.streaming.upsert import read_latest, upsert_batch
 
@@ -47,14 +48,11 @@ def inactive_workers(spark: SparkSession, data_dir: str, timeout_s: float = 10,
 
 
 def inactivity_alerts(spark: SparkSession, data_dir: str, timeout_s: float = 10) -> DataFrame:
-    """One alert per silence longer than the timeout, from a checkpointed
-    stream keeping per-worker receipts and a timer in its state."""
-    from rivulet.streaming.liveness_jobs import run_silence_alerts, silence_alerts
-
+    """One alert per silence longer than the timeout, from a checkpointed stream
+    whose table late receipts still revise."""
     root = scratch_path(spark, "silences")
-    run_silence_alerts(spark, stream_table(spark, data_dir, "heartbeats"), f"{root}/checkpoint", f"{root}/table",
-                       timeout_s)
-    return silence_alerts(spark, f"{root}/checkpoint", f"{root}/table", timeout_s)
+    run_silence_alerts(stream_table(spark, data_dir, "heartbeats"), f"{root}/checkpoint", f"{root}/table", timeout_s)
+    return silence_alerts(spark, f"{root}/table", timeout_s)
 
 
 def inactivity_alerts_batch(spark: SparkSession, data_dir: str, timeout_s: float = 10) -> DataFrame:

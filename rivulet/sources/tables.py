@@ -68,3 +68,10 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
+def file_stamps(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """Size and modification time of a table's file, or of each data file in its folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {f.getPath().getName(): (f.getLen(), f.getModificationTime()) for f in fs.listStatus(hadoop_path) if f.getPath().getName()[0] not in "._"}

@@ -1,81 +1,47 @@
 """Inactivity alerts as a checkpointed stream.
 
-``run_silence_alerts`` appends one row per closed silence (a gap between
-consecutive receipts longer than the timeout) once the watermark has passed
-its end, so rows stored late by less than the watermark delay change nothing
-and no alert is emitted twice across restarts. ``silence_alerts`` completes the
-picture when the input ends: gaps among receipts still pending in the state,
-and each worker's final open silence, judged against the greatest receipt of
-all workers.
+The stream keeps a table of silences (gaps between consecutive receipts longer
+than the timeout), upserted after every micro-batch. A receipt that arrives late,
+however late, revises the silence it falls in; repeats and restarts change nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rivulet.streaming.processors import SilenceTracker
 from rivulet.streaming.runner import run_stream
-from rivulet.streaming.state_readers import read_list_state, read_value_state
+from rivulet.streaming.upsert import read_latest, upsert_batch
 
-CLOSED_SCHEMA = T.StructType(
-    [
-        T.StructField("worker", T.StringType()),
-        T.StructField("silent_from_us", T.LongType()),
-        T.StructField("resumed_at_us", T.LongType()),
-    ]
-)
+CHANGES = "worker string, silent_from_us long, resumed_at_us long, holds boolean"
 
 
-def silence_stream(heartbeats: DataFrame, timeout_s: float, lateness: str) -> DataFrame:
-    return (
-        heartbeats.select("worker", "received_at", F.unix_micros("received_at").alias("received_us"))
-        .withWatermark("received_at", lateness)
-        .groupBy("worker")
-        .transformWithStateInPandas(
-            SilenceTracker(int(timeout_s * 1_000_000)), CLOSED_SCHEMA, "Append", "EventTime"
-        )
-    )
-
-
-def run_silence_alerts(
-    spark: SparkSession, heartbeats: DataFrame, checkpoint: str, sink: str, timeout_s: float = 10,
-    lateness: str = "1 hour",
-) -> None:
+def run_silence_alerts(heartbeats: DataFrame, checkpoint: str, table: str, timeout_s: float = 10) -> None:
     """Run the alert stream over ``heartbeats`` (a streaming DataFrame)."""
-    run_stream(silence_stream(heartbeats, timeout_s, lateness), checkpoint, sink)
-
-
-def _as_alerts(rows: DataFrame, timeout_s: float) -> DataFrame:
-    return rows.select(
+    receipts = heartbeats.select("worker", F.unix_micros("received_at").alias("received_us"))
+    changes = receipts.groupBy("worker").transformWithStateInPandas(SilenceTracker(round(timeout_s * 1_000_000)), CHANGES, "Append", "None")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch, batch_id, table, ["worker", "silent_from_us"])
+
+    run_stream(changes, checkpoint, foreach_batch=upsert)
+
+
+def silence_alerts(spark: SparkSession, table: str, timeout_s: float = 10) -> DataFrame:
+    """All silences so far, and each worker's last receipt when the greatest receipt
+    of all workers exceeds it by more than the timeout (``resumed_at`` null)."""
+    timeout_us = F.lit(round(timeout_s * 1_000_000))
+    rows = read_latest(spark, table, CHANGES)
+    if rows is None:
+        rows = spark.createDataFrame([], CHANGES)
+    last = rows.where("silent_from_us is null").select("worker", F.col("resumed_at_us").alias("silent_from_us"))
+    newest = last.select(F.max("silent_from_us")).scalar()
+    silent = last.where(newest - F.col("silent_from_us") > timeout_us).withColumn("resumed_at_us", F.lit(None).cast("long"))
+    closed = rows.where("silent_from_us is not null and holds").select(silent.columns)
+    return closed.union(silent).select(
         "worker",
         F.timestamp_micros("silent_from_us").alias("silent_from"),
-        F.timestamp_micros(F.col("silent_from_us") + F.lit(int(timeout_s * 1_000_000))).alias("alert_at"),
+        F.timestamp_micros(F.col("silent_from_us") + timeout_us).alias("alert_at"),
         F.timestamp_micros("resumed_at_us").alias("resumed_at"),
     )
-
-
-def silence_alerts(spark: SparkSession, checkpoint: str, sink: str, timeout_s: float = 10) -> DataFrame:
-    """All silences once the input has ended: the appended closed silences,
-    plus those among receipts still held in the state, plus each worker's last
-    receipt when the greatest receipt overall exceeds it by more than the
-    timeout (resumed_at null). Reads the checkpoint without changing it."""
-    timeout_us = int(timeout_s * 1_000_000)
-    closed = spark.read.schema(CLOSED_SCHEMA).parquet(sink)
-    last = read_value_state(spark, checkpoint, "last").select(
-        F.col("key").alias("worker"), F.col("value").alias("us")
-    )
-    pending = read_list_state(spark, checkpoint, "pending").select(
-        F.col("key").alias("worker"), F.explode("items").alias("us")
-    )
-    held = last.unionByName(pending)
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("worker").orderBy("us")
-    paired = held.withColumn("next_us", F.lead("us").over(w))
-    newest = held.select(F.max("us")).scalar()
-    tail = paired.filter(
-        F.coalesce(F.col("next_us"), newest) - F.col("us") > F.lit(timeout_us)
-    ).select("worker", F.col("us").alias("silent_from_us"), F.col("next_us").alias("resumed_at_us"))
-    return _as_alerts(closed.unionByName(tail), timeout_s)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -90,62 +91,77 @@ class CountAndTimes(StatefulProcessor):
         pass
 
 
-RECEIPT_STATE = T.StructType([T.StructField("us", T.LongType(), False)])
+DAY_US = 86_400_000_000
+PACKED_STATE = T.StructType([T.StructField("packed", T.BinaryType(), False)])
+
+
+def joined_runs(runs: np.ndarray, timeout_us: int) -> np.ndarray:
+    """Runs (first, last receipt) in order, with those at most the timeout apart joined."""
+    runs = runs[np.argsort(runs[:, 0], kind="stable")]
+    reach = np.maximum.accumulate(runs[:, 1])
+    starts = np.flatnonzero(np.append(True, runs[1:, 0] - reach[:-1] > timeout_us)[: len(runs)])
+    return np.column_stack([runs[starts, 0], reach[np.append(starts[1:], len(runs)) - 1]]) if len(runs) else runs
+
+
+def _silences(runs: np.ndarray) -> dict[int, int]:
+    return dict(zip(runs[:-1, 1].tolist(), runs[1:, 0].tolist()))
 
 
 class SilenceTracker(StatefulProcessor):
-    """Per worker: finds gaps between consecutive distinct receipts longer
-    than a timeout, emitting each once it can no longer change.
-
-    A receipt is final once the watermark has passed it: no row at or before
-    the watermark can still arrive. State: ``last`` = the newest final receipt
-    and ``pending`` = receipts after the watermark. Each batch (or the timer
-    set at the newest pending receipt) moves receipts the watermark has passed
-    from ``pending`` to final, emitting ``(silent_from, resumed_at)`` for each
-    final consecutive pair more than the timeout apart. Late rows within the
-    watermark delay therefore add and remove no alerts; gaps still pending when
-    the input ends are read from the state (``rivulet.operators.liveness``)."""
+    """Per worker: the silences longer than a timeout, whatever order receipts come in.
+
+    The state holds the worker's runs, stretches of receipts at most the timeout
+    apart: a map ``runs`` from the day a run begins to that day's runs, and ``days``,
+    the days in use. A receipt touches only the runs of its day and of the nearest
+    days before and after it. It extends a run, joins two, or begins one of its own
+    inside a silence, so a receipt that comes late revises the silence it falls in.
+
+    Emits what changed: a silence by its ``silent_from_us``, with ``holds`` false
+    when it is no longer one; and in a row without ``silent_from_us`` the worker's
+    last receipt so far."""
 
     def __init__(self, timeout_us: int):
         self.timeout_us = timeout_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.last = handle.getValueState("last", RECEIPT_STATE)
-        self.pending = handle.getListState("pending", RECEIPT_STATE)
-
-    def _settle(self, key, new_receipts, watermark_ms: int) -> Iterator[pd.DataFrame]:
-        pending = {int(r[0]) for r in self.pending.get()} if self.pending.exists() else set()
-        last = self.last.get()[0] if self.last.exists() else None
-        pending.update(int(v) for v in new_receipts if last is None or v > last)
-        limit_us = watermark_ms * 1000
-        final = sorted(v for v in pending if v <= limit_us)
-        rest = sorted(v for v in pending if v > limit_us)
-        chain = ([last] if last is not None else []) + final
-        silences = [(a, b) for a, b in zip(chain, chain[1:]) if b - a > self.timeout_us]
-        if final:
-            self.last.update((final[-1],))
-        self.pending.clear()
-        if rest:
-            self.pending.put([(v,) for v in rest])
-            self.handle.registerTimer(rest[-1] // 1000 + 1)
-        if silences:
-            yield pd.DataFrame(
-                {
-                    "worker": [key[0]] * len(silences),
-                    "silent_from_us": [a for a, _ in silences],
-                    "resumed_at_us": [b for _, b in silences],
-                }
-            )
+        self.days = handle.getValueState("days", PACKED_STATE)
+        self.runs = handle.getMapState("runs", T.StructType([T.StructField("day", T.LongType(), False)]), PACKED_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        receipts = []
-        for frame in rows:
-            receipts.extend(frame["received_us"].astype("int64").tolist())
-        yield from self._settle(key, receipts, timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._settle(key, [], timerValues.getCurrentWatermarkInMs())
+        added = np.zeros((0, 2), np.int64)
+        for chunk in rows:
+            at = chunk["received_us"].to_numpy("int64")
+            added = joined_runs(np.concatenate([added, np.column_stack([at, at])]), self.timeout_us)
+        if not len(added):
+            return
+        days = np.frombuffer(self.days.get()[0], np.int64) if self.days.exists() else np.zeros(0, np.int64)
+        first = np.maximum(np.searchsorted(days, added[:, 0] // DAY_US) - 1, 0)
+        last = np.searchsorted(days, added[:, 1] // DAY_US, side="right") + 1
+        near = sorted({day for a, b in zip(first, last) for day in days[a:b].tolist()})
+        held = [np.frombuffer(self.runs.getValue((day,))[0], np.int64).reshape(-1, 2) for day in near]
+        old = np.concatenate([np.zeros((0, 2), np.int64), *held])
+        new = joined_runs(np.concatenate([old, added]), self.timeout_us)
+
+        begun = new[:, 0] // DAY_US
+        now = np.unique(begun)
+        for day in now.tolist():
+            self.runs.updateValue((day,), (new[begun == day].tobytes(),))
+        for day in set(near) - set(now.tolist()):
+            self.runs.removeKey((day,))
+        kept = np.union1d(np.setdiff1d(days, near), now)
+        if not np.array_equal(kept, days):
+            self.days.update((kept.tobytes(),))
+
+        before, after = _silences(old), _silences(new)
+        out = [(start, None, False) for start in before.keys() - after.keys()]
+        out += [(start, end, True) for start, end in after.items() if before.get(start) != end]
+        if kept[-1] == now[-1]:
+            out.append((None, int(new[-1, 1]), True))
+        if out:
+            starts, ends, holds = zip(*out)
+            yield pd.DataFrame(
+                {"worker": key[0], "silent_from_us": pd.array(starts, "Int64"), "resumed_at_us": pd.array(ends, "Int64"), "holds": holds}
+            )
 
     def close(self) -> None:
         pass

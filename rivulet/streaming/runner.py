@@ -31,7 +31,8 @@ def ship_package(spark: SparkSession) -> None:
     Stateful processors and UDFs are pickled by reference, so workers import
     ``rivulet`` themselves. When the package is installed on the cluster this
     is a no-op; when it runs from a source tree it is zipped once per
-    application and shipped with ``addPyFile``.
+    application and shipped with ``addPyFile``. Spark's driver also starts a
+    worker for stateful processors, which takes the package from its folder.
     """
     app_id = spark.sparkContext.applicationId
     if app_id in _SHIPPED:
@@ -40,6 +41,9 @@ def ship_package(spark: SparkSession) -> None:
     if "site-packages" in package_dir or "dist-packages" in package_dir:
         _SHIPPED.add(app_id)
         return
+    environment = spark.sparkContext.environment
+    paths = [os.path.dirname(package_dir), *filter(None, [environment.get("PYTHONPATH")])]
+    environment["PYTHONPATH"] = os.pathsep.join(paths)
     bundle_dir = tempfile.mkdtemp(prefix="rivulet-code-")
     bundle = os.path.join(bundle_dir, "rivulet.zip")
     with zipfile.ZipFile(bundle, "w") as zf:

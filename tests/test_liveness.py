@@ -1,8 +1,15 @@
 import datetime as dt
+import os
+import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from rivulet.operators import liveness
+from rivulet.sources.schemas import HEARTBEATS
+from rivulet.sources.tables import stream_parquet
+from rivulet.streaming.liveness_jobs import run_silence_alerts, silence_alerts
+from rivulet.streaming.processors import joined_runs
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -52,37 +59,33 @@ def test_last_seen_text(spark):
     assert hb.select(F.count("*")).first()[0] == 2
 
 
-def test_streamed_alerts_equal_batch_with_late_rows_and_restart(spark, workdir):
-    import os
-    import time
+def _silent(alerts):
+    return sorted((r.worker, (r.silent_from - T0).total_seconds(), r.resumed_at and (r.resumed_at - T0).total_seconds()) for r in alerts.where("worker = 'w'").collect())
 
-    from rivulet.sources.schemas import HEARTBEATS
-    from rivulet.sources.tables import stream_parquet
-    from rivulet.streaming.liveness_jobs import run_silence_alerts, silence_alerts
 
-    # Made-up receipts in three files; the third file holds a late row (w1 at
-    # 15 s) that splits nothing and a repeat, plus later beats.
-    parts = [
-        [("w1", 0), ("w1", 10), ("w1", 40), ("w2", 0), ("w2", 5)],
-        [("w1", 45), ("w2", 30), ("w2", 30), ("w3", 100)],
-        [("w1", 15), ("w1", 90), ("w2", 200), ("w1", 40)],
-    ]
-    source = os.path.join(workdir, "hb")
-    for part in parts:
+def test_late_receipts_revise_streamed_alerts_across_restarts(spark, workdir):
+    rng = random.Random(4)
+    # Made-up receipts in four files, hours and days late, with repeats.
+    late = [[("w", 0), ("w", 18_000), ("w", 18_001)], [("w", 3600), ("w", 18_000)], [("w", 18_006), ("w", 17_995)], [("w", 3605), ("w", 3611)]]
+    for worker in ("a", "b"):
+        spread = sorted(rng.choice([0, 90_000, 400_000]) + rng.randrange(900) for _ in range(160))
+        for at in spread:
+            late[rng.randrange(4)].append((worker, at))
+    source, checkpoint, table = (os.path.join(workdir, n) for n in ("hb", "ck", "table"))
+    for n, part in enumerate(late):
         _beats(spark, part).coalesce(1).write.mode("append").parquet(source)
-        time.sleep(1.1)
-    checkpoint, sink = os.path.join(workdir, "ck"), os.path.join(workdir, "out")
-    for _ in range(2):
-        stream = stream_parquet(spark, source, HEARTBEATS, max_files_per_trigger=1)
-        run_silence_alerts(spark, stream, checkpoint, sink, 10, lateness="1 minute")
-    got = sorted(
-        (r.worker, (r.silent_from - T0).seconds, None if r.resumed_at is None else (r.resumed_at - T0).seconds)
-        for r in silence_alerts(spark, checkpoint, sink, 10).collect()
-    )
-    everything = _beats(spark, [b for part in parts for b in part])
-    want = sorted(
-        (r.worker, (r.silent_from - T0).seconds, None if r.resumed_at is None else (r.resumed_at - T0).seconds)
-        for r in liveness.silences(everything, 10).collect()
-    )
-    assert got == want
-    assert ("w1", 15, 40) in got
+        run_silence_alerts(stream_parquet(spark, source, HEARTBEATS), checkpoint, table, 10)
+        if n == 1:
+            assert _silent(silence_alerts(spark, table, 10))[:2] == [("w", 0.0, 3600.0), ("w", 3600.0, 18_000.0)]
+    everything = _beats(spark, [b for part in late for b in part])
+    got = [tuple(map(str, r)) for r in silence_alerts(spark, table, 10).collect()]
+    assert sorted(got) == sorted(tuple(map(str, r)) for r in liveness.silences(everything, 10).collect())
+
+
+def test_runs_of_receipts():
+    rng = np.random.default_rng(1)
+    for _ in range(50):
+        at = rng.integers(0, 300, 40)
+        runs = joined_runs(np.column_stack([at, at]), 10)
+        gaps = np.flatnonzero(np.diff(np.sort(at)) > 10)
+        assert (runs[:-1, 1] == np.sort(at)[gaps]).all() and (runs[1:, 0] == np.sort(at)[gaps + 1]).all()

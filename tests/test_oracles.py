@@ -29,6 +29,7 @@ JOBS = {
     "project_by_position": broker.project_by_position,
     "json_table_scan": file_jobs.json_table_scan,
     "csv_table_scan": file_jobs.csv_table_scan,
+    "file_table_register": file_jobs.file_table_register,
     "exam_name_join": file_jobs.exam_name_join,
     "header_body_wrap": file_jobs.header_body_wrap,
     "nested_csv_decode": file_jobs.nested_csv_decode,
