@@ -16,7 +16,8 @@ from rivulet.operators.running import position_blocks, running_count
 from rivulet.session import scratch_path
 from rivulet.sources.tables import file_stamps, read_table, table_path
 from rivulet.streaming import broker_jobs as jobs
-from rivulet.streaming import state_readers
+from rivulet.streaming import handover, state_readers
+from rivulet.streaming.progress import read_progress
 from rivulet.streaming.upsert import read_latest
 
 # Weights looked up in the count state by ``count_state_lookup`` by default:
@@ -140,6 +141,28 @@ def source_offsets_read(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def count_state_handover(spark: SparkSession, data_dir: str, stops: DataFrame | None = None) -> DataFrame:
+    """The weight count stopped at ``stops`` (topic, partition, offset; by default
+    half-way) and handed over to a new job that counts the rest."""
+    source, root = table_path(data_dir, "broker_records"), scratch_path(spark, "handover")
+    stops = handover.middle_offsets(records(spark, data_dir)) if stops is None else stops
+    old = handover.run_count_until(spark, source, f"{root}/old", stops)
+    return handover.handover_report(spark, handover.run_taken_over_count(spark, source, old, f"{root}/new"))
+
+
+def weight_stream_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input rows, duration and state size of every micro-batch in which the
+    counting pipeline took in records. The state is that of its first stream, which
+    remembers the positions it has seen."""
+    return read_progress(spark, counted_layout(spark, data_dir).progress)
+
+
+def count_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each micro-batch of the count changed each weight's count."""
+    layout = counted_layout(spark, data_dir)
+    return state_readers.count_changes(spark, layout.count_checkpoint, layout.totals, "weight")
+
+
 def state_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stateful operators of the running count's checkpoint, their state names
     and key counts."""

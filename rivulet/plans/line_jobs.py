@@ -3,7 +3,7 @@ tables, word counts, user functions and lookups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,12 +13,14 @@ from rivulet.functions.time import epoch_seconds_now, stamp_epoch_seconds, with_
 from rivulet.functions.udfs import FourNameLookup, TimesTen, column_counter
 from rivulet.functions.json_values import fits_int32
 from rivulet.operators import parsing
+from rivulet.operators.as_of import join_as_of
 from rivulet.operators.schema_check import check_insert, converted
 from rivulet.plans.stream_support import CSV_READ, CSV_WRITE, run_to_table, run_with_quarantine, socket_stream
 from rivulet.session import scratch_path
 from rivulet.sources.schemas import SOCKET_LINES
 from rivulet.sources.schemas import ITEM_VERSIONS
 from rivulet.sources.tables import read_table, stream_parquet, stream_table, table_path
+from rivulet.streaming.logged_sink import read_log, run_logged
 from rivulet.streaming.runner import run_stream, ship_package
 from rivulet.streaming.upsert import read_latest, upsert_batch
 
@@ -37,6 +39,14 @@ def deliver_lines(spark: SparkSession, source: str, checkpoint: str, sink: str,
     run_stream(stream, checkpoint, sink)
 
 
+def sink_commit_log(spark: SparkSession, data_dir: str, failing: tuple[tuple[int, int], ...] = ((0, 1),)) -> DataFrame:
+    """Deliver every line through a sink that logs how each attempt at a batch
+    ended. ``failing`` names attempts (batch, attempt) that break off half-way."""
+    root = scratch_path(spark, "logged_lines")
+    run_logged(socket_stream(spark, data_dir), f"{root}/checkpoint", f"{root}/sink", failing)
+    return read_log(spark, f"{root}/sink").drop("files")
+
+
 # ------------------------------------------------------------ words
 
 
@@ -330,22 +340,26 @@ def item_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_as_of(requests: DataFrame, dimension: DataFrame) -> DataFrame:
     """Join each request to the dimension version in effect at its
-    ``proc_time``: the greatest ``valid_from`` at or before it (inner join).
-
-    The equi-join on item_id is planned by Spark from measured sizes (a hot
-    item on the request side is split by AQE's skew handling when the join
-    shuffles); the version choice is a ``max_by`` per request line, which
-    aggregates partially before its shuffle."""
-    candidates = requests.join(
-        dimension.select(
-            F.col("item_id").alias("dim_item_id"), "item_name", "valid_from"
-        ),
-        (F.col("item_id") == F.col("dim_item_id")) & (F.col("valid_from") <= F.col("proc_time")),
-        "inner",
+    ``proc_time``: the greatest ``valid_from`` at or before it (inner join)."""
+    found = join_as_of(requests, dimension, "item_id", "proc_time", "valid_from").where("version is not null")
+    return found.select("line_id", "item_id", F.col("version.item_id").alias("dim_item_id"), "version.item_name", "proc_time")
+
+
+def item_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of the item dimension with the period in which it is valid and
+    the requests that it answered. Lines that are no item id are quarantined."""
+    lines = parsing.lines_of(read_table(spark, data_dir, "socket_lines"), "items")
+    requests = lines.select("line_id", strict_int(F.col("line")).alias("item_id"), "received_at", "line")
+    write_quarantine(requests.where("item_id is null"), scratch_path(spark, "item_usage_quarantine"), 0, "not_int32")
+    versions = read_table(spark, data_dir, "item_versions").distinct()
+    answered = join_as_of(requests.where("item_id is not null").drop("line"), versions, "item_id", "received_at", "valid_from")
+    usage = answered.where("version is not null").groupBy("version.item_id", "version.valid_from").agg(
+        F.count("*").alias("requests"), F.min("received_at").alias("first_request"), F.max("received_at").alias("last_request")
+    )
+    ends = F.lead("valid_from").over(Window.partitionBy("item_id").orderBy("valid_from"))
+    return versions.withColumn("valid_to", ends).join(usage, ["item_id", "valid_from"], "left").select(
+        "item_id", "valid_from", "valid_to", "item_name", F.coalesce("requests", F.lit(0)).alias("requests"), "first_request", "last_request"
     )
-    return candidates.groupBy("line_id", "item_id", "proc_time").agg(
-        F.max_by(F.struct("dim_item_id", "item_name"), "valid_from").alias("v")
-    ).select("line_id", "item_id", "v.dim_item_id", "v.item_name", "proc_time")
 
 
 def item_lookup_join(spark: SparkSession, data_dir: str, dimension_path: str | None = None) -> DataFrame:

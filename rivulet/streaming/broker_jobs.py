@@ -20,6 +20,7 @@ and lets several consumers (counts, totals, merges) reuse one decode.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ from rivulet.sources.tables import stream_parquet
 from rivulet.operators.running import position_blocks
 from rivulet.streaming.keyed_counts import start_keyed_running_count
 from rivulet.streaming.processors import CountAndTimes, KeyCounter
+from rivulet.streaming.progress import recorded_progress
 from rivulet.streaming.runner import await_stream, run_stream, start_stream
 from rivulet.streaming.upsert import upsert_batch
 
@@ -95,6 +97,10 @@ class CountLayout:
     def number_totals(self) -> str:
         return f"{self.root}/tables/number_totals"
 
+    @property
+    def progress(self) -> str:
+        return f"{self.root}/progress"
+
     @property
     def totals(self) -> str:
         return f"{self.root}/tables/weight_totals"
@@ -105,9 +111,11 @@ def decode_stream(
     source: str,
     topic: str | None = None,
     max_files_per_trigger: int | None = None,
+    choose: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> DataFrame:
-    """Raw broker records from ``source`` (file or folder), decoded, one row per position."""
-    records = stream_parquet(spark, source, BROKER_RECORDS, max_files_per_trigger)
+    """Raw broker records from ``source`` (file or folder), decoded, one row per
+    position. ``choose`` may leave out records before they are decoded."""
+    records = choose(stream_parquet(spark, source, BROKER_RECORDS, max_files_per_trigger))
     return distinct_positions(decode_records(topic_filter(records, topic)))
 
 
@@ -117,18 +125,21 @@ def run_decode(
     layout: CountLayout,
     topic: str | None = None,
     max_files_per_trigger: int | None = None,
+    choose: Callable[[DataFrame], DataFrame] = lambda records: records,
+    query_name: str | None = None,
 ) -> None:
     """Stage 1: append decoded, de-duplicated records. Usable records land in
     partition ``status=ok``; unusable ones, with raw value and reason, in
     ``status=quarantine`` - the quarantine table. One exactly-once file sink
     writes both, so a batch's rows commit together."""
-    decoded = decode_stream(spark, source, topic, max_files_per_trigger)
+    decoded = decode_stream(spark, source, topic, max_files_per_trigger, choose)
     status = F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("quarantine"))
     run_stream(
         decoded.withColumn("status", status),
         layout.decode_checkpoint,
         layout.decoded,
         partition_by=["status"],
+        query_name=query_name,
     )
 
 
@@ -151,9 +162,10 @@ def usable_decoded_stream(spark: SparkSession, layout: CountLayout, max_files_pe
 OFFSET_BLOCK = 65536
 
 
-def start_count(spark: SparkSession, layout: CountLayout) -> StreamingQuery:
+def start_count(spark: SparkSession, layout: CountLayout, saved: DataFrame | None = None) -> StreamingQuery:
     """Stage 2: per-weight ``count`` state, with the totals table upserted after
-    every micro-batch.
+    every micro-batch. The state begins with the counts of ``saved`` (weight,
+    count), if given.
 
     It takes whole stage-1 batches (the decoded table's sink log commits a
     batch's files together); the batch size is bounded at stage 1."""
@@ -166,6 +178,7 @@ def start_count(spark: SparkSession, layout: CountLayout) -> StreamingQuery:
             T.StructType([T.StructField("weight", T.IntegerType()), T.StructField("count", T.LongType())]),
             "Append",
             "None",
+            initialState=None if saved is None else saved.groupBy("weight"),
         )
     )
 
@@ -206,9 +219,11 @@ def run_weight_running_count(
 ) -> CountLayout:
     """Entry point: run both stages over ``source`` (a Parquet file or folder of
     broker records) with all checkpoints and tables under ``checkpoint_folder``.
-    Calling it again with the same folder resumes without recounting."""
+    Calling it again with the same folder resumes without recounting. The figures
+    of every micro-batch that took in records are kept below ``layout.progress``."""
     layout = CountLayout(checkpoint_folder.rstrip("/"))
-    run_decode(spark, source, layout, topic, max_files_per_trigger)
+    with recorded_progress(spark, layout.progress) as name:
+        run_decode(spark, source, layout, topic, max_files_per_trigger, query_name=name)
     # The count and numbering streams read the same decoded table independently.
     queries = [start_count(spark, layout), start_number(spark, layout)]
     for query in queries:

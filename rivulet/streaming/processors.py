@@ -180,6 +180,9 @@ class KeyCounter(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.count = handle.getValueState("count", COUNT_STATE)
 
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.count.update((int(initialState["count"].iloc[0]),))
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         added = sum(len(chunk) for chunk in rows)
         if not added:

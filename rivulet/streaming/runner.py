@@ -67,12 +67,15 @@ def start_stream(
     processing_time: str | None = None,
     partition_by: list[str] | None = None,
     shuffle_partitions: int | None = None,
+    query_name: str | None = None,
 ) -> StreamingQuery:
     """Start a query with a stable checkpoint; ``availableNow`` unless a
     processing-time trigger is given."""
     spark = df.sparkSession
     ship_package(spark)
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+    if query_name:
+        writer = writer.queryName(query_name)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     else:

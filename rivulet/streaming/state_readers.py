@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -225,3 +225,17 @@ def source_offsets_from_files(
         .groupBy(topic, partition)
         .agg(F.max(offset).alias(offset))
     )
+
+
+def count_changes(spark: SparkSession, checkpoint: str, totals: str, key: str) -> DataFrame:
+    """What each committed batch of a keyed count changed: batch_id, key, added, count.
+
+    The state store forgets old batches. The totals table keeps each batch's new
+    counts, which the same batch wrote from its state; batches that the checkpoint
+    doesn't know as committed are left out."""
+    last = committed_batches(spark, checkpoint).select(F.max("batch_id")).scalar()
+    changes = spark.read.schema(f"{key} int, count long").parquet(f"{totals}/changes=*")
+    batch = F.regexp_extract("_metadata.file_path", "/changes=([0-9]+)/", 1).cast("long")
+    changes = changes.select(batch.alias("batch_id"), F.col(key).alias("key"), "count").where(F.col("batch_id") <= last)
+    before = F.lag("count", 1, 0).over(Window.partitionBy("key").orderBy("batch_id"))
+    return changes.select("batch_id", "key", (F.col("count") - before).alias("added"), "count")

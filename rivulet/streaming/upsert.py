@@ -25,6 +25,11 @@ def hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = hadoop_fs(spark, path)
+    return fs.exists(hpath)
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Batch ids of the snapshots that finished writing, ascending."""
     fs, root = hadoop_fs(spark, table)
