@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
-# Marks an integer too wide for BIGINT; it is outside every 32-bit range check.
-TOO_WIDE = 2**63 - 1
 
 
 def accept_repeated_names(spark: SparkSession) -> None:
@@ -80,11 +78,8 @@ def node_integer(node: Column, node_kind: Column | None = None) -> Column:
 
 
 def _integer_text_to_long(text: Column) -> Column:
-    """'-12' or '+12' (already validated) to BIGINT; TOO_WIDE beyond 18 digits."""
-    digits = F.regexp_replace(text, r"^[+-]?0*", "")
-    return F.when(F.length(digits) > 18, F.lit(TOO_WIDE)).otherwise(
-        F.regexp_replace(text, r"^\+", "").cast("bigint")
-    )
+    """'-12' or '+12' (already validated) to BIGINT; null if it is too wide."""
+    return F.regexp_replace(text, r"^\+", "").try_cast("bigint")
 
 
 def lenient_long(node: Column, node_kind: Column | None = None) -> Column:
@@ -95,8 +90,8 @@ def lenient_long(node: Column, node_kind: Column | None = None) -> Column:
     * ``true`` is 1, ``false`` 0
     * null, other text, arrays, objects or a missing node give 0
 
-    Numbers too wide for BIGINT give ``TOO_WIDE``, which fails every 32-bit
-    check. ``node_kind`` may pass the node's precomputed ``kind``.
+    Numbers too wide for BIGINT give null. ``node_kind`` may pass the node's
+    precomputed ``kind``.
     """
     k = kind(node) if node_kind is None else node_kind
     as_text = F.try_variant_get(node, "$", "string")
@@ -115,7 +110,7 @@ def lenient_long(node: Column, node_kind: Column | None = None) -> Column:
         .when(k.startswith("DECIMAL"), _integer_text_to_long(integer_part))
         .when(
             k == "DOUBLE",
-            F.when(F.abs(as_double) < F.lit(9.0e18), as_double.cast("bigint")).otherwise(F.lit(TOO_WIDE)),
+            F.when(F.abs(as_double) < F.lit(2.0**63), as_double.cast("bigint")),
         )
         .otherwise(F.lit(0).cast("bigint"))
     )

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.json_values import (
     accept_repeated_names,
-    fits_int32,
     kind,
     lenient_long,
     node_integer,
@@ -44,8 +43,9 @@ QUARANTINE_COLUMNS = ["topic", "partition", "offset", "reason", "value"]
 VALUE_FIELDS = ["weight", "station", "unit", "seq"]
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """Decode every record, keeping unusable ones with a ``reason``.
+def decode_records(records: DataFrame, weight_type: str = "int") -> DataFrame:
+    """Decode every record, keeping unusable ones with a ``reason``. A weight that
+    ``weight_type`` (``int`` or ``bigint``) can't hold makes a record unusable.
 
     Output: the decoded columns, ``reason`` (null for usable records) and
     ``value`` (the raw payload, kept only for unusable records so a following
@@ -84,7 +84,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.col("_bad_json"), F.lit("bad_json"))
-        .when(~fits_int32(F.col("_weight")), F.lit("weight_range"))
+        .when(F.col("_weight").try_cast(weight_type).isNull(), F.lit("weight_range"))
     )
     settled = fields.select(
         *POSITION,
@@ -108,7 +108,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         *POSITION,
         "ts",
         *[F.when(ok, F.col(c)).alias(c) for c in ["key_station", "station", "unit", "seq"]],
-        F.when(ok, F.col("weight").cast("int")).alias("weight"),
+        F.when(ok, F.col("weight").cast(weight_type)).alias("weight"),
         "reason",
         F.when(~ok, F.col("value")).alias("value"),
     ).select(*DECODED_COLUMNS, "reason", "value")

@@ -72,6 +72,35 @@ def silences(heartbeats: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_S) -> Dat
     )
 
 
+DAY_US = 86_400_000_000
+
+
+def daily_availability(heartbeats: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """Per worker and UTC day: observed seconds active and inactive, and outages
+    (silences whose alert falls on that day).
+
+    From a receipt to the next one, or to the table's greatest receipt, a worker is
+    active for the timeout and inactive for the rest. Each such span is divided
+    among the days that it touches."""
+    end = heartbeats.select(F.max("received_at")).scalar()
+    start_us, end_us = F.unix_micros("received_at"), F.unix_micros(F.coalesce("next_at", end))
+    spans = receipts_with_next(heartbeats).select("worker", start_us.alias("a"), end_us.alias("b"))
+    spans = spans.withColumn("expiry", F.least(F.col("a") + round(timeout_s * 1_000_000), F.col("b")))
+    day_of = lambda us: F.floor(us / DAY_US)
+    days = spans.select("*", F.explode(F.sequence(day_of(F.col("a")), day_of(F.col("b")))).alias("day"))
+
+    def within(start: str, stop: str) -> Column:
+        low, high = F.col("day") * DAY_US, (F.col("day") + 1) * DAY_US
+        return F.greatest(F.least(F.col(stop), high) - F.greatest(F.col(start), low), F.lit(0))
+
+    outage = (F.col("expiry") < F.col("b")) & (day_of(F.col("expiry")) == F.col("day"))
+    return days.groupBy("worker", F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int")).alias("day")).agg(
+        (F.sum(within("a", "expiry")) / 1e6).alias("active_seconds"),
+        (F.sum(within("expiry", "b")) / 1e6).alias("inactive_seconds"),
+        F.count_if(outage).alias("outages"),
+    )
+
+
 def gap_summary(heartbeats: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Per worker: beats, first_seen, last_seen, longest_gap_seconds (null for a
     single receipt), silences (gaps strictly longer than the timeout)."""

@@ -18,7 +18,8 @@ from rivulet.sources.tables import file_stamps, read_table, table_path
 from rivulet.streaming import broker_jobs as jobs
 from rivulet.streaming import handover, state_readers
 from rivulet.streaming.progress import read_progress
-from rivulet.streaming.upsert import read_latest
+from rivulet.streaming.replay import replay_quarantine
+from rivulet.streaming.upsert import read_latest, write_snapshot
 
 # Weights looked up in the count state by ``count_state_lookup`` by default:
 # a hot weight, zero, a repeated key and keys unlikely to be held.
@@ -186,6 +187,24 @@ def value_list_state_read(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def broker_compacted_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest value of each key in its topic partition, from a table that the
+    stream of records keeps current. A record without a value deletes its key."""
+    root = scratch_path(spark, "compacted")
+    jobs.run_compaction(spark, table_path(data_dir, "broker_records"), root)
+    return jobs.read_compacted(spark, root)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each quarantined record when they were decoded again with
+    64-bit weights."""
+    root = scratch_path(spark, "replay")
+    decoded = decoded_positions(spark, data_dir)
+    write_snapshot(ops.usable(decoded).withColumn("weight", F.col("weight").cast("bigint")), 0, f"{root}/decoded")
+    write_snapshot(ops.quarantined(decoded), 0, f"{root}/quarantine")
+    return replay_quarantine(records(spark, data_dir), f"{root}/decoded", f"{root}/quarantine")
+
+
 def broker_ingest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded records merged by position into a target table; run twice over
     the same input to show that reruns add nothing."""

@@ -15,7 +15,7 @@ from rivulet.functions.json_values import fits_int32
 from rivulet.operators import parsing
 from rivulet.operators.as_of import join_as_of
 from rivulet.operators.schema_check import check_insert, converted
-from rivulet.plans.stream_support import CSV_READ, CSV_WRITE, run_to_table, run_with_quarantine, socket_stream
+from rivulet.plans.stream_support import CSV_READ, CSV_WRITE, insert_into_table, run_to_table, run_with_quarantine, socket_stream
 from rivulet.session import scratch_path
 from rivulet.sources.schemas import SOCKET_LINES
 from rivulet.sources.schemas import ITEM_VERSIONS
@@ -200,10 +200,15 @@ def ops_lines_to_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_with_quarantine(parsed, "ops_json", fmt="json", schema=schema)
 
 
-def product_lines_to_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_lines_to_csv_table(
+    spark: SparkSession, data_dir: str, table: str = "product_values", root: str | None = None
+) -> DataFrame:
     """Product lines through two named view stages (``id * 2``, then ``+ 3``),
-    appended by position to a CSV table ``(c1 INT, c2 STRING)``. Short lines,
-    bad ids and results outside 32 bits go to the quarantine partition."""
+    inserted by position into the CSV table ``table`` of the catalog, which a query
+    reads by name. Short lines, bad ids and results outside 32 bits are quarantined.
+
+    With the ``root`` of an earlier call the insert resumes; without it the table
+    is declared anew."""
     parsed = parsing.parse_id_text(socket_stream(spark, data_dir, "products"), "product_id", "product_name")
     parsed.createOrReplaceTempView("product_lines")
     spark.sql(
@@ -216,11 +221,12 @@ def product_lines_to_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "reason",
         F.coalesce(F.col("reason"), F.when(~fits_int32(F.col("result")), F.lit("result_out_of_range"))),
     )
-    by_position = checked.select(
-        "line_id", F.col("result").try_cast("int"), "product_name", "line", "reason"
-    ).toDF("line_id", "c1", "c2", "line", "reason")
-    return run_with_quarantine(by_position, "products_csv", fmt="csv", schema="line_id bigint, c1 int, c2 string",
-                               options=CSV_WRITE, read_options=CSV_READ)
+    by_position = checked.select("line_id", F.col("result").try_cast("int").alias("result"), "product_name", "line", "reason")
+    if root is None:
+        root = scratch_path(spark, "products_csv")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    insert_into_table(by_position, table, "line_id bigint, c1 int, c2 string", "csv", root, CSV_WRITE)
+    return spark.table(table)
 
 
 def stamp_lines_to_epoch(spark: SparkSession, data_dir: str) -> DataFrame:

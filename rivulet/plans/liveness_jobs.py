@@ -60,6 +60,11 @@ def inactivity_alerts_batch(spark: SparkSession, data_dir: str, timeout_s: float
     return liveness.silences(heartbeats(spark, data_dir), timeout_s)
 
 
+def worker_availability_daily(spark: SparkSession, data_dir: str, timeout_s: float = 10) -> DataFrame:
+    """How long each worker was active and inactive on each UTC day."""
+    return liveness.daily_availability(heartbeats(spark, data_dir), timeout_s)
+
+
 def heartbeat_gaps(spark: SparkSession, data_dir: str, timeout_s: float = 10) -> DataFrame:
     """Per-worker rhythm: beats, first/last receipt, longest gap, silences."""
     return liveness.gap_summary(heartbeats(spark, data_dir), timeout_s)

@@ -33,6 +33,24 @@ def triple_subject_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return triples.groupBy("s").agg(F.count("s").alias("n"))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that the same users order, over both order streams, with
+    ``lift``: how much more often than if products were chosen independently.
+
+    Orders are reduced to one row for each user and product first, so repeated
+    orders cost nothing in the join."""
+    orders = read_table(spark, data_dir, "order_events").where("product is not null")
+    has = orders.select("user", "product").distinct()
+    users = has.groupBy("product").agg(F.count("*").alias("users"))
+    all_users = has.select(F.count_distinct("user")).scalar()
+    pairs = has.withColumnRenamed("product", "product_a").join(has.withColumnRenamed("product", "product_b"), "user").where("product_a < product_b")
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("users_both"))
+    for side in "ab":
+        pairs = pairs.join(users.toDF(f"product_{side}", f"users_{side}"), f"product_{side}")
+    lift = F.col("users_both") * all_users / (F.col("users_a") * F.col("users_b"))
+    return pairs.select("product_a", "product_b", "users_a", "users_b", "users_both", lift.alias("lift"))
+
+
 def orders_union(spark: SparkSession, data_dir: str, orders: DataFrame | None = None) -> DataFrame:
     """Stream A orders with amount > 2 and stream B orders with amount < 2,
     combined by position, duplicates kept. Works on a table or a stream."""

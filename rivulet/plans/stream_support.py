@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rivulet.operators.parsing import lines_of
 from rivulet.session import scratch_path
@@ -43,6 +44,22 @@ def run_to_table(
     return reader.options(**(read_options or {})).format(fmt).load(f"{root}/table")
 
 
+def insert_into_table(parsed: DataFrame, table: str, schema: str, fmt: str, root: str, options: dict[str, str]) -> None:
+    """Insert a parsing stream by position into the catalog table ``table``.
+
+    ``parsed`` has the table's columns in order, whatever their names, then
+    ``line_id``, ``line`` and ``reason``. The table is declared with ``schema`` if it
+    isn't yet, with its files below ``root``. Rows with a ``reason`` go to
+    ``root/quarantine``. Calling it again with the same ``root`` inserts only new rows."""
+    spark, names = parsed.sparkSession, StructType.fromDDL(schema).fieldNames()
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=f"{root}/table", source=fmt, schema=StructType.fromDDL(schema), **options)
+    good = parsed.where("reason is null").select(*(F.col(c).alias(n) for c, n in zip(parsed.columns, names)))
+    run_stream(good, f"{root}/checkpoint", table=table, fmt=fmt, options=options)
+    bad = parsed.where("reason is not null").select("line_id", "line", "reason")
+    run_stream(bad, f"{root}/quarantine-checkpoint", f"{root}/quarantine")
+
+
 def run_with_quarantine(
     parsed: DataFrame, purpose: str, fmt: str = "parquet", schema: str | None = None, read_options=None, **kwargs
 ) -> DataFrame:

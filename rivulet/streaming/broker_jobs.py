@@ -36,7 +36,7 @@ from rivulet.streaming.keyed_counts import start_keyed_running_count
 from rivulet.streaming.processors import CountAndTimes, KeyCounter
 from rivulet.streaming.progress import recorded_progress
 from rivulet.streaming.runner import await_stream, run_stream, start_stream
-from rivulet.streaming.upsert import upsert_batch
+from rivulet.streaming.upsert import read_latest, upsert_batch
 
 DECODED_SCHEMA = T.StructType(
     [
@@ -272,3 +272,31 @@ def run_hourly_weights(
 
     run_stream(totals, f"{layout.root}/checkpoints/hourly", output_mode="update", foreach_batch=upsert)
     return table
+
+
+COMPACTED = "topic string, partition int, key binary, latest struct<offset: bigint, ts: timestamp, value: binary>"
+
+
+def run_compaction(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> None:
+    """Keep the record with the greatest offset of each key in its topic partition.
+
+    The stream's state remembers deleted keys too, so a copy of an older record
+    that arrives late doesn't bring one back. Records without a key go to
+    ``folder/without_key``, once a position. Calling it again resumes."""
+    records = stream_parquet(spark, source, BROKER_RECORDS, max_files_per_trigger)
+    latest = F.max_by(F.struct("offset", "ts", "value"), "offset").alias("latest")
+    changes = records.where("key is not null").groupBy("topic", "partition", "key").agg(latest)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch, batch_id, f"{folder}/table", ["topic", "partition", "key"])
+
+    run_stream(changes, f"{folder}/checkpoint", output_mode="update", foreach_batch=upsert)
+    run_stream(distinct_positions(records.where("key is null")), f"{folder}/without_key_checkpoint", f"{folder}/without_key")
+
+
+def read_compacted(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys that have a value: topic, partition, key, offset, ts, value."""
+    table = read_latest(spark, f"{folder}/table", COMPACTED)
+    if table is None:
+        table = spark.createDataFrame([], COMPACTED)
+    return table.where("latest.value is not null").select("topic", "partition", "key", "latest.*")

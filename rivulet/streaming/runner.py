@@ -68,9 +68,11 @@ def start_stream(
     partition_by: list[str] | None = None,
     shuffle_partitions: int | None = None,
     query_name: str | None = None,
+    table: str | None = None,
 ) -> StreamingQuery:
     """Start a query with a stable checkpoint; ``availableNow`` unless a
-    processing-time trigger is given."""
+    processing-time trigger is given. It writes to the folder ``sink``, or to
+    ``table``, a catalog table of format ``fmt``."""
     spark = df.sparkSession
     ship_package(spark)
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
@@ -92,6 +94,8 @@ def start_stream(
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     with session_conf(spark, settings):
+        if table is not None:
+            return writer.toTable(table)
         if foreach_batch is not None or sink is None:
             return writer.start()
         return writer.start(sink)

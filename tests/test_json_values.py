@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from rivulet.functions.json_values import TOO_WIDE, lenient_long, object_fields, utf8_json_object
+from rivulet.functions.json_values import lenient_long, object_fields, utf8_json_object
 from rivulet.operators.broker import decode_records
 
 
@@ -21,8 +21,8 @@ def test_lenient_weight_rules(spark):
         '{"weight":[1]}': 0,
         '{"weight":{"a":1}}': 0,
         '{"weight":99999999999}': 99999999999,
-        '{"weight":123456789012345678901234567890}': TOO_WIDE,
-        '{"weight":1e40}': TOO_WIDE,
+        '{"weight":123456789012345678901234567890}': None,
+        '{"weight":1e40}': None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     fields = object_fields(F.col("s"), ["weight"])

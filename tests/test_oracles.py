@@ -59,6 +59,10 @@ JOBS = {
     "item_lookup_udtf": line_jobs.item_lookup_udtf,
     "insert_type_check": line_jobs.insert_type_check,
     "word_len_nested_csv": line_jobs.word_len_nested_csv,
+    "item_version_usage": line_jobs.item_version_usage,
+    "products_bought_together": relational_jobs.products_bought_together,
+    "broker_compacted_table": broker.broker_compacted_table,
+    "worker_availability_daily": liveness_jobs.worker_availability_daily,
     "worker_last_seen": liveness_jobs.worker_last_seen,
     "heartbeat_gaps": liveness_jobs.heartbeat_gaps,
     "inactivity_alerts": liveness_jobs.inactivity_alerts,
