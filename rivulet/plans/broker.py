@@ -16,7 +16,7 @@ from rivulet.operators.running import position_blocks, running_count
 from rivulet.session import scratch_path
 from rivulet.sources.tables import file_stamps, read_table, table_path
 from rivulet.streaming import broker_jobs as jobs
-from rivulet.streaming import handover, state_readers
+from rivulet.streaming import handover, state_readers, upgrade
 from rivulet.streaming.progress import read_progress
 from rivulet.streaming.replay import replay_quarantine
 from rivulet.streaming.upsert import read_latest, write_snapshot
@@ -151,6 +151,18 @@ def count_state_handover(spark: SparkSession, data_dir: str, stops: DataFrame |
     return handover.handover_report(spark, handover.run_taken_over_count(spark, source, old, f"{root}/new"))
 
 
+def count_state_upgrade(spark: SparkSession, data_dir: str, stops: DataFrame | None = None) -> DataFrame:
+    """The weight count stopped at ``stops`` (by default half-way) and resumed from
+    the same checkpoint by a version that also keeps each weight's latest time."""
+    raw, root = records(spark, data_dir), scratch_path(spark, "upgrade")
+    stops = handover.middle_offsets(raw) if stops is None else stops
+    upgrade.land_usable(raw, handover.up_to(stops), f"{root}/arrived", 1)
+    upgrade.run_version(spark, f"{root}/arrived", root, upgrade.first_version())
+    upgrade.land_usable(raw, handover.beyond(stops), f"{root}/arrived", 2)
+    upgrade.run_version(spark, f"{root}/arrived", root, upgrade.second_version())
+    return upgrade.read_dated_counts(spark, root)
+
+
 def weight_stream_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input rows, duration and state size of every micro-batch in which the
     counting pipeline took in records. The state is that of its first stream, which

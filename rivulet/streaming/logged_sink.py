@@ -3,7 +3,8 @@
 Tasks write Parquet files. Spark then tells the sink how the attempt at the batch
 ended: a commit names the files that count from now on, an abort removes what was
 written. Each is one small file in ``log``, so the log stays complete when the
-stream's checkpoint forgets old batches, and readers see committed files only.
+stream's checkpoint forgets old batches, and readers see committed files only. A
+task that is killed may leave a file behind; no commit names it, so nobody reads it.
 """
 
 from __future__ import annotations

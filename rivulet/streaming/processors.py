@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-COUNT_STATE = T.StructType([T.StructField("count", T.LongType(), False)])
+COUNT_STATE = T.StructType([T.StructField("count", T.LongType())])
 
 
 def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -193,3 +193,31 @@ class KeyCounter(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+DATED_COUNT_STATE = T.StructType([*COUNT_STATE.fields, T.StructField("last_us", T.LongType())])
+
+
+class DatedCounter(StatefulProcessor):
+    """A ``KeyCounter`` whose state also holds ``last_us``, the greatest ``time``
+    among the rows it counted. It can take over the state of a ``KeyCounter``."""
+
+    def __init__(self, key: str, time: str):
+        self.key = key
+        self.time = time
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", DATED_COUNT_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        total, last = self.count.get() if self.count.exists() else (0, None)
+        for chunk in rows:
+            total += len(chunk)
+            times = chunk[self.time].dropna()
+            if len(times):
+                last = max(int(times.max()), last if last is not None else int(times.max()))
+        self.count.update((total, last))
+        yield pd.DataFrame({self.key: [key[0]], "count": [total]})
+
+    def close(self) -> None:
+        pass

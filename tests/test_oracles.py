@@ -59,6 +59,8 @@ JOBS = {
     "item_lookup_udtf": line_jobs.item_lookup_udtf,
     "insert_type_check": line_jobs.insert_type_check,
     "word_len_nested_csv": line_jobs.word_len_nested_csv,
+    "count_state_handover": broker.count_state_handover,
+    "count_state_upgrade": broker.count_state_upgrade,
     "item_version_usage": line_jobs.item_version_usage,
     "products_bought_together": relational_jobs.products_bought_together,
     "broker_compacted_table": broker.broker_compacted_table,
