@@ -58,3 +58,45 @@ def test_language_of_odd_tables(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
     nothing = language.learn(docs.limit(0), F.lit(True))
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
+
+
+def test_scores_equal_a_plain_convolution():
+    """Every filter slides over every pair of neighbouring blocks, one at a time."""
+    network = quality.train([b"good words", b"### bad ###"] * 10, np.array([1, 0] * 10), steps=30)
+    texts = [b"", b"x", "é good ### words".encode() * 7, bytes(range(256)) * 3]
+    for text, score in zip(texts, network.score(texts)):
+        padded = text + b"\0" * (max(16, -(-len(text) // 8) * 8) - len(text))
+        best = [-np.inf] * len(network.bias)
+        for start in range(0, len(padded) - 8, 8):
+            for f in range(len(best)):
+                found = 0.0
+                for i, byte in enumerate(padded[start : start + 16]):
+                    weights = network.filters[i // 8].reshape(8, -1, len(best))[i % 8, :, f]
+                    found += float(network.embed[byte] @ weights)
+                best[f] = max(best[f], found)
+        total = sum(np.tanh(b + a) * w for b, a, w in zip(best, network.bias, network.out)) + network.prior
+        assert abs(1 / (1 + np.exp(-total)) - score) < 1e-4
+
+
+def test_languages_equal_a_plain_average_of_subwords():
+    model = language.train([b"the cat", b"der hund", b"the dog", b"die katze"] * 5, ["en", "de"] * 10, epochs=2)
+
+    def row(subword):
+        value = 0
+        for byte in subword:
+            value = (value * 0x01000193 ^ byte) % 2**32
+        return (value * 0x9E3779B1) % 2**32 >> 16
+
+    for text in (b"The cat, the hat!", "Größe 12 o".encode(), b"a", b"."):
+        folded = [b for b in b" " + text + b" "]
+        folded = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in folded)
+        found = []
+        for size in (2, 3, 4):
+            for i in range(len(folded) - size + 1):
+                subword = folded[i : i + size]
+                # A space may stand at one end only, or at both ends of a short word.
+                if b" " in subword[1:-1] or not subword.strip():
+                    continue
+                found.append(row(subword))
+        want = np.mean([model.table[r, :-1] for r in found], axis=0) + model.bias if found else model.bias
+        assert np.allclose(model.logits([text])[0], want, atol=1e-5)
