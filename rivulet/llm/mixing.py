@@ -23,6 +23,7 @@ from rivulet.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 #: Hash blocks per source; each is ordered by one task.
 BLOCKS = 1024
+TRIALS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -97,32 +98,44 @@ def last_pass(blocks: DataFrame) -> DataFrame:
     """Decide which blocks a source gives in its last, partial pass.
 
     Adds ``passes`` (whole passes before it), ``start`` (words before the block in
-    the source) and ``last``: true for blocks that are taken, false for others,
-    null where the target itself decides, document by document. Blocks are taken
-    in order while they fit. What is then missing is closer to the size of some
-    later block, if blocks hold few documents, or else is met within the next one."""
-    by_source = Window.partitionBy("source")
-    before = by_source.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    the source), ``last_start`` (in the last pass) and ``last``: true for blocks that
+    are taken, false for others. Blocks are gone through in a circle, and each is
+    taken if it still fits; of ``TRIALS`` places to begin at, the one that fills the
+    pass best counts. What is then missing is less than any block left; the smallest
+    of these has null, and the target itself decides in it, document by document."""
+    per_source = [F.first(c).alias(c) for c in blocks.columns if c not in ("source", "block", "block_size")]
+    listed = F.array_sort(F.collect_list(F.struct("block", "block_size"))).alias("listed")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    placed = blocks.withColumns({"start": F.coalesce(F.sum("block_size").over(before), F.lit(0)), "passes": passes})
+    sources = blocks.groupBy("source").agg(*per_source, listed).withColumn("passes", passes)
     rest = F.col("target") - F.col("passes") * F.col("source_size")
-    fits = F.col("start") + F.col("block_size") <= rest
-    next_one = ~fits & (F.col("start") <= rest)
-    placed = placed.withColumns(
-        {
-            "fits": fits,
-            "missing": F.max(F.when(next_one, rest - F.col("start"))).over(by_source),
-            "document": F.max(F.when(next_one, F.col("block_size") / F.col("documents"))).over(by_source),
-        }
+
+    def turned(by: Column) -> Column:
+        return F.concat(F.slice("listed", by + 1, F.size("listed")), F.slice("listed", F.lit(1), by))
+
+    def filled(by: Column) -> Column:
+        fits = lambda used, b: F.when(used + b["block_size"] <= rest, used + b["block_size"]).otherwise(used)
+        return F.aggregate(turned(by), F.lit(0).cast("long"), fits)
+
+    trials = F.transform(F.sequence(F.lit(0), F.least(F.size("listed"), F.lit(TRIALS)) - 1), lambda by: F.struct(-filled(by), by.alias("by")))
+    sources = sources.withColumn("by", F.array_min(trials)["by"])
+
+    def lay(laid: Column, b: Column) -> Column:
+        used = F.when(laid["used"] + b["block_size"] <= rest, laid["used"])
+        placed = F.struct(b["block"].alias("block"), b["block_size"].alias("size"), laid["start"].alias("start"), used.alias("last_start"))
+        added = F.when(used.isNotNull(), b["block_size"]).otherwise(0)
+        return F.struct(
+            (laid["start"] + b["block_size"]).alias("start"), (laid["used"] + added).alias("used"), F.array_append(laid["placed"], placed).alias("placed")
+        )
+
+    nothing = F.expr("struct(0L AS start, 0L AS used, cast(array() AS array<struct<block: bigint, size: bigint, start: bigint, last_start: bigint>>) AS placed)")
+    sources = sources.withColumn("laid", F.aggregate(turned(F.col("by")), nothing, lay))
+    left = F.transform(F.filter("laid.placed", lambda b: b["last_start"].isNull()), lambda b: F.struct(b["size"], b["block"].alias("block")))
+    placed = sources.withColumn("deciding", F.array_min(left)["block"]).withColumn("b", F.explode("laid.placed"))
+    last = F.when(F.col("b.last_start").isNotNull(), True).when(F.col("b.block") != F.col("deciding"), False)
+    return placed.select(
+        *(c for c in blocks.columns if c not in ("block", "block_size")),
+        "b.block", "passes", "b.start", F.coalesce("b.last_start", "laid.used").alias("last_start"), last.alias("last"),
     )
-    distance = F.abs(F.col("block_size") - F.col("missing"))
-    closest = F.min(F.when(~F.col("fits"), F.struct(distance.alias("distance"), "block"))).over(by_source)
-    placed = placed.withColumn("closest", closest)
-    chosen = (F.col("closest.block") == F.col("block")) & (F.col("closest.distance") < F.col("missing"))
-    by_blocks = F.least("closest.distance", "missing") <= F.col("document") / 2
-    last = F.when(F.col("fits"), True).when(by_blocks, chosen)
-    start = F.when(~F.col("fits") & by_blocks & chosen, rest - F.col("missing")).otherwise(F.col("start"))
-    return placed.select(*blocks.columns, "passes", F.col("start"), start.alias("last_start"), last.alias("last"))
 
 
 def mix(docs: DataFrame, size: Column, schedule: DataFrame, share: float = 1.5, most: int = 2, seed: int = 7) -> DataFrame:
@@ -132,15 +145,16 @@ def mix(docs: DataFrame, size: Column, schedule: DataFrame, share: float = 1.5,
     name can clash), ``size``, ``source_size``, ``target`` and ``due`` (array of
     progress values, one for each time the document is taken; empty if never).
     The mix holds ``share`` times all words; no source gives more than ``most``
-    times its own. Documents are taken whole: a source's words differ from its
-    target by about half a document at most. A null ``source`` is a source; one
+    times its own. Documents are taken whole, so a source's words can differ from its
+    target, by half a document at most; a source of one document to a block, by half
+    of its smallest document left. A null ``source`` is a source; one
     without schedule has weight 0. Order depends on ``doc_id``, size and ``seed``
     alone."""
     order = F.xxhash64("row.doc_id", F.lit(seed))
     sized = docs.select(F.struct("*").alias("row"), size.alias("size")).select(
         "row", "size", F.col("row.source").alias("source"), order.alias("order"), F.pmod(order, F.lit(BLOCKS)).alias("block")
     )
-    blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("block_size"), F.count("*").alias("documents"))
+    blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
     blocks = saved(blocks, "mix-blocks")
     sizes = blocks.groupBy("source").agg(F.sum("block_size").alias("source_size"))
     plan = integrated(schedule).withColumnRenamed("source", "scheduled")
@@ -150,7 +164,7 @@ def mix(docs: DataFrame, size: Column, schedule: DataFrame, share: float = 1.5,
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     aimed = targets(sources, total * share, most).withColumnRenamed("source", "aimed")
     placed = last_pass(blocks.join(aimed, F.col("source").eqNullSafe(F.col("aimed"))))
-    placed = placed.drop("aimed", "documents", "block_size").withColumnsRenamed({"source": "in_source", "block": "in_block"})
+    placed = placed.drop("aimed").withColumnsRenamed({"source": "in_source", "block": "in_block"})
 
     within = Window.partitionBy("source", "block").orderBy("order", "row.doc_id", "size")
     within = F.coalesce(F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
