@@ -42,13 +42,13 @@ def one_json_value(text: Column) -> Column:
     """Variant of a text that is exactly one JSON value; null otherwise.
 
     The parser stops after the first value and ignores what follows. So the text
-    is parsed as a member of an object that ends in a member of our own, which is
-    missing if the text closes that object early. Its value depends on the text
-    and cannot be part of it."""
+    is parsed as the first element of an array whose second one is our own. That one
+    is missing, or another, if the text ends the array early or holds several values;
+    it depends on the text and cannot be part of it."""
     check = F.xxhash64(text)
-    whole = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"check":'), check.cast("string"), F.lit("}")))
-    complete = F.try_variant_get(whole, "$.check", "bigint") == check
-    return F.when(complete, F.try_variant_get(whole, "$.value", "variant"))
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
+    complete = F.try_variant_get(whole, "$[1]", "bigint") == check
+    return F.when(complete, F.try_variant_get(whole, "$[0]", "variant"))
 
 
 def utf8_json_object(payload: Column) -> Column:

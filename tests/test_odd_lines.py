@@ -41,8 +41,9 @@ def test_line_ends_are_not_ignored(spark):
 
 
 def test_exactly_one_json_object(spark):
-    good = ['{"w":3}', ' {"w":3}\n']
-    bad = ['{"w":3} junk', '{"w":3}{"w":4}', '{"w":3}} {', '{"w":3},"check":1}', "", "[1]", '{"w":3', '{"w":1,"w":2}']
+    json_values.accept_repeated_names(spark)
+    good = ['{"w":3}', ' {"w":3}\n', '{"w":1,"w":2}']
+    bad = ['{"w":3} junk', '{"w":3}{"w":4}', '{"w":3}} {', '{"w":3},"check":1}', "", "[1]", '{"w":3', '{"w":3},"x":1', '{"w":3},{"w":4}', '{"w":3}],[1']
     found = column(spark, good + bad, json_values.object_fields(F.col("x"), ["w"]).isNotNull())
     assert found == [True] * len(good) + [False] * len(bad)
     lines = spark.createDataFrame([("/t/words_json/a", 1, '{"word_len":1} x')], "path string, line_no long, line string")
