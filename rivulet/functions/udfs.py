@@ -1,5 +1,5 @@
 """User-defined functions: a call-counting scalar function with one-time
-setup, and table functions for lateral joins.
+setup, and table functions for lateral joins and batched lookups.
 
 Python runs only where user code is the point of the job; Arrow carries the
 rows in batches.
@@ -7,11 +7,12 @@ rows in batches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.udtf import UserDefinedTableFunction
 
 # One-time setup state of this Python worker process, filled on first use.
 _WORKER = {"ready": False, "calls": 0}
@@ -55,20 +56,32 @@ LOOKUP_ROW = T.StructType([T.StructField("item_id", T.IntegerType()), T.StructFi
 LOOKUP_NAMES = ["banana", "cat", "apple", "dog"]
 
 
-@udtf(returnType=LOOKUP_ROW, useArrow=True)
-class FourNameLookup:
-    """A synchronous lookup function: for an id, the rows (id, name) for each
-    name in ``LOOKUP_NAMES``."""
+def four_names(item_ids: list[int]) -> Iterator[tuple[int, str]]:
+    """A synchronous lookup: for each id, the rows (id, name) for each name in ``LOOKUP_NAMES``."""
+    return ((item_id, name) for item_id in item_ids for name in LOOKUP_NAMES)
 
-    def eval(self, item_id):
-        if item_id is not None:
-            for name in LOOKUP_NAMES:
-                yield (item_id, name)
 
+def batched_lookup(find: Callable[[list[int]], Iterable[tuple[int, str]]], most: int = 1000) -> UserDefinedTableFunction:
+    """A table function over a table of item ids, its first column, that calls
+    ``find`` with up to ``most`` ids at a time and returns the rows that it finds.
 
-@udtf(returnType=LOOKUP_ROW, useArrow=True)
-class EmptyLookup:
-    """A lookup function that finds nothing."""
+    Call it with ``PARTITION BY``: each partition is looked up on its own, in one
+    task, and its last call may hold fewer ids. Null ids are not looked up. ``find``
+    may return any number of rows for an id, also none."""
 
-    def eval(self, item_id):
-        return iter(())
+    class Lookup:
+        def __init__(self):
+            self.waiting = []
+
+        def eval(self, row):
+            if row[0] is not None:
+                self.waiting.append(row[0])
+            if len(self.waiting) == most:
+                yield from self.terminate()
+
+        def terminate(self):
+            ids, self.waiting = self.waiting, []
+            if ids:
+                yield from find(ids)
+
+    return udtf(Lookup, returnType=LOOKUP_ROW)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from rivulet.formats.csv_cells import quote_if_needed, split_cells, unquote
 from rivulet.functions.text import space_fields, strict_int, word_tokens
 from rivulet.functions.time import epoch_seconds_now, stamp_epoch_seconds, with_processing_time
-from rivulet.functions.udfs import FourNameLookup, TimesTen, column_counter
+from rivulet.functions.udfs import TimesTen, batched_lookup, column_counter, four_names
 from rivulet.functions.json_values import fits_int32
 from rivulet.operators import parsing
 from rivulet.operators.as_of import join_as_of
@@ -390,13 +390,18 @@ def item_lookup_join(spark: SparkSession, data_dir: str, dimension_path: str | N
     return spark.read.schema(schema).parquet(f"{root}/table/batch_id=*")
 
 
-def item_lookup_udtf(spark: SparkSession, data_dir: str, lookup=FourNameLookup) -> DataFrame:
+#: Groups of item ids that are looked up side by side.
+LOOKUP_GROUPS = 64
+
+
+def item_lookup_udtf(spark: SparkSession, data_dir: str, find=four_names) -> DataFrame:
     """Requested item ids joined to the rows a user lookup function returns.
 
-    The function is called once per distinct id of a micro-batch (a lateral
-    join over the distinct ids), and its rows are joined back to the requests."""
+    ``find`` gets the distinct ids of a micro-batch, many in one call (see
+    ``batched_lookup``), and its rows are joined back to the requests. The ids are
+    dealt into ``LOOKUP_GROUPS`` groups, so at most as many calls run at a time."""
     ship_package(spark)
-    spark.udtf.register("item_lookup", lookup)
+    spark.udtf.register("item_lookup", batched_lookup(find))
     requests = item_requests(spark, data_dir)
     root = scratch_path(spark, "item_udtf")
 
@@ -404,10 +409,9 @@ def item_lookup_udtf(spark: SparkSession, data_dir: str, lookup=FourNameLookup)
         batch = batch.persist()
         write_quarantine(batch.filter(F.col("reason").isNotNull()), f"{root}/quarantine", batch_id, "not_int32")
         batch = batch.filter(F.col("reason").isNull())
+        ids = batch.select("item_id", F.expr(f"pmod(hash(item_id), {LOOKUP_GROUPS})").alias("part")).distinct()
         found = batch.sparkSession.sql(
-            "SELECT r.item_id AS key, f.item_name FROM (SELECT DISTINCT item_id FROM {ids}) r, "
-            "LATERAL item_lookup(r.item_id) f",
-            ids=batch,
+            "SELECT item_id AS key, item_name FROM item_lookup(TABLE(SELECT * FROM {ids}) PARTITION BY part)", ids=ids
         )
         (
             batch.join(found, batch["item_id"] == found["key"], "inner")

@@ -6,8 +6,8 @@ The counting pipeline has three streams, each with its own checkpoint:
    seen positions live in the state store) and appends every distinct record,
    usable or not, with its quarantine ``reason`` to a Parquet table.
 2. ``count`` - reads the usable rows of that table keyed by weight and keeps a
-   ``count`` value state per weight (rows are counted as they stream past,
-   never held), upserting the per-weight totals table after every batch.
+   ``count`` value state per weight (each task counts its rows before the
+   shuffle), upserting the per-weight totals table after every batch.
 3. ``number`` - numbers the same rows per weight in the JVM: each micro-batch
    is split into (weight, topic, partition, offset block) groups so a hot
    weight spreads over many tasks, and offset by the weight's total before the
@@ -33,7 +33,7 @@ from rivulet.sources.schemas import BROKER_RECORDS
 from rivulet.sources.tables import stream_parquet
 from rivulet.operators.running import position_blocks
 from rivulet.streaming.keyed_counts import start_keyed_running_count
-from rivulet.streaming.processors import CountAndTimes, KeyCounter
+from rivulet.streaming.processors import CountAndTimes, KeyCounter, partial_counts
 from rivulet.streaming.progress import recorded_progress
 from rivulet.streaming.runner import await_stream, run_stream, start_stream
 from rivulet.streaming.upsert import read_latest, upsert_batch
@@ -170,8 +170,7 @@ def start_count(spark: SparkSession, layout: CountLayout, saved: DataFrame | Non
     It takes whole stage-1 batches (the decoded table's sink log commits a
     batch's files together); the batch size is bounded at stage 1."""
     counted = (
-        usable_decoded_stream(spark, layout)
-        .select("weight")
+        partial_counts(usable_decoded_stream(spark, layout), "weight")
         .groupBy("weight")
         .transformWithStateInPandas(
             KeyCounter("weight"),

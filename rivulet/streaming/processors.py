@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -167,12 +169,26 @@ class SilenceTracker(StatefulProcessor):
         pass
 
 
-class KeyCounter(StatefulProcessor):
-    """Counts the rows of each key in a value state named ``count`` and emits
-    the key's new total after each micro-batch.
+def partial_counts(rows: DataFrame, key: str, time: str | None = None) -> DataFrame:
+    """``key``, ``rows`` and, if ``time`` is given, the greatest of its values: one
+    row per key of each Arrow batch. Counting before the shuffle leaves few rows of
+    a hot key for the one task that keeps its state."""
+    wanted = [("rows", "sum"), *([(time, "max")] if time else [])]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch]).append_column("rows", pa.array(np.ones(len(batch), np.int64)))
+            counted = table.group_by(key).aggregate(wanted)
+            columns = [counted[key], *(counted[f"{name}_{how}"] for name, how in wanted)]
+            yield from pa.Table.from_arrays(columns, [key, *(name for name, _ in wanted)]).to_batches()
+
+    fields = [rows.schema[key], T.StructField("rows", T.LongType()), *([rows.schema[time]] if time else [])]
+    return rows.select(key, *([time] if time else [])).mapInArrow(count, T.StructType(fields))
 
-    Rows are counted chunk by chunk as Arrow delivers them, so a hot key never
-    has its rows held in memory at once."""
+
+class KeyCounter(StatefulProcessor):
+    """Adds up the ``rows`` of each key (see ``partial_counts``) in a value state
+    named ``count`` and emits the key's new total after each micro-batch."""
 
     def __init__(self, key: str):
         self.key = key
@@ -184,7 +200,7 @@ class KeyCounter(StatefulProcessor):
         self.count.update((int(initialState["count"].iloc[0]),))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        added = sum(len(chunk) for chunk in rows)
+        added = sum(int(chunk["rows"].sum()) for chunk in rows)
         if not added:
             return
         total = (self.count.get()[0] if self.count.exists() else 0) + added
@@ -212,7 +228,7 @@ class DatedCounter(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         total, last = self.count.get() if self.count.exists() else (0, None)
         for chunk in rows:
-            total += len(chunk)
+            total += int(chunk["rows"].sum())
             times = chunk[self.time].dropna()
             if len(times):
                 last = max(int(times.max()), last if last is not None else int(times.max()))

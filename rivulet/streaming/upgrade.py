@@ -16,7 +16,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from rivulet.operators.broker import decode_records, distinct_positions, usable
 from rivulet.session import session_conf
-from rivulet.streaming.processors import DatedCounter, KeyCounter
+from rivulet.streaming.processors import DatedCounter, KeyCounter, partial_counts
 from rivulet.streaming.runner import run_stream
 from rivulet.streaming.state_readers import read_state
 
@@ -34,7 +34,7 @@ def run_version(spark: SparkSession, arrived: str, folder: str, processor: State
     """Count what has arrived since the last run, with this version of the state."""
     rows = spark.readStream.schema(ARRIVED).parquet(arrived).select("weight", F.unix_micros("ts").alias("ts_us"))
     with session_conf(spark, AVRO):
-        counted = rows.groupBy("weight").transformWithStateInPandas(processor, "weight int, count long", "Append", "None")
+        counted = partial_counts(rows, "weight", "ts_us").groupBy("weight").transformWithStateInPandas(processor, "weight int, count long", "Append", "None")
         run_stream(counted, f"{folder}/checkpoint", f"{folder}/changes")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rivulet.streaming import broker_jobs as jobs
 from rivulet.streaming import handover, upgrade
-from rivulet.streaming.processors import KeyCounter
+from rivulet.streaming.processors import KeyCounter, partial_counts
 from rivulet.streaming.progress import read_progress
 from rivulet.streaming.replay import replay_quarantine
 from rivulet.streaming.state_readers import count_changes
@@ -72,6 +72,18 @@ def test_figures_and_changes_of_every_batch_outlast_restarts(spark, workdir):
     assert [(r.key, r.added, r["count"]) for r in changes] == [(5, 3, 3), (7, 1, 1), (8, 1, 1), (5, 1, 4), (9, 2, 2)]
 
 
+def test_hot_keys_are_counted_before_the_shuffle(spark):
+    rows = spark.range(50_000).selectExpr("if(id % 10 = 0, null, cast(id % 3 as int)) AS weight", "id AS at", "id AS other")
+    counted = partial_counts(rows.coalesce(1), "weight", "at").collect()
+    assert len(counted) <= 4 * 5  # batches hold 10,000 rows
+    totals = {}
+    for r in counted:
+        n, last = totals.get(r.weight, (0, 0))
+        totals[r.weight] = n + r["rows"], max(last, r.at)
+    assert totals == {r.weight: (r.n, r.last) for r in rows.groupBy("weight").agg(F.count("*").alias("n"), F.max("at").alias("last")).collect()}
+    assert partial_counts(rows.limit(0), "weight").count() == 0
+
+
 def test_upgrade_keeps_counts_and_refuses_other_types(spark, workdir):
     def land(rows, part):
         upgrade.land_usable(_records(spark, rows), lambda r: r, f"{workdir}/arrived", part)

@@ -111,6 +111,19 @@ def test_ingest_goes_on_after_a_batch_without_bad_records(spark, tmp_path):
     assert sorted(r.offset for r in held.collect()) == [1, 2, 3]
 
 
+def test_merge_reads_positions_near_the_batch_only(spark, tmp_path):
+    columns = "topic string, partition int, offset long"
+    target = str(tmp_path / "target")
+    held = [("a", 0, 1), ("a", 0, 5), ("a", 1, 6), ("a", 0, 9), ("b", 0, 5), (None, 0, 5)]
+    merge.merge_new_positions(spark.createDataFrame(held, columns), target, ["topic", "partition", "offset"])
+    batch = spark.createDataFrame([("a", 0, 5), ("a", 0, 7), ("c", 0, 1)], columns)
+    near = spark.read.schema(columns).parquet(target).where(merge.near_positions(batch))
+    assert sorted((r.topic, r.partition, r.offset) for r in near.collect()) == [("a", 0, 5), ("a", 1, 6)]
+    merge.merge_new_positions(batch, target, ["topic", "partition", "offset"])
+    merge.merge_new_positions(batch.limit(0), target, ["topic", "partition", "offset"])
+    assert spark.read.schema(columns).parquet(target).count() == len(held) + 2
+
+
 def test_upserts_evaluate_their_changes_once(spark, tmp_path):
     calls = spark.sparkContext.accumulator(0)
 
