@@ -8,13 +8,18 @@ with the ``flank`` symbols on either side is its context.
 
 * A context that occurs twice is repeated as a whole.
 * Other contexts that share an anchor differ somewhere in their flanks: the ends
-  of repeated passages. Each becomes a short text in which the shared core is one
-  symbol. On the Burrows-Wheeler transform of these texts, intervals of suffixes
-  with a common prefix are extended backwards, breadth first, so that common
-  prefix lengths appear in increasing order; after ``flank + 1`` steps (a string's
-  length) the suffixes that are still together are repeats.
-* Anchors with very many different contexts are settled by hashing each string
-  that holds them, which needs no group at all.
+  of repeated passages. Their strings are told apart by reach, the symbols before
+  the core. All strings of a context whose reach lies in one range make up a
+  window, and share its middle. Only windows with equal middles can share strings,
+  and equal windows are counted first, so each goes on once with its number.
+* A window becomes a short text in which the middle is one symbol. On the
+  Burrows-Wheeler transform of these texts, intervals of suffixes with a common
+  prefix are extended backwards, breadth first, so that common prefix lengths appear
+  in increasing order; at a string's length the suffixes still together are repeats.
+
+However many documents hold a passage and go on differently after it, few windows
+meet: a range is about as wide as the middle reaches beyond the passage, so what
+varies inside the windows is as long as what already tells their groups apart.
 
 Anchors, contexts and words are 64-bit hashes; nothing is sampled. Contexts that
 repeat within a slice of documents are settled there, so however many copies a
@@ -27,11 +32,12 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
@@ -65,12 +71,25 @@ SPACES = separators(b" \t\n\x0b\x0c\r")
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 #: Symbols of a text that are hashed at once.
 PIECE = 1 << 19
-#: Symbols of contexts that are sorted together, and contexts of one anchor beyond which they are hashed instead.
+#: Symbols of windows that are sorted together.
 SHARD_SYMBOLS = 1_000_000
-MOST_CONTEXTS = 10_000
 _BROKEN = "^[\\x80-\\xBF]+|[\\xC2-\\xF4]$|[\\xE0-\\xF4][\\x80-\\xBF]$|[\\xF0-\\xF4][\\x80-\\xBF]{2}$"
 
 
+def reach_ranges(flank: int) -> list[tuple[int, int]]:
+    """Ranges that cover 0 to ``flank``, each about as wide as it is far from the nearer end."""
+
+    def up_to(last: int) -> list[tuple[int, int]]:
+        found, low = [], 0
+        while low <= last:
+            high = 2 * low if last - 2 * low > low else last
+            found.append((low, high if low else 0))
+            low = found[-1][1] + 1
+        return found
+
+    return up_to((flank - 1) // 2) + [(flank - b, flank - a) for a, b in reversed(up_to(flank // 2))]
+
+
 def _mixed(h: np.ndarray) -> np.ndarray:
     h = h ^ (h >> np.uint64(31))
     h = h * np.uint64(0xBF58476D1CE4E5B9)
@@ -222,30 +241,80 @@ def _flank_rows(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.Re
             for e in ends:
                 at = e["at"]
                 left, right = text[max(0, at - unit.flank) : at], text[at + unit.core : at + unit.length]
-                out.append((key, at, e["anchor"], e["crowd"], left.tobytes(), right.tobytes()))
-        types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), types)], ["key", "at", "anchor", "crowd", "left", "right"])
+                out.append((key, at, e["anchor"], left.tobytes(), right.tobytes()))
+        types = (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), types)], ["key", "at", "anchor", "left", "right"])
+
+
+def windows(flanks: DataFrame, unit: Unit) -> DataFrame:
+    """The windows of each context: ``middle``, what the window has to its left and
+    right, ``depth`` (the width of its range), and ``before`` and ``after``, the
+    symbols of the middle on either side of the core. ``window`` names equal ones."""
+    before, after = (F.floor(F.length(side) / unit.width).cast("int") for side in ("left", "right"))
+    ranges = F.array(*(F.struct(F.lit(a).alias("low"), F.lit(b).alias("high")) for a, b in reach_ranges(unit.flank)))
+    rows = flanks.select("*", before.alias("has_left"), after.alias("has_right"), F.explode(ranges).alias("range"))
+    # Near the end of a text some strings are missing; a window has at least one.
+    rows = rows.select("*", "range.low", (unit.flank - F.col("range.high")).alias("after"))
+    rows = rows.where(F.least("has_left", "range.high") >= F.greatest("low", unit.flank - F.col("has_right")))
+
+    def part(side: str, start: str, end: str) -> Column:
+        return F.expr(f"substring({side}, ({start}) * {unit.width} + 1, (({end}) - ({start})) * {unit.width})")
+
+    middle = F.xxhash64("anchor", "low", part("left", "has_left - low", "has_left"), part("right", "0", "after"))
+    parts = rows.select(
+        "key",
+        "at",
+        F.col("low").alias("before"),
+        "after",
+        (F.col("range.high") - F.col("low")).alias("depth"),
+        middle.alias("middle"),
+        part("left", "greatest(has_left - range.high, 0)", "has_left - low").alias("left"),
+        part("right", "after", f"least(has_right, {unit.flank} - low)").alias("right"),
+    )
+    return parts.withColumn("window", F.xxhash64("middle", "left", "right"))
 
 
 def _shared_rows(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
-    """Contexts sorted by anchor; whole anchors are put together until a shard is full."""
+    """Different windows with their number ``n``, sorted by depth and middle. Gives
+    how far repeated strings reach to the left and right of a window's middle."""
 
-    def settle(rows: list[tuple]) -> pa.RecordBatch:
-        found = shared_strings([(anchor, left, right) for _, _, anchor, left, right in rows], unit)
-        spans = [(key, at - f[0], at + unit.core + f[1]) for (key, at, *_), f in zip(rows, found) if f]
-        columns = list(zip(*spans)) or [[], [], []]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], ["key", "start", "end"])
+    def rows_of(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
+        types = (pa.int64(), pa.int32(), pa.int32())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*found)) or [[], [], []], types)], ["window", "back", "ahead"])
 
-    rows: list[tuple] = []
-    most = SHARD_SYMBOLS // (2 * unit.flank + 2)
+    def settle(rows: list[tuple]) -> pa.RecordBatch:
+        depth = rows[0][0]
+        found = shared_strings([row[1:4] for row in rows], Unit(unit.core + depth, unit.core, unit.words))
+        found = [(len(left) // unit.width, len(right) // unit.width) if n > 1 else f for (_, _, left, right, n, _), f in zip(rows, found)]
+        return rows_of([(row[-1], *f) for row, f in zip(rows, found) if f])
+
+    waiting: list[tuple] = []  # whole groups of one depth
+    alone: list[tuple[int, int, int]] = []  # windows that are equal wherever their middle occurs
+    group: list[tuple] = []
+    for row in chain(_window_rows(batches), [None]):
+        if group and (row is None or row[:2] != group[0][:2]):
+            if len(group) == 1:
+                _, _, left, right, n, window = group[0]
+                if n > 1:
+                    alone.append((window, len(left) // unit.width, len(right) // unit.width))
+                if len(alone) == 1 << 16:
+                    yield rows_of(alone)
+                    alone = []
+            else:
+                if waiting and (waiting[0][0] != group[0][0] or len(waiting) * (2 * group[0][0] + 2) >= SHARD_SYMBOLS):
+                    yield settle(waiting)
+                    waiting = []
+                waiting += group
+            group = []
+        group.append(row)
+    yield rows_of(alone)
+    if waiting:
+        yield settle(waiting)
+
+
+def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("key", "at", "anchor", "left", "right"))):
-            if len(rows) >= most and row[2] != rows[-1][2]:
-                yield settle(rows)
-                rows = []
-            rows.append(row)
-    if rows:
-        yield settle(rows)
+        yield from zip(*(batch.column(c).to_pylist() for c in ("depth", "middle", "left", "right", "n", "window")))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
@@ -295,28 +364,23 @@ def remove_repeats(docs: DataFrame, unit: Unit = BYTES) -> DataFrame:
     met = saved(met.select("key", "at", "anchor", "nth", "copies", "crowd"), "shared-anchors")
     copied = met.where("copies > 1").select("key", (F.col("at") - unit.flank).alias("start"), (F.col("at") + unit.length).alias("end"))
 
-    passage_ends = met.where("crowd > 1 and nth = 1").groupBy("key").agg(F.collect_list(F.struct("at", "anchor", "crowd")).alias("ends"))
+    passage_ends = met.where("crowd > 1 and nth = 1").groupBy("key").agg(F.collect_list(F.struct("at", "anchor")).alias("ends"))
     flanks = map_arrow(
         whole.join(passage_ends, "key").select("key", "row.text", "ends"),
         lambda b: _flank_rows(b, unit),
-        "key long, at int, anchor long, crowd long, left binary, right binary",
+        "key long, at int, anchor long, left binary, right binary",
     )
+    parts = windows(saved(flanks, "passage-ends"), unit)
+    different = parts.groupBy("depth", "middle", "window", "left", "right").agg(F.count("*").alias("n"))
     # Sorting suffixes takes long for few bytes, so these partitions are not merged by size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    few = flanks.where(F.col("crowd") <= MOST_CONTEXTS).repartition(tasks, "anchor").sortWithinPartitions("anchor")
-    shared = map_arrow(few.select("key", "at", "anchor", "left", "right"), lambda b: _shared_rows(b, unit), "key long, start int, end int")
+    different = different.repartition(tasks, "middle").sortWithinPartitions("depth", "middle")
+    settled = map_arrow(different, lambda b: _shared_rows(b, unit), "window long, back int, ahead int")
+    start = F.col("at") - F.col("before") - F.col("back")
+    end = F.col("at") + unit.core + F.col("after") + F.col("ahead")
+    shared = parts.join(settled, "window").select("key", start.alias("start"), end.alias("end"))
 
-    # Each string that holds the core: ``reach`` symbols before it, the rest after.
-    before, after = (F.floor(F.length(side) / unit.width).cast("int") for side in ("left", "right"))
-    reach = F.explode(F.sequence(F.greatest(F.lit(0), unit.flank - after), F.least(F.lit(unit.flank), before)))
-    strings = flanks.where(F.col("crowd") > MOST_CONTEXTS).select("*", reach.alias("reach"))
-    head = F.expr(f"substring(left, length(left) - reach * {unit.width} + 1, reach * {unit.width})")
-    tail = F.expr(f"substring(right, 1, ({unit.flank} - reach) * {unit.width})")
-    strings = strings.select("key", (F.col("at") - F.col("reach")).alias("start"), F.xxhash64("anchor", "reach", head, tail).alias("string"))
-    crowded = strings.withColumn("n", F.count("*").over(Window.partitionBy("string"))).where("n > 1")
-    crowded = crowded.select("key", "start", (F.col("start") + unit.length).alias("end"))
-
-    spans = copied.union(shared).union(crowded).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = copied.union(shared).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     joined = whole.join(spans, "key", "left").select("key", "row", "spans")
     span = StructType.fromDDL("start int, end int")
     return map_arrow(joined, lambda b: _cut(b, unit), with_columns([joined.schema["row"]], kept=ArrayType(BinaryType()), removed=ArrayType(span)))

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.llm import repeats
 from rivulet.llm.licences import TEMPLATES, TemplateMatcher, scan
@@ -38,9 +39,7 @@ def texts():
     return made + made[20:23]
 
 
-@pytest.mark.parametrize("most_contexts", [repeats.MOST_CONTEXTS, 3])
-def test_exactly_the_repeated_strings_go(spark, monkeypatch, texts, most_contexts):
-    monkeypatch.setattr(repeats, "MOST_CONTEXTS", most_contexts)
+def test_exactly_the_repeated_strings_go(spark, texts):
     docs = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id long, text string, kept string")
     got = {r.row.doc_id: r for r in repeats.remove_repeats(docs).collect()}
     for i, (kept, ranges) in enumerate(cut_slowly([(t or "").encode() for t in texts])):
@@ -49,6 +48,33 @@ def test_exactly_the_repeated_strings_go(spark, monkeypatch, texts, most_context
         assert got[i].row.kept == "k"
 
 
+def test_a_passage_that_goes_on_differently_everywhere_forms_no_large_group(spark):
+    rng = random.Random(11)
+    invent = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n)).encode()
+    ends = [(i, 500, 1, b"p" * 64, invent(64)) for i in range(5000)]
+    flanks = spark.createDataFrame(ends, "key long, at int, anchor long, left binary, right binary")
+    different = repeats.windows(flanks, repeats.BYTES).select("middle", "window").distinct()
+    assert different.groupBy("middle").count().agg({"count": "max"}).first()[0] < 1000
+
+
+def test_full_shards_settle_the_same_windows(spark, monkeypatch):
+    rng = random.Random(12)
+    invent = lambda n: bytes(rng.choice(b"aab") for _ in range(n))
+    flanks = spark.createDataFrame([(i, 500, i % 3, b"p" * 60 + invent(4), invent(5) + b"q" * 59) for i in range(60)], "key long, at int, anchor long, left binary, right binary")
+    different = repeats.windows(flanks, repeats.BYTES).groupBy("depth", "middle", "window", "left", "right").agg(F.count("*").alias("n"))
+    batches = different.orderBy("depth", "middle").toArrow().to_batches(max_chunksize=7)
+    settled = lambda: sorted(tuple(row.values()) for b in repeats._shared_rows(iter(batches), repeats.BYTES) for row in b.to_pylist())
+    at_once = settled()
+    monkeypatch.setattr(repeats, "SHARD_SYMBOLS", 1)
+    assert at_once and settled() == at_once
+
+
+def test_every_reach_is_in_one_range():
+    for flank in (0, 1, 2, 3, 16, 64, 65):
+        ranges = repeats.reach_ranges(flank)
+        assert [r for low, high in ranges for r in range(low, high + 1)] == list(range(flank + 1))
+
+
 def test_pieces_of_a_long_text_give_the_same_anchors(monkeypatch):
     rng = random.Random(5)
     text = bytes(rng.randrange(97, 123) for _ in range(5000))
@@ -57,9 +83,7 @@ def test_pieces_of_a_long_text_give_the_same_anchors(monkeypatch):
     assert [x.tolist() for x in repeats.anchors(np.frombuffer(text, np.uint8))] == whole
 
 
-@pytest.mark.parametrize("most_contexts", [repeats.MOST_CONTEXTS, 3])
-def test_exactly_the_repeated_words_go(spark, monkeypatch, most_contexts):
-    monkeypatch.setattr(repeats, "MOST_CONTEXTS", most_contexts)
+def test_exactly_the_repeated_words_go(spark):
     rng = random.Random(7)
     invent = lambda n: [rng.choice(["the", "é", "oak", "b.", "c", "Ü"]) for _ in range(n)]
     passages = [invent(n) for n in (49, 51, 52, 90, 300)]
