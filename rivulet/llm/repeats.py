@@ -235,7 +235,9 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.R
 
 
 def _flank_rows(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, most=2 << 20):
+    names = ["key", "text", "ends"]
+    texts = (pa.RecordBatch.from_arrays([b.column("key"), b.column("row").field("text"), b.column("ends")], names) for b in batches)
+    for batch in slices(texts, most=2 << 20):
         out = []
         for key, text, ends in zip(batch.column("key").to_pylist(), symbols(batch.column("text"), unit), batch.column("ends").to_pylist()):
             for e in ends:
@@ -366,11 +368,12 @@ def remove_repeats(docs: DataFrame, unit: Unit = BYTES) -> DataFrame:
 
     passage_ends = met.where("crowd > 1 and nth = 1").groupBy("key").agg(F.collect_list(F.struct("at", "anchor")).alias("ends"))
     flanks = map_arrow(
-        whole.join(passage_ends, "key").select("key", "row.text", "ends"),
+        whole.join(passage_ends, "key").select("key", "row", "ends"),
         lambda b: _flank_rows(b, unit),
         "key long, at int, anchor long, left binary, right binary",
     )
-    parts = windows(saved(flanks, "passage-ends"), unit)
+    # Flanks are not saved, and take whole rows: so all joins by key share one exchange of the texts.
+    parts = windows(flanks, unit)
     different = parts.groupBy("depth", "middle", "window", "left", "right").agg(F.count("*").alias("n"))
     # Sorting suffixes takes long for few bytes, so these partitions are not merged by size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
