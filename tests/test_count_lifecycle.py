@@ -114,3 +114,8 @@ def test_replay_moves_what_fits_now_once(spark, workdir):
     assert replay_quarantine(records, f"{workdir}/decoded", f"{workdir}/quarantine").count() == 1
     assert sorted(r.offset for r in read_latest(spark, f"{workdir}/decoded").collect()) == [1, 2, 3, 5, 6, 7]
     assert [r.offset for r in read_latest(spark, f"{workdir}/quarantine").collect()] == [4]
+
+
+def test_copies_are_dropped_before_decoding(spark, source):
+    plan = jobs.decode_stream(spark, source)._jdf.queryExecution().analyzed().toString()
+    assert plan.index("parse_json") < plan.index("Deduplicate")  # the last step stands first
