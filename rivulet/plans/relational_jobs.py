@@ -11,20 +11,27 @@ USERS_JOBS_SQL = """
 SELECT u.id AS user_id, u.name AS user_name, j.company AS user_company, u.age AS user_age
 FROM {users} AS u JOIN {jobs} AS j ON u.name = j.name
 WHERE u.age > 30 AND j.id > 10
-ORDER BY u.id
 """
+MATCHES_SQL = """
+SELECT sum(u.n * j.n)
+FROM (SELECT name, count(*) AS n FROM {users} WHERE age > 30 GROUP BY name) AS u
+JOIN (SELECT name, count(*) AS n FROM {jobs} WHERE id > 10 GROUP BY name) AS j ON u.name = j.name
+"""
+# Rows that one task sorts.
+SORTED_ROWS = 1_000_000
 
 
 def users_jobs_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users older than 30 joined on name to jobs with id above 10, by user id.
 
     Both filters are pushed below the join (and into the Parquet scans); the
-    join on a skewed name (``guest``) is a shuffle join that AQE can split."""
-    return spark.sql(
-        USERS_JOBS_SQL,
-        users=read_table(spark, data_dir, "app_users"),
-        jobs=read_table(spark, data_dir, "job_posts"),
-    )
+    join on a skewed name (``guest``) is a shuffle join that AQE can split. A name
+    gives a row for each pair of its users and jobs, so the result can outgrow both
+    tables. It is sorted in as many ranges of user ids as its size asks for."""
+    tables = {"users": read_table(spark, data_dir, "app_users"), "jobs": read_table(spark, data_dir, "job_posts")}
+    matches = spark.sql(MATCHES_SQL, **tables).first()[0] or 0
+    ranges = matches // SORTED_ROWS + 1
+    return spark.sql(USERS_JOBS_SQL, **tables).repartitionByRange(ranges, "user_id").sortWithinPartitions("user_id")
 
 
 def triple_subject_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from rivulet.operators.projection import flatten_struct, project_by_pattern, pro
 from rivulet.operators.running import running_count
 from rivulet.operators.schema_check import check_insert, first_mismatch
 from rivulet.plans.line_jobs import INSERT_TARGET
+from rivulet.plans import relational_jobs
 from rivulet.plans.relational_jobs import orders_union
 
 
@@ -58,3 +59,16 @@ def test_running_count_matches_row_number_with_hot_key(spark):
     want = base.withColumn("rc", F.row_number().over(Window.partitionBy("k").orderBy("p", "o")).cast("bigint"))
     got = running_count(base, ["k"], ["p", "o"], [F.col("p"), F.floor(F.col("o") / 1000)], "rc")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_large_joins_are_sorted_in_many_ranges(spark, workdir, monkeypatch):
+    monkeypatch.setattr(relational_jobs, "SORTED_ROWS", 100)
+    # Made-up people, half of them of one name.
+    users = spark.range(40).selectExpr("id", "if(id % 2 = 0, 'guest', null) AS name", "40 AS age")
+    users.write.parquet(f"{workdir}/app_users.parquet")
+    spark.range(11, 61).selectExpr("id", "'guest' AS name", "'c' || id AS company").write.parquet(f"{workdir}/job_posts.parquet")
+    joined = relational_jobs.users_jobs_join(spark, workdir)
+    sizes = [r[0] for r in joined.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 20 * 50 and max(sizes) < 500
+    ids = [r.user_id for r in joined.collect()]
+    assert ids == sorted(ids)
