@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import rivulet
 from rivulet.plans import broker, file_jobs
+from rivulet.streaming import upgrade
 
 RECORDS = "topic string, partition int, offset bigint, key binary, value binary, ts timestamp, ts_type int"
 
@@ -70,3 +71,13 @@ print([tuple(r) for r in broker.weight_totals(spark, {workdir!r}).collect()])
     os.mkdir(f"{workdir}/empty")
     run = subprocess.run([sys.executable, "-c", code], cwd=f"{workdir}/empty", env=env, capture_output=True, text=True, timeout=300)
     assert json.loads(run.stdout.replace("(", "[").replace(")", "]")) == [[4, 2]], run.stderr[-2000:]
+
+
+def test_versions_of_a_count_run_in_one_environment(spark, workdir, monkeypatch):
+    shipped = []
+    monkeypatch.setattr(upgrade, "ship_package", lambda session: shipped.append("package"))
+    monkeypatch.setattr(upgrade, "partial_counts", lambda rows, *names: shipped.append("query") or rows.selectExpr("weight", "1L AS rows", "ts_us"))
+    monkeypatch.setattr(upgrade, "run_stream", lambda *args: None)
+    spark.range(1).selectExpr("1 AS weight", "now() AS ts").write.parquet(f"{workdir}/arrived/part=1")
+    upgrade.run_version(spark, f"{workdir}/arrived", workdir, upgrade.first_version())
+    assert shipped == ["package", "query"]
