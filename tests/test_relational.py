@@ -7,6 +7,7 @@ from rivulet.operators.schema_check import check_insert, first_mismatch
 from rivulet.plans.line_jobs import INSERT_TARGET
 from rivulet.plans import relational_jobs
 from rivulet.plans.relational_jobs import orders_union
+from rivulet.session import session_conf
 
 
 def test_orders_union_example(spark):
@@ -61,6 +62,13 @@ def test_running_count_matches_row_number_with_hot_key(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_running_count_sorts_its_rows_once(spark):
+    rows = spark.createDataFrame([(5, 0, 1)], "k int, p int, o long")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        plan = running_count(rows, ["k"], ["p", "o"], [F.col("p")])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 3  # the rows, and the blocks twice
+
+
 def test_large_joins_are_sorted_in_many_ranges(spark, workdir, monkeypatch):
     monkeypatch.setattr(relational_jobs, "SORTED_ROWS", 100)
     # Made-up people, half of them of one name.
