@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from rivulet.session import session_conf
 from rivulet.streaming import broker_jobs as jobs
 from rivulet.streaming import handover, upgrade
 from rivulet.streaming.processors import KeyCounter, partial_counts
@@ -72,6 +73,15 @@ def test_figures_and_changes_of_every_batch_outlast_restarts(spark, workdir):
     assert [(r.key, r.added, r["count"]) for r in changes] == [(5, 3, 3), (7, 1, 1), (8, 1, 1), (5, 1, 4), (9, 2, 2)]
 
 
+def test_count_state_has_no_more_partitions_than_tasks_at_once(spark, source, workdir):
+    cores = spark.sparkContext.defaultParallelism
+    with session_conf(spark, {"spark.sql.shuffle.partitions": str(cores + 3)}):
+        layout = jobs.run_weight_running_count(spark, source, f"{workdir}/job")
+    partitions = [n for n in os.listdir(f"{layout.count_checkpoint}/state/0") if n.isdigit()]
+    assert len(partitions) == cores
+    assert {r.weight: r["count"] for r in read_latest(spark, layout.totals).collect()} == TOTALS
+
+
 def test_hot_keys_are_counted_before_the_shuffle(spark):
     rows = spark.range(50_000).selectExpr("if(id % 10 = 0, null, cast(id % 3 as int)) AS weight", "id AS at", "id AS other")
     counted = partial_counts(rows.coalesce(1), "weight", "at").collect()
